@@ -51,6 +51,7 @@ def bipartite_pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_iterations: int = 10_000,
+    check_every: int = 8,
 ) -> DataFrame:
     """PageRank of an undirected bipartite graph given as distinct (user_id, isbn) edges.
 
@@ -62,28 +63,41 @@ def bipartite_pagerank(
     both = edges.select(
         F.concat(F.lit("u"), F.col("user_id").cast("string")).alias("src"), F.concat(F.lit("b"), F.col("isbn")).alias("dst")
     )
-    directed = _checkpoint(both.unionByName(both.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    directed = both.unionByName(both.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     degrees = directed.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
+    # Each directed edge carries its source's degree, so a step reads the rank table once:
+    # messages rank/deg are summed per destination (partially, before the shuffle), and every
+    # node receives at least one message because every node has a neighbour.
+    directed = _checkpoint(directed.join(degrees, "src").select("src", "dst", "deg"))
     n = degrees.count()
     base = (1.0 - damping) / n
-    ranks = _checkpoint(degrees.select(F.col("src").alias("node"), "deg", F.lit(1.0 / n).alias("rank")))
-    for step in range(max_iterations):
-        share = ranks.select(F.col("node").alias("src"), (F.col("rank") / F.col("deg")).alias("share"))
-        incoming = directed.join(share, "src").groupBy("dst").agg(F.sum("share").alias("incoming"))
-        updated = ranks.join(incoming, ranks["node"] == incoming["dst"], "left").select(
-            "node", "deg", (F.lit(base) + F.lit(damping) * F.coalesce(F.col("incoming"), F.lit(0.0))).alias("rank"),
-            F.col("rank").alias("previous"),
+    ranks = _checkpoint(degrees.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("rank")))
+
+    def step(r: DataFrame) -> DataFrame:
+        incoming = directed.join(r, directed["src"] == r["node"]).groupBy("dst").agg(
+            F.sum(F.col("rank") / F.col("deg")).alias("incoming")
         )
-        # The step's L1 change is observed while the step is checkpointed: one job per step.
-        obs = Observation(f"pagerank_{step}")
-        updated = _checkpoint(updated.observe(obs, F.sum(F.abs(F.col("rank") - F.col("previous"))).alias("delta")))
+        return incoming.select(F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("incoming")).alias("rank"))
+
+    steps = 0
+    while True:
+        # Steps are chained lazily between checkpoints (the plan stays linear because each step
+        # reads the previous ranks once); the change of the last step is observed while the
+        # batch is checkpointed.
+        for _ in range(check_every - 1):
+            ranks = step(ranks)
+        last = step(ranks)
+        steps += check_every
+        diff = last.join(ranks.select("node", F.col("rank").alias("previous")), "node")
+        obs = Observation(f"pagerank_{steps}")
+        diff = _checkpoint(diff.observe(obs, F.sum(F.abs(F.col("rank") - F.col("previous"))).alias("delta")))
         delta = obs.get["delta"] or 0.0
-        ranks = updated.select("node", "deg", "rank")
-        log.info("pagerank step %d: L1 change %.3e", step + 1, delta)
+        ranks = diff.select("node", "rank")
+        log.info("pagerank step %d: L1 change %.3e", steps, delta)
         if delta < tolerance:
             break
-    else:
-        raise RuntimeError(f"pagerank did not converge in {max_iterations} steps")
+        if steps >= max_iterations:
+            raise RuntimeError(f"pagerank did not converge in {max_iterations} steps")
     return ranks.select(
         F.when(F.col("node").startswith("u"), "user").otherwise("book").alias("kind"),
         F.expr("substring(node, 2)").alias("node"),

@@ -17,9 +17,10 @@ FOUR_DIGITS = "^[0-9]{4}\\z"
 
 
 def is_suspect_title(title: Column | str = "title", sep: str = presets.SHIFT_DELIMITER) -> Column:
-    """The title contains the broken delimiter; NULL titles are not suspect."""
+    """The title contains the broken delimiter. NULL for a NULL title, which filters and count_if
+    treat as not suspect; kept bare so that filters on it reach the Parquet scan."""
     t = F.col(title) if isinstance(title, str) else title
-    return F.coalesce(t.contains(sep), F.lit(False))
+    return t.contains(sep)
 
 
 def is_shifted(title: str = "title", author: str = "author", sep: str = presets.SHIFT_DELIMITER) -> Column:

@@ -85,7 +85,7 @@ def test_shift_repair_and_cleaning(spark):
     assert [tuple(r) for r in out.collect()] == [r[7] for r in BOOKS]
     flags = df.select(is_suspect_title(), is_shifted()).collect()
     assert [tuple(r) for r in flags] == [
-        (True, True), (True, False), (False, False), (False, False), (False, False), (False, True), (True, True)
+        (True, True), (True, False), (False, False), (False, False), (False, False), (None, True), (True, True)
     ]
 
 

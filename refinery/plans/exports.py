@@ -15,7 +15,14 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 from refinery import presets
 from refinery.functions.numbers import INTEGER_TEXT
 from refinery.operators.records import clean_books, rename_columns
-from refinery.sources.csv import EXPORT_PARTITION, land_exports, read_csv_by_header, read_csv_typed, read_landed_exports
+from refinery.sources.csv import (
+    EXPORT_PARTITION,
+    land_all_exports,
+    land_exports,
+    read_csv_by_header,
+    read_csv_typed,
+    read_landed_exports,
+)
 from refinery.sources.sinks import write_csv_quoted
 from refinery.sources.tables import read_table
 from refinery.workspace import new_run_dir
@@ -94,11 +101,10 @@ def export_file_audit(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row per export file: its dataset and record counts by shape. Files with no records
     report zeros."""
     exports = read_table(spark, sf_dir, "csv_exports")
-    run = new_run_dir(spark, "export_file_audit")
+    landed = land_all_exports(exports, new_run_dir(spark, "export_file_audit"))
     audits = None
     for dataset in DATASETS:
-        folder = land_exports(exports, dataset, f"{run}/{dataset}")
-        audit = audit_landed_exports(spark, folder, dataset)
+        audit = audit_landed_exports(spark, f"{landed}/dataset={dataset}", dataset)
         audits = audit if audits is None else audits.unionByName(audit)
     files = exports.select(F.col("export_id").cast("bigint").alias(EXPORT_PARTITION), "dataset")
     counts = ["records", "short_records", "long_records", "bad_numbers"]

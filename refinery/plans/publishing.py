@@ -11,7 +11,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from refinery import presets
 from refinery.operators.layout import conform_schema, publish_table, read_range, with_range_bucket
-from refinery.plans.exports import read_exports
+from refinery.plans.exports import DATASETS
+from refinery.sources.csv import land_all_exports, read_landed_exports
 from refinery.plans.staging import run_stage_books, run_stage_ratings, run_stage_readers
 from refinery.sources.tables import read_parquet_glob, read_table
 from refinery.workspace import new_run_dir
@@ -114,10 +115,11 @@ def refresh_from_exports(spark: SparkSession, exports_dir: str, aliases: DataFra
         ("readers", "users", lambda raw, out: run_stage_readers(raw, aliases, out), publish_readers_table),
         ("ratings", "ratings", lambda raw, out: run_stage_ratings(raw, out), publish_ratings_table),
     ]
+    landed = land_all_exports(read_table(spark, exports_dir, "csv_exports"), f"{run}/landed")
     for name, dataset, stage, publish in plans:
         staged_rows = None
         try:
-            raw = read_exports(spark, exports_dir, dataset)
+            raw = read_landed_exports(spark, f"{landed}/dataset={dataset}", DATASETS[dataset])
             staged = stage(raw, f"{run}/staging/{name}")
             staged_rows = staged.rows
             obs = Observation(f"publish_{name}")

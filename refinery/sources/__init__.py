@@ -1,6 +1,7 @@
 """Readers and writers: CSV exports, staged Parquet and their sinks."""
 
 from refinery.sources.csv import (
+    land_all_exports,
     land_exports,
     read_csv_by_header,
     read_csv_typed,
@@ -15,6 +16,7 @@ from refinery.sources.sinks import (
 from refinery.sources.tables import read_parquet_glob, read_table
 
 __all__ = [
+    "land_all_exports",
     "land_exports",
     "read_csv_by_header",
     "read_csv_typed",

@@ -16,13 +16,38 @@ from refinery import presets
 EXPORT_PARTITION = "export_id"
 
 
+def _spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's parallelism when the input arrives in fewer partitions (for
+    example one small Parquet file), so that files are written by many tasks at once. Input that
+    is already split finely is written where it is read, with no shuffle."""
+    parallelism = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < parallelism:
+        return df.repartition(parallelism, EXPORT_PARTITION)
+    return df
+
+
+def land_all_exports(exports: DataFrame, folder: str) -> str:
+    """Write every export, of every dataset, as its own file under
+    `folder/dataset=<name>/export_id=<id>/` in one parallel write, and return the folder."""
+    rows = exports.select("dataset", F.col("export_id").cast("bigint").alias(EXPORT_PARTITION), "content")
+    (
+        _spread(rows)
+        .write.mode("overwrite")
+        .partitionBy("dataset", EXPORT_PARTITION)
+        .text(folder)
+    )
+    return folder
+
+
 def land_exports(exports: DataFrame, dataset: str, folder: str) -> str:
     """Write the content of every export of one dataset as its own file under
     `folder/export_id=<id>/`, and return the folder. Each file is written by the task that holds
     its row; nothing passes through the driver."""
+    rows = exports.where(F.col("dataset") == dataset).select(
+        F.col("export_id").cast("bigint").alias(EXPORT_PARTITION), "content"
+    )
     (
-        exports.where(F.col("dataset") == dataset)
-        .select(F.col("export_id").cast("bigint").alias(EXPORT_PARTITION), "content")
+        _spread(rows)
         .write.mode("overwrite")
         .partitionBy(EXPORT_PARTITION)
         .text(folder)
@@ -38,10 +63,13 @@ def read_csv_typed(spark: SparkSession, path: str | list[str], schema: StructTyp
     return spark.read.schema(schema).options(**opts).csv(path)
 
 
-def read_csv_by_header(spark: SparkSession, path: str | list[str], **options: str) -> DataFrame:
-    """Read CSV in the export dialect, naming columns from the header line and keeping every value
-    as text, so that ISBNs keep their leading zeros and nothing is coerced to a number."""
-    opts = {**presets.CSV_READ_OPTIONS, "inferSchema": "false", **options}
+def read_csv_by_header(
+    spark: SparkSession, path: str | list[str], infer_types: bool = False, **options: str
+) -> DataFrame:
+    """Read CSV in the export dialect, naming columns from the header line. By default every value
+    stays text, so that ISBNs keep their leading zeros and nothing is coerced to a number;
+    infer_types=True asks Spark to infer column types instead, at the cost of an extra pass."""
+    opts = {**presets.CSV_READ_OPTIONS, "inferSchema": "true" if infer_types else "false", **options}
     return spark.read.options(**opts).csv(path)
 
 

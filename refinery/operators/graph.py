@@ -28,10 +28,19 @@ def bipartite_components(edges: DataFrame, users: DataFrame, max_iterations: int
     components of their own). Labels flow user -> book -> user as minimums until no label changes;
     the number of rounds is about half the graph's diameter. Returns (user_id, component_id).
     """
-    labels = _checkpoint(users.select("user_id", F.col("user_id").alias("label")))
+    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # Two copies of the edges, one partitioned by reader and one by book, and labels partitioned
+    # by reader: each round then shuffles only the partially aggregated minimums.
+    by_user = _checkpoint(edges.repartition(parts, "user_id"))
+    by_book = _checkpoint(edges.repartition(parts, "isbn"))
+    labels = _checkpoint(users.select("user_id", F.col("user_id").alias("label")).repartition(parts, "user_id"))
     for i in range(max_iterations):
-        book_labels = edges.join(labels, "user_id").groupBy("isbn").agg(F.min("label").alias("label"))
-        offered = edges.join(book_labels, "isbn").groupBy("user_id").agg(F.min("label").alias("offer"))
+        book_labels = (
+            by_user.join(labels, "user_id").groupBy("isbn").agg(F.min("label").alias("label")).repartition(parts, "isbn")
+        )
+        offered = (
+            by_book.join(book_labels, "isbn").groupBy("user_id").agg(F.min("label").alias("offer")).repartition(parts, "user_id")
+        )
         updated = labels.join(offered, "user_id", "left").select(
             "user_id", F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label"))).alias("label"),
             (F.col("offer") < F.col("label")).alias("changed"),

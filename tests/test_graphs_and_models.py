@@ -80,10 +80,12 @@ def test_bias_model_matches_normal_equations(spark, sf_small):
         assert abs(got[("book", b)] - x[bi[b]]) < 1e-6
 
 
-def test_factorization_beats_the_mean_on_held_out_pairs(spark, sf_mid):
+def test_factorization_predicts_every_pair_out_of_fold(spark, sf_mid):
     pred = models.rating_factorization(spark, sf_mid).toPandas()
-    assert len(pred) > 100
-    train_mean = _explicit_pairs(sf_mid).book_rating.mean()
+    pairs = _explicit_pairs(sf_mid)
+    assert len(pred) == len(pairs[["user_id", "isbn"]].drop_duplicates())
+    assert sorted(pred.fold.unique()) == [0, 1, 2, 3, 4] and pred.prediction.notna().all()
+    train_mean = pairs.book_rating.mean()
     rmse = np.sqrt(((pred.prediction - pred.rating) ** 2).mean())
     base = np.sqrt(((train_mean - pred.rating) ** 2).mean())
     assert rmse < base * 1.05

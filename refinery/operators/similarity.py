@@ -9,23 +9,41 @@ the data. Readers are therefore split at a degree threshold:
   carries a small map of its heavy readers' ratings, and a pair's heavy share of the dot product
   and of the common raters is read from the two maps;
 * pairs that only heavy readers share are found from the books' heavy reader sets: such a pair
-  needs at least `min_common` shared heavy readers, so books are grouped by each subset of that
-  size of their heavy readers. With fewer heavy readers than `min_common` there are none.
+  needs at least `min_common` shared heavy readers, so each book emits every subset of that size
+  of its heavy readers and books meeting on a subset are paired. Books with fewer heavy readers
+  than `min_common` emit nothing.
 
 Every piece is a join or an aggregate keyed by book or book pair, so the result is exact.
 """
 
 from __future__ import annotations
 
-from itertools import combinations
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, LongType
 
 from refinery.operators.ranking import top_n_per_group
 
 
+def _subsets(arr: Column, k: int) -> Column:
+    """All k-element subsets of a sorted array, in order, as an array of arrays: nested
+    transforms over index sequences, evaluated inside the JVM."""
+
+    def positions(start: Column, last: Column) -> Column:
+        # 1-based positions start..last, empty when start > last.
+        return F.when(start <= last, F.sequence(start, last)).otherwise(F.array().cast("array<int>"))
+
+    def pick(start: Column, depth: int, chosen: list[Column]) -> Column:
+        last = F.size(arr) - F.lit(k - depth - 1)
+        if depth == k - 1:
+            return F.transform(positions(start, last), lambda i: F.array(*chosen, F.element_at(arr, i)))
+        return F.flatten(
+            F.transform(positions(start, last), lambda i: pick(i + 1, depth + 1, chosen + [F.element_at(arr, i)]))
+        )
+
+    return pick(F.lit(1), 0, [])
+
+
 def cosine_neighbours(
     vectors: DataFrame,
     k: int = 10,
@@ -60,29 +78,21 @@ def cosine_neighbours(
         F.map_from_entries(F.collect_list(F.struct("user_id", "value"))).alias("hm")
     )
 
-    # Pairs shared by at least min_common heavy readers only: group books by each sorted
-    # min_common-subset of their heavy readers. The heavy reader ids are few (at most
-    # edges / heavy_degree), so they are listed on the driver to spell out the subsets.
-    heavy_ids = [r["user_id"] for r in degrees.where(F.col("deg") > heavy_degree).select("user_id").collect()]
+    # Pairs shared by at least min_common heavy readers only: each book emits every sorted
+    # min_common-subset of its heavy readers (at most C(heavy readers, min_common) per book,
+    # generated by array functions), and books meeting on a subset form the candidate pairs.
     pairs = light_pairs.select("i", "j", "dot", "common")
-    if len(heavy_ids) >= min_common:
-        heavy_ids = sorted(heavy_ids)
-        combos = [list(c) for c in combinations(heavy_ids, min_common)]
-        sets = heavy_maps.select("isbn", F.array_sort(F.map_keys("hm")).alias("hk"))
-        combo_col = F.array(*[F.array(*[F.lit(u).cast(LongType()) for u in c]) for c in combos])
-        keyed = sets.select(
-            "isbn",
-            F.explode(F.filter(combo_col, lambda c: F.size(F.array_intersect(c, F.col("hk"))) == min_common)).alias("combo"),
-        )
-        x, y = keyed.alias("x"), keyed.alias("y")
-        heavy_only = (
-            x.join(y, (F.col("x.combo") == F.col("y.combo")) & (F.col("x.isbn") < F.col("y.isbn")))
-            .select(F.col("x.isbn").alias("i"), F.col("y.isbn").alias("j"))
-            .distinct()
-            .join(light_pairs.select("i", "j"), ["i", "j"], "left_anti")
-            .select("i", "j", F.lit(0.0).alias("dot"), F.lit(0).cast("bigint").alias("common"))
-        )
-        pairs = pairs.unionByName(heavy_only)
+    sets = heavy_maps.select("isbn", F.array_sort(F.map_keys("hm")).alias("hk")).where(F.size("hk") >= min_common)
+    keyed = sets.select("isbn", F.explode(_subsets(F.col("hk"), min_common)).alias("combo"))
+    x, y = keyed.alias("x"), keyed.alias("y")
+    heavy_only = (
+        x.join(y, (F.col("x.combo") == F.col("y.combo")) & (F.col("x.isbn") < F.col("y.isbn")))
+        .select(F.col("x.isbn").alias("i"), F.col("y.isbn").alias("j"))
+        .distinct()
+        .join(light_pairs.select("i", "j"), ["i", "j"], "left_anti")
+        .select("i", "j", F.lit(0.0).alias("dot"), F.lit(0).cast("bigint").alias("common"))
+    )
+    pairs = pairs.unionByName(heavy_only)
 
     hi, hj = heavy_maps.alias("hi"), heavy_maps.alias("hj")
     with_heavy = (

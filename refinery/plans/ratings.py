@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from refinery import presets
 from refinery.functions.buckets import range_bucket
-from refinery.functions.isbn import is_valid_isbn, normalize_isbn
+from refinery.functions.isbn import is_valid_isbn, isbn_match_key, normalize_isbn
 from refinery.functions.ratings import explicit_value, is_explicit
 from refinery.operators.attributes import resolve_per_key
 from refinery.operators.ranking import top_n, top_n_per_group
@@ -301,6 +301,26 @@ def isbn_validity_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def isbn_spelling_matches(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Rating ISBN strings that match no book record exactly but match one once spelling is
+    normalised (spaces, hyphens, quotes, lower-case x) and a valid ISBN-10 is read as its ISBN-13:
+    each with the book ISBN it matches and its rating rows. These orphans are recoverable."""
+    book_isbns = read_table(spark, sf_dir, "book_records").where(F.col("isbn").isNotNull()).select("isbn").distinct()
+    rated = (
+        _ratings(spark, sf_dir)
+        .where(F.col("isbn").isNotNull())
+        .groupBy("isbn")
+        .agg(F.count(F.lit(1)).alias("rating_rows"))
+        .join(book_isbns, "isbn", "left_anti")
+    )
+    keyed_books = book_isbns.select(F.col("isbn").alias("book_isbn"), isbn_match_key("isbn").alias("key"))
+    return (
+        rated.select(F.col("isbn").alias("raw_isbn"), isbn_match_key("isbn").alias("key"), "rating_rows")
+        .join(keyed_books, "key")
+        .select("raw_isbn", "book_isbn", F.col("rating_rows").cast("bigint").alias("rating_rows"))
+    )
+
+
 def rating_reject_reason() -> Column:
     """Why a rating row may not be loaded, first match wins; NULL means accepted."""
     isbn_blank = F.col("isbn").isNull() | (F.trim(F.col("isbn"), F.lit(" \t\n\r\x0b\f")) == "")
@@ -513,3 +533,20 @@ SELECT user_id, isbn, book_rating,
             WHEN book_rating < 0 OR book_rating > 10 THEN 'out_of_range' END AS reason
 FROM rating_records
 """
+
+_ISBN_KEY = f"""CASE WHEN regexp_full_match(n, '[0-9]{{9}}[0-9X]') AND list_sum(list_transform(range(1, 11), lambda i:
+                   (CASE WHEN n[i] = 'X' THEN 10 ELSE n[i]::INTEGER END) * (11 - i))) % 11 = 0
+             THEN '978' || n[1:9] || ((10 - list_sum(list_transform(range(1, 13), lambda i:
+                   ('978' || n[1:9])[i]::INTEGER * (CASE WHEN i % 2 = 1 THEN 1 ELSE 3 END))) % 10) % 10)::VARCHAR
+             ELSE n END"""
+
+ISBN_SPELLING_MATCHES_SQL = f"""
+WITH b AS (SELECT DISTINCT isbn FROM book_records WHERE isbn IS NOT NULL),
+r AS (
+    SELECT isbn, count(*) AS rating_rows FROM rating_records
+    WHERE isbn IS NOT NULL AND isbn NOT IN (SELECT isbn FROM b) GROUP BY isbn
+),
+rk AS (SELECT isbn AS raw_isbn, rating_rows, {_ISBN_KEY} AS key FROM (SELECT *, {_NORM_ISBN} AS n FROM r)),
+bk AS (SELECT isbn AS book_isbn, {_ISBN_KEY} AS key FROM (SELECT *, {_NORM_ISBN} AS n FROM b))
+SELECT raw_isbn, book_isbn, rating_rows FROM rk JOIN bk USING (key)
+"""

@@ -60,53 +60,58 @@ def bipartite_pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_iterations: int = 10_000,
-    check_every: int = 8,
 ) -> DataFrame:
     """PageRank of an undirected bipartite graph given as distinct (user_id, isbn) edges.
 
-    Solves r(v) = (1 - d) / N + d * sum over neighbours w of r(w) / deg(w) by power iteration from
-    the uniform vector, until the L1 change of one step is below tolerance (the error then shrinks
-    by the factor d per step). Ranks sum to 1. Returns (kind, node, rank) with kind `user` or
-    `book` and node the user id as text or the isbn.
+    Solves r = (1 - d) / N + d * W r, where W moves each node's rank evenly to its neighbours.
+    W is similar to a symmetric matrix, so d * W has real eigenvalues in [-d, d] (both ends occur
+    on a bipartite graph), and Chebyshev semi-iteration converges at about d / (1 + sqrt(1 - d^2))
+    per step (0.56 for d = 0.85) instead of the power method's d:
+        x1 = c + d W x0,  x(k+1) = w(k+1) * (c + d W x(k) - x(k-1)) + x(k-1),
+        w2 = 1 / (1 - d^2 / 2),  w(k+1) = 1 / (1 - d^2 w(k) / 4).
+    Every step keeps the ranks summing to 1. Iterates until the L1 change of a step is below
+    tolerance. Returns (kind, node, rank) with kind `user` or `book` and node the user id as text
+    or the isbn.
     """
     both = edges.select(
         F.concat(F.lit("u"), F.col("user_id").cast("string")).alias("src"), F.concat(F.lit("b"), F.col("isbn")).alias("dst")
     )
     directed = both.unionByName(both.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
     degrees = directed.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    # Each directed edge carries its source's degree, so a step reads the rank table once:
-    # messages rank/deg are summed per destination (partially, before the shuffle), and every
-    # node receives at least one message because every node has a neighbour.
+    # Each directed edge carries its source's degree; every node has a neighbour, so every node
+    # receives messages. Message sums combine partially before the shuffle.
     directed = _checkpoint(directed.join(degrees, "src").select("src", "dst", "deg"))
     n = degrees.count()
     base = (1.0 - damping) / n
-    ranks = _checkpoint(degrees.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("rank")))
 
-    def step(r: DataFrame) -> DataFrame:
-        incoming = directed.join(r, directed["src"] == r["node"]).groupBy("dst").agg(
-            F.sum(F.col("rank") / F.col("deg")).alias("incoming")
+    def propagate(state: DataFrame, col: str) -> DataFrame:
+        """c + d W x for the ranks in `col`, per node."""
+        sums = directed.join(state, directed["src"] == state["node"]).groupBy("dst").agg(
+            F.sum(F.col(col) / F.col("deg")).alias("incoming")
         )
-        return incoming.select(F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("incoming")).alias("rank"))
+        return sums.select(F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("incoming")).alias("y"))
 
-    steps = 0
-    while True:
-        # Steps are chained lazily between checkpoints (the plan stays linear because each step
-        # reads the previous ranks once); the change of the last step is observed while the
-        # batch is checkpointed.
-        for _ in range(check_every - 1):
-            ranks = step(ranks)
-        last = step(ranks)
-        steps += check_every
-        diff = last.join(ranks.select("node", F.col("rank").alias("previous")), "node")
-        obs = Observation(f"pagerank_{steps}")
-        diff = _checkpoint(diff.observe(obs, F.sum(F.abs(F.col("rank") - F.col("previous"))).alias("delta")))
+    start = degrees.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("prev"))
+    state = _checkpoint(propagate(start.withColumnRenamed("prev", "x"), "x").join(start, "node").select(
+        "node", F.col("y").alias("cur"), "prev"
+    ))
+    weight = 1.0
+    for step in range(1, max_iterations):
+        weight = 1.0 / (1.0 - damping * damping / 2.0) if step == 1 else 1.0 / (1.0 - damping * damping * weight / 4.0)
+        y = propagate(state, "cur")
+        nxt = state.join(y, "node").select(
+            "node", (F.lit(weight) * (F.col("y") - F.col("prev")) + F.col("prev")).alias("cur"), F.col("cur").alias("prev")
+        )
+        # The step's L1 change is observed while the step is checkpointed: one job per step.
+        obs = Observation(f"pagerank_{step}")
+        state = _checkpoint(nxt.observe(obs, F.sum(F.abs(F.col("cur") - F.col("prev"))).alias("delta")))
         delta = obs.get["delta"] or 0.0
-        ranks = diff.select("node", "rank")
-        log.info("pagerank step %d: L1 change %.3e", steps, delta)
+        log.info("pagerank step %d: L1 change %.3e", step + 1, delta)
         if delta < tolerance:
             break
-        if steps >= max_iterations:
-            raise RuntimeError(f"pagerank did not converge in {max_iterations} steps")
+    else:
+        raise RuntimeError(f"pagerank did not converge in {max_iterations} steps")
+    ranks = state.select("node", F.col("cur").alias("rank"))
     return ranks.select(
         F.when(F.col("node").startswith("u"), "user").otherwise("book").alias("kind"),
         F.expr("substring(node, 2)").alias("node"),

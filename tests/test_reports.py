@@ -145,3 +145,20 @@ def test_heavy_hitters_and_sample(spark, sf_odd):
     again = sorted(map(tuple, ratings.sample_ratings(spark, sf_odd).collect()), key=repr)
     assert first == again
     assert abs(len(first) - 0.01 * n) <= 5 * (0.01 * 0.99 * n) ** 0.5
+
+
+def test_pipeline_invariants(spark, sf_odd):
+    """Staging keeps every row, a rerun gives the same rows, and labels are never NULL."""
+    from oracle import duck
+
+    con = duck(sf_odd)
+    books = staging.stage_books(spark, sf_odd)
+    assert books.count() == con.execute("SELECT count(*) FROM book_records").fetchone()[0]
+    readers_first = staging.stage_readers(spark, sf_odd).drop("ingested_at")
+    readers_again = staging.stage_readers(spark, sf_odd).drop("ingested_at")
+    assert readers_first.count() == con.execute("SELECT count(*) FROM reader_records").fetchone()[0]
+    assert readers_first.exceptAll(readers_again).count() == 0 and readers_again.exceptAll(readers_first).count() == 0
+    assert readers_first.where("country IS NULL OR city IS NULL OR region IS NULL").count() == 0
+    assert staging.stage_ratings(spark, sf_odd).count() == con.execute("SELECT count(*) FROM rating_records").fetchone()[0]
+    lookup = staging.country_lookup(spark, sf_odd)
+    assert lookup.count() == lookup.select("raw_name").distinct().count()

@@ -1 +1 @@
-"""streaming"""
+"""Structured Streaming jobs over rating change messages and landing export files."""

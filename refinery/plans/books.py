@@ -102,6 +102,20 @@ def author_spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def publisher_spelling_variants(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publishers written in several spellings that differ only in case, spacing or an `&amp;`
+    entity, after the shift repair: the publisher counterpart of author_spelling_variants."""
+    staged = staged_books_from(spark, sf_dir).select("publisher").where(F.col("publisher").isNotNull())
+    per_spelling = staged.groupBy("publisher").agg(F.count(F.lit(1)).alias("n"))
+    key = collapse_key(F.replace(F.col("publisher"), F.lit("&amp;"), F.lit("&")))
+    return (
+        per_spelling.withColumn("publisher_key", key)
+        .groupBy("publisher_key")
+        .agg(F.count(F.lit(1)).alias("spellings"), F.sum("n").cast("bigint").alias("book_rows"))
+        .where(F.col("spellings") >= 2)
+    )
+
+
 def duplicate_isbn_books(spark: SparkSession, sf_dir: str) -> DataFrame:
     """ISBNs with more than one book record: how many records, distinct titles and exact copies.
     Whole rows are grouped first, so repeated rows collapse before the per-ISBN step."""
@@ -200,3 +214,10 @@ WITH d AS (
 SELECT d.isbn, record_count, distinct_titles, record_count - distinct_rows AS exact_copies
 FROM d JOIN r USING (isbn)
 """
+
+PUBLISHER_SPELLING_VARIANTS_SQL = f"""
+SELECT lower(trim(regexp_replace(replace(publisher, '&amp;', '&'), '[ \\t\\n\\v\\f\\r]+', ' ', 'g'), ' ')) AS publisher_key,
+       count(DISTINCT publisher) AS spellings, count(*) AS book_rows
+FROM ({STAGED_BOOKS_SQL}) WHERE publisher IS NOT NULL
+GROUP BY 1 HAVING count(DISTINCT publisher) >= 2
+"""

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery import presets
@@ -55,6 +55,28 @@ def unmatched_country_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return counts.orderBy(F.col("reader_rows").desc(), F.col("last_part").asc())
 
 
+def reader_location_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How much of the location text the alias table explains: reader rows per number of location
+    parts and country outcome (`matched` an alias, `unmatched`, `empty` last part, `missing`
+    location), with their share of all reader rows."""
+    raw = read_table(spark, sf_dir, "reader_records").select("user_id", "location")
+    split = split_location(raw)
+    lookup = build_country_lookup(read_table(spark, sf_dir, "country_aliases"))
+    matched = lookup_join(split, F.col("raw_last_part"), lookup, "raw_name", "clean_country", "country", default="")
+    outcome = (
+        F.when(F.col("location").isNull(), "missing")
+        .when(F.col("country") != "", "matched")
+        .when(F.col("raw_last_part") == "", "empty")
+        .otherwise("unmatched")
+    )
+    counts = matched.groupBy(F.col("loc_size").alias("parts"), outcome.alias("outcome")).agg(
+        F.count(F.lit(1)).alias("reader_rows")
+    )
+    # One row per (parts, outcome): the total over this small frame is a cheap window.
+    total = F.sum("reader_rows").over(Window.partitionBy())
+    return counts.select("parts", "outcome", "reader_rows", (F.col("reader_rows") / total).cast("double").alias("share"))
+
+
 def duplicate_reader_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Reader ids with more than one record, and how many distinct (location, age) versions they
     carry (1 means exact copies only)."""
@@ -174,3 +196,22 @@ FROM reader_records WHERE user_id IS NOT NULL GROUP BY user_id HAVING count(*) >
 BUILD_COUNTRY_LOOKUP_SQL = f"""
 SELECT DISTINCT {_KEY.format(x="alias")} AS raw_name, country AS clean_country FROM country_aliases
 """
+
+READER_LOCATION_QUALITY_SQL = f"""
+WITH lk AS (SELECT DISTINCT {_KEY.format(x="alias")} AS k FROM country_aliases),
+parts AS (SELECT location, regexp_split_to_array(location, ',{_WS}*') AS p FROM reader_records),
+keyed AS (
+    SELECT location, CASE WHEN location IS NULL THEN NULL ELSE len(p) END AS parts,
+           {_KEY.format(x="p[len(p)]")} AS last_part
+    FROM parts
+), c AS (
+    SELECT parts,
+           CASE WHEN location IS NULL THEN 'missing'
+                WHEN last_part IN (SELECT k FROM lk) THEN 'matched'
+                WHEN last_part = '' THEN 'empty'
+                ELSE 'unmatched' END AS outcome
+    FROM keyed
+)
+SELECT parts, outcome, count(*) AS reader_rows, count(*) / (SELECT count(*) FROM reader_records) AS share
+FROM c GROUP BY 1, 2
+"""

@@ -19,6 +19,8 @@ CASES = [
     (books.books_per_decade, books.BOOKS_PER_DECADE_SQL),
     (books.author_spelling_variants, books.AUTHOR_SPELLING_VARIANTS_SQL),
     (books.duplicate_isbn_books, books.DUPLICATE_ISBN_BOOKS_SQL),
+    (books.publisher_spelling_variants, books.PUBLISHER_SPELLING_VARIANTS_SQL),
+    (readers.reader_location_quality, readers.READER_LOCATION_QUALITY_SQL),
     (staging.country_lookup, readers.BUILD_COUNTRY_LOOKUP_SQL),
     (readers.readers_by_location, readers.READERS_BY_LOCATION_SQL),
     (readers.readers_per_age_band, readers.READERS_PER_AGE_BAND_SQL),

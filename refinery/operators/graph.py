@@ -60,6 +60,7 @@ def bipartite_pagerank(
     damping: float = 0.85,
     tolerance: float = 1e-10,
     max_iterations: int = 10_000,
+    check_every: int = 4,
 ) -> DataFrame:
     """PageRank of an undirected bipartite graph given as distinct (user_id, isbn) edges.
 
@@ -69,48 +70,60 @@ def bipartite_pagerank(
     per step (0.56 for d = 0.85) instead of the power method's d:
         x1 = c + d W x0,  x(k+1) = w(k+1) * (c + d W x(k) - x(k-1)) + x(k-1),
         w2 = 1 / (1 - d^2 / 2),  w(k+1) = 1 / (1 - d^2 w(k) / 4).
-    Every step keeps the ranks summing to 1. Iterates until the L1 change of a step is below
-    tolerance. Returns (kind, node, rank) with kind `user` or `book` and node the user id as text
+    Every step keeps the ranks summing to 1. Steps are chained check_every at a time between
+    checkpoints, until the L1 change of a step is below tolerance. Returns (kind, node, rank) with kind `user` or `book` and node the user id as text
     or the isbn.
     """
     both = edges.select(
         F.concat(F.lit("u"), F.col("user_id").cast("string")).alias("src"), F.concat(F.lit("b"), F.col("isbn")).alias("dst")
     )
-    directed = both.unionByName(both.select(F.col("dst").alias("src"), F.col("src").alias("dst")))
-    degrees = directed.groupBy("src").agg(F.count(F.lit(1)).alias("deg"))
-    # Each directed edge carries its source's degree; every node has a neighbour, so every node
-    # receives messages. Message sums combine partially before the shuffle.
-    directed = _checkpoint(directed.join(degrees, "src").select("src", "dst", "deg"))
+    directed = _checkpoint(both.unionByName(both.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
+    degrees = _checkpoint(directed.groupBy("src").agg(F.count(F.lit(1)).alias("deg")))
+    # Each directed edge carries its source's degree, and every node also gets a self edge that
+    # carries its own current and previous rank to the aggregation. A step is then one join of
+    # the edges with the rank table and one aggregate per node (message sums combine partially
+    # before the shuffle), reading the rank table once, so steps chain lazily without repeating
+    # work. Every node has a neighbour, so every node receives messages.
+    edges_out = directed.join(degrees, "src").select("src", "dst", "deg", F.lit(False).alias("own"))
+    own = degrees.select("src", F.col("src").alias("dst"), "deg", F.lit(True).alias("own"))
+    routes = _checkpoint(edges_out.unionByName(own))
     n = degrees.count()
     base = (1.0 - damping) / n
 
-    def propagate(state: DataFrame, col: str) -> DataFrame:
-        """c + d W x for the ranks in `col`, per node."""
-        sums = directed.join(state, directed["src"] == state["node"]).groupBy("dst").agg(
-            F.sum(F.col(col) / F.col("deg")).alias("incoming")
+    def step(state: DataFrame, weight: float) -> DataFrame:
+        """x(k+1) = w * (c + d W x(k) - x(k-1)) + x(k-1); state holds (node, cur, prev)."""
+        sums = routes.join(state, routes["src"] == state["node"]).groupBy("dst").agg(
+            F.sum(F.when(~F.col("own"), F.col("cur") / F.col("deg"))).alias("incoming"),
+            F.max(F.when(F.col("own"), F.col("prev"))).alias("p"),
+            F.max(F.when(F.col("own"), F.col("cur"))).alias("c"),
         )
-        return sums.select(F.col("dst").alias("node"), (F.lit(base) + F.lit(damping) * F.col("incoming")).alias("y"))
-
-    start = degrees.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("prev"))
-    state = _checkpoint(propagate(start.withColumnRenamed("prev", "x"), "x").join(start, "node").select(
-        "node", F.col("y").alias("cur"), "prev"
-    ))
-    weight = 1.0
-    for step in range(1, max_iterations):
-        weight = 1.0 / (1.0 - damping * damping / 2.0) if step == 1 else 1.0 / (1.0 - damping * damping * weight / 4.0)
-        y = propagate(state, "cur")
-        nxt = state.join(y, "node").select(
-            "node", (F.lit(weight) * (F.col("y") - F.col("prev")) + F.col("prev")).alias("cur"), F.col("cur").alias("prev")
+        target = F.lit(base) + F.lit(damping) * F.col("incoming")
+        return sums.select(
+            F.col("dst").alias("node"),
+            (F.lit(weight) * (target - F.col("p")) + F.col("p")).alias("cur"),
+            F.col("c").alias("prev"),
         )
-        # The step's L1 change is observed while the step is checkpointed: one job per step.
-        obs = Observation(f"pagerank_{step}")
-        state = _checkpoint(nxt.observe(obs, F.sum(F.abs(F.col("cur") - F.col("prev"))).alias("delta")))
+
+    state = degrees.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("cur"), F.lit(1.0 / n).alias("prev"))
+    weight, steps = 1.0, 0
+    while True:
+        for _ in range(check_every):
+            # w1 = 1 (a plain power step), then the Chebyshev weights.
+            if steps == 1:
+                weight = 1.0 / (1.0 - damping * damping / 2.0)
+            elif steps > 1:
+                weight = 1.0 / (1.0 - damping * damping * weight / 4.0)
+            state = step(state, weight)
+            steps += 1
+        # The last step's L1 change is observed while the chained steps are checkpointed.
+        obs = Observation(f"pagerank_{steps}")
+        state = _checkpoint(state.observe(obs, F.sum(F.abs(F.col("cur") - F.col("prev"))).alias("delta")))
         delta = obs.get["delta"] or 0.0
-        log.info("pagerank step %d: L1 change %.3e", step + 1, delta)
+        log.info("pagerank step %d: L1 change %.3e", steps, delta)
         if delta < tolerance:
             break
-    else:
-        raise RuntimeError(f"pagerank did not converge in {max_iterations} steps")
+        if steps >= max_iterations:
+            raise RuntimeError(f"pagerank did not converge in {max_iterations} steps")
     ranks = state.select("node", F.col("cur").alias("rank"))
     return ranks.select(
         F.when(F.col("node").startswith("u"), "user").otherwise("book").alias("kind"),

@@ -128,3 +128,43 @@ def test_refresh_isolates_a_failing_table(spark, sf_small):
     assert report["readers"]["status"] == "failed" and report["readers"]["rows_published"] is None
     assert report["books"]["status"] == "ok" and report["ratings"]["status"] == "ok"
     assert spark.table(publishing.READERS_TABLE).count() == before
+
+
+_DECADE_SQL = (
+    "CASE WHEN year IS NULL THEN NULL WHEN year >= 1800 AND year < 2030 "
+    "THEN 1800 + 10 * floor((year - 1800) / 10) ELSE 1790 END::BIGINT"
+)
+
+
+def test_published_values_equal_staged_values(spark, sf_odd):
+    from oracle import check_against_sql
+    from refinery.plans.readers import STAGED_READERS_SQL
+
+    books = publishing.publish_books(spark, sf_odd).drop("ingested_at")
+    check_against_sql(books, sf_odd, f"SELECT *, {_DECADE_SQL} AS year_bucket FROM ({staging.STAGED_BOOKS_SQL})")
+    in_range = publishing.read_range(spark, publishing.BOOKS_TABLE, presets.BOOKS_DECADES, 1990, 1999).drop("ingested_at")
+    check_against_sql(
+        in_range, sf_odd,
+        f"SELECT *, {_DECADE_SQL} AS year_bucket FROM ({staging.STAGED_BOOKS_SQL}) WHERE year BETWEEN 1990 AND 1999",
+    )
+    readers = publishing.publish_readers(spark, sf_odd).drop("ingested_at")
+    check_against_sql(
+        readers, sf_odd,
+        "SELECT user_id, location, age::BIGINT, age_anomaly::BIGINT, city, region, country, "
+        "CASE WHEN age IS NULL THEN NULL WHEN age >= 0 AND age < 100 THEN 10 * floor(age / 10) ELSE -10 END::BIGINT "
+        f"FROM ({STAGED_READERS_SQL})",
+    )
+    ratings = publishing.publish_ratings(spark, sf_odd).drop("ingested_at")
+    check_against_sql(ratings, sf_odd, "SELECT user_id, isbn, book_rating::BIGINT FROM rating_records")
+
+
+def test_exported_books_equal_cleaned_export_records(spark, sf_odd):
+    from refinery.operators.records import clean_books
+
+    got = exports.export_books_csv(spark, sf_odd)
+    cleaned = clean_books(exports.read_book_exports(spark, sf_odd))
+    # CSV cannot tell an empty string from NULL: both read back as NULL.
+    expected = cleaned.select(
+        *[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in cleaned.dtypes]
+    )
+    assert_same_rows(map(tuple, got.collect()), map(tuple, expected.collect()))

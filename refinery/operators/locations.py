@@ -3,7 +3,7 @@ and deriving city and region labels."""
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery import presets
@@ -48,6 +48,18 @@ def derive_region(size: Column, pre_last: Column) -> Column:
     return display_label(F.when(size >= 2, pre_last))
 
 
+def builtin_country_aliases(
+    spark: SparkSession,
+    names: tuple[str, ...] = presets.COUNTRY_NAMES,
+    aliases: dict[str, tuple[str, ...]] = presets.COUNTRY_ALIASES,
+) -> DataFrame:
+    """The built-in alias table as (alias, country) rows: every country name as its own alias,
+    plus the listed alias spellings. Feed it to build_country_lookup when no alias table exists.
+    The rows are a small local relation, built on the driver from the fixed lists."""
+    rows = [(n, n) for n in names] + [(a, c) for c, spellings in aliases.items() for a in spellings]
+    return spark.createDataFrame(rows, "alias string, country string")
+
+
 def build_country_lookup(aliases: DataFrame, alias: str = "alias", country: str = "country") -> DataFrame:
     """The country dimension: one row per normalised alias key with its canonical country.
 

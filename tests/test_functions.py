@@ -152,3 +152,13 @@ def test_buckets(spark):
     assert buckets_for_range(presets.BOOKS_DECADES, 1990, 1999) == ([1990], False)
     assert buckets_for_range(presets.BOOKS_DECADES, 2025, 2040) == ([2020], True)
     assert buckets_for_range(presets.READER_AGE_BANDS, 18, 29) == ([10, 20], False)
+
+
+def test_builtin_country_dimension(spark):
+    from refinery.operators.locations import builtin_country_aliases
+
+    lookup = build_country_lookup(builtin_country_aliases(spark))
+    rows = {r["raw_name"]: r["clean_country"] for r in lookup.collect()}
+    assert len(rows) == 192 and len(set(rows.values())) == 177
+    assert rows["u.s.a."] == "USA" and rows["england"] == "UK" and rows["bosnia and herzegovina"] == "Bosnia And Herzegovina"
+    assert rows["burma"] == "Burma" and rows["myanmar"] == "Myanmar"

@@ -142,7 +142,7 @@ def duplicate_isbn_books(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables, used by tests to check the plans above.
+# Expected-result SQL (DuckDB) over the raw tables, used by tests to check the plans above.
 
 _SHIFTED_SQL = "(coalesce(regexp_full_match(author, '[0-9]{4}'), false) AND (title IS NULL OR contains(title, '\";')))"
 

@@ -115,7 +115,7 @@ def merge_rating_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables, used by tests to check the plans above.
+# Expected-result SQL (DuckDB) over the raw tables, used by tests to check the plans above.
 
 _EVENTS_SQL = """
 SELECT * FROM (SELECT *, row_number() OVER (PARTITION BY event_id ORDER BY received_at) AS k FROM rating_updates)

@@ -49,7 +49,7 @@ def similar_books(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB), used by tests: the plain all-pairs formulation on small tables.
+# Expected-result SQL (DuckDB), used by tests: the plain all-pairs formulation on small tables.
 
 SIMILAR_BOOKS_SQL = """
 WITH v AS (

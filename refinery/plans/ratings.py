@@ -368,7 +368,7 @@ def sample_ratings(spark: SparkSession, sf_dir: str, seed: int = SAMPLE_SEED) ->
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) over the raw tables, used by tests to check the plans above.
+# Expected-result SQL (DuckDB) over the raw tables, used by tests to check the plans above.
 
 _EXPLICIT = "CASE WHEN book_rating BETWEEN 1 AND 10 THEN book_rating END"
 

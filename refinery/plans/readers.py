@@ -120,7 +120,7 @@ def approx_age_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for staged readers and the exact reports, used by tests.
+# Expected-result SQL (DuckDB) for staged readers and the exact reports, used by tests.
 
 _WS = "[ \\t\\n\\v\\f\\r]"
 _KEY = "trim(lower(translate({x}, ',\"\\', '')), ' ')"

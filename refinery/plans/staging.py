@@ -180,7 +180,7 @@ def country_lookup(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 # ---------------------------------------------------------------------------------------------
-# Reference SQL (DuckDB) for the staged rows, used by tests to check the Spark plans. Each is a
+# Expected-result SQL (DuckDB) for the staged rows, used by tests to check the Spark plans. Each is a
 # query over the raw tables registered as views under their names.
 
 _TITLE_FIXES_SQL = "t"

@@ -1,4 +1,4 @@
-"""Compare a Spark result with a DuckDB reference query over the same Parquet tables."""
+"""Compare a Spark result with an expected-result DuckDB query over the same Parquet tables."""
 
 from __future__ import annotations
 
@@ -48,7 +48,7 @@ def assert_same_rows(spark_rows, duck_rows, digits: int = 6, ordered: bool = Fal
     ca, cb = Counter(a), Counter(b)
     only_a = list((ca - cb).elements())[:5]
     only_b = list((cb - ca).elements())[:5]
-    assert ca == cb, f"rows {len(a)} vs {len(b)}; only in spark: {only_a}; only in reference: {only_b}"
+    assert ca == cb, f"rows {len(a)} vs {len(b)}; only in spark: {only_a}; only in expected: {only_b}"
 
 
 def check_against_sql(df, sf_dir: str, sql: str, digits: int = 6, ordered: bool = False) -> None:

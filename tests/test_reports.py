@@ -1,4 +1,4 @@
-"""Every query that has reference SQL is compared with DuckDB over the same tables: the smallest
+"""Every query that has expected-result SQL is compared with DuckDB over the same tables: the smallest
 scale and the odd tables (NULLs, repeated rows and repeated keys)."""
 
 import os
@@ -59,13 +59,13 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 @pytest.mark.parametrize("query,sql", CASES, ids=[q.__name__ for q, _ in CASES])
-def test_query_matches_reference_sql(spark, data_root, folder, query, sql):
+def test_query_matches_expected_sql(spark, data_root, folder, query, sql):
     sf_dir = os.path.join(data_root, folder)
     check_against_sql(query(spark, sf_dir), sf_dir, sql)
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_staged_books_match_reference(spark, data_root, folder):
+def test_staged_books_match_expected_sql(spark, data_root, folder):
     sf_dir = os.path.join(data_root, folder)
     df = staging.stage_books(spark, sf_dir)
     assert df.columns[-1] == "ingested_at"
@@ -74,7 +74,7 @@ def test_staged_books_match_reference(spark, data_root, folder):
 
 
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
-def test_staged_readers_match_reference(spark, data_root, folder):
+def test_staged_readers_match_expected_sql(spark, data_root, folder):
     sf_dir = os.path.join(data_root, folder)
     df = staging.stage_readers(spark, sf_dir)
     assert df.columns == ["user_id", "location", "age", "age_anomaly", "country", "city", "region", "ingested_at"]

@@ -1,5 +1,5 @@
 """Streaming jobs cut into several micro-batches, stopped and restarted: the final tables must
-equal the reference answer over the whole input, whatever the cuts."""
+equal the expected answer over the whole input, whatever the cuts."""
 
 import os
 import tempfile

@@ -164,3 +164,12 @@ def test_pipeline_invariants(spark, sf_odd):
     assert staging.stage_ratings(spark, sf_odd).count() == con.execute("SELECT count(*) FROM rating_records").fetchone()[0]
     lookup = staging.country_lookup(spark, sf_odd)
     assert lookup.count() == lookup.select("raw_name").distinct().count()
+
+
+def test_merge_is_idempotent(spark, sf_odd):
+    from refinery.sources.tables import read_table
+
+    merged = changes.merge_rating_changes(spark, sf_odd)
+    check_against_sql(merged, sf_odd, changes.MERGE_RATING_CHANGES_SQL)
+    changes.merge_changes_into_table(spark, changes.RATINGS_TABLE, read_table(spark, sf_odd, "rating_updates"))
+    check_against_sql(spark.table(changes.RATINGS_TABLE), sf_odd, changes.MERGE_RATING_CHANGES_SQL)

@@ -64,10 +64,14 @@ def staged_ratings(raw: DataFrame, load_time: Column | None = None) -> DataFrame
 
 
 def staged_books_from(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The staged book rows computed from book_records without writing them: the input of the
+    book reports."""
     return staged_books(read_table(spark, sf_dir, "book_records"))
 
 
 def staged_readers_from(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The staged reader rows computed from reader_records and country_aliases without writing
+    them: the input of the reader reports."""
     lookup = build_country_lookup(read_table(spark, sf_dir, "country_aliases"))
     return staged_readers(read_table(spark, sf_dir, "reader_records"), lookup)
 

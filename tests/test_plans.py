@@ -57,3 +57,11 @@ def test_top_k_per_group_limits_before_the_shuffle(spark, sf_small):
 def test_rating_reports_aggregate_before_joining(spark, sf_small):
     plan = _plan(ratings.ratings_by_country(spark, sf_small))
     assert plan.index("partial_count(1)") > plan.index("Join")
+
+
+def test_cleaning_path_has_no_shuffle(spark, sf_small):
+    assert "Exchange" not in _plan(staging.staged_books_from(spark, sf_small))
+    from refinery.plans.staging import staged_ratings
+    from refinery.sources.tables import read_table
+
+    assert "Exchange" not in _plan(staged_ratings(read_table(spark, sf_small, "rating_records")))

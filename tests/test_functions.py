@@ -11,6 +11,7 @@ from refinery.operators.locations import build_country_lookup, ConflictingLookup
 from refinery.operators.records import clean_books, is_shifted, is_suspect_title
 from refinery import presets
 
+# Titles made up for the test, deliberately mis-encoded and messy.
 TITLES = [
     ("Plain Title", "Plain Title"),
     ("Salt &amp; Stone", "Salt & Stone"),
@@ -37,6 +38,7 @@ def test_clean_title(spark):
     assert got == [b for _, b in TITLES]
 
 
+# Age texts made up for the test, with the value, anomaly flag and age band each should give.
 AGES = [
     ("34.0", 34, 0, 30), ("59.9", 59, 0, 50), ("4", 4, 1, 0), ("5", 5, 0, 0), ("100", 100, 0, -10),
     ("101.0", 101, 1, -10), ("-1", -1, 1, -10), ("NULL", None, 0, None), ("abc", None, 0, None),
@@ -63,8 +65,9 @@ def test_parse_int_is_strict(spark):
     assert got == [1999, 5, -12, None, None, None, None, None, None, None, None]
 
 
+# Book records made up for the test, some deliberately slid one field left.
 BOOKS = [
-    # title, author, year, publisher, small, medium, large -> title, author, year, publisher, large
+    # title, author, year, publisher, small, medium, large -> the same seven fields after repair
     ('Field Notes\\";Jo Park"', "2003", "Acme", "S", "M", "L", None,
      ("Field Notes", 'Jo Park"', 2003, "Acme", "M", "L", "L")),
     ('Yes";No', "Ann Lee", "2000", "Acme", "S", "M", "L", ("Yes;No", "Ann Lee", 2000, "Acme", "S", "M", "L")),
@@ -89,6 +92,7 @@ def test_shift_repair_and_cleaning(spark):
     ]
 
 
+# Locations made up for the test, with the country, city and region each should give.
 LOCATIONS = [
     ("austin, texas, usa", "USA", "Austin", "Texas"),
     ("nyc, ny, u.s.a.", "USA", "NYC", "NY"),
@@ -133,6 +137,7 @@ def test_conflicting_aliases_fail(spark):
 
 
 def test_isbn_validity(spark):
+    # ISBN spellings made up for the test, some with deliberately wrong check digits.
     vals = ["0-306-40615-2", "0306406152", "030640615x", "080442957X", "978-0-306-40615-7", "9780306406158",
             "'0306406152\"", "12345", None, "0306406153"]
     df = spark.createDataFrame([(v,) for v in vals], "v string")

@@ -550,3 +550,8 @@ rk AS (SELECT isbn AS raw_isbn, rating_rows, {_ISBN_KEY} AS key FROM (SELECT *,
 bk AS (SELECT isbn AS book_isbn, {_ISBN_KEY} AS key FROM (SELECT *, {_NORM_ISBN} AS n FROM b))
 SELECT raw_isbn, book_isbn, rating_rows FROM rk JOIN bk USING (key)
 """
+
+HEAVY_HITTER_BOOKS_SQL = """
+SELECT isbn, count(*) AS est_count FROM rating_records WHERE isbn IS NOT NULL GROUP BY isbn
+HAVING count(*) >= 0.01 * (SELECT count(*) FROM rating_records)
+"""

@@ -44,6 +44,7 @@ CASES = [
     (ratings.isbn_validity_report, ratings.ISBN_VALIDITY_REPORT_SQL),
     (ratings.validate_ratings, ratings.VALIDATE_RATINGS_SQL),
     (ratings.isbn_spelling_matches, ratings.ISBN_SPELLING_MATCHES_SQL),
+    (ratings.heavy_hitter_books, ratings.HEAVY_HITTER_BOOKS_SQL),
     (changes.late_rating_changes, changes.LATE_RATING_CHANGES_SQL),
     (changes.daily_active_raters, changes.DAILY_ACTIVE_RATERS_SQL),
     (changes.reader_change_sessions, changes.READER_CHANGE_SESSIONS_SQL),

@@ -20,7 +20,7 @@ from refinery.operators.changes import (
 )
 from refinery.plans.staging import RATING_COLUMNS
 from refinery.sources.tables import read_table
-from refinery.workspace import ensure_checkpoint_dir, new_run_dir
+from refinery.workspace import ensure_checkpoint_dir, made_here, mark_made_here, new_run_dir
 
 SESSION_GAP_SECONDS = 30 * 60
 RATINGS_TABLE = "ratings_current"
@@ -92,7 +92,10 @@ def merge_changes_into_table(spark: SparkSession, table: str, changes: DataFrame
     """Merge the last valid change of every pair into a rating table in place. The merged rows
     are checkpointed to the shared checkpoint folder first, which cuts their lineage from the
     table's files, so the table can then be overwritten with them. Rerunning with the same changes
-    leaves the table as it is."""
+    leaves the table as it is. Only a table this run created is rewritten in place; for any other
+    table, copy it first."""
+    if not made_here(table):
+        raise ValueError(f"{table} was not created by this run; merge into a copy of it instead")
     ensure_checkpoint_dir(spark)
     merged = apply_changes(spark.table(table), last_change_per_pair(valid_changes(one_per_event(changes))))
     merged.checkpoint(eager=True).write.mode("overwrite").insertInto(table, overwrite=True)
@@ -110,6 +113,7 @@ def merge_rating_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
         .format("parquet")
         .saveAsTable(RATINGS_TABLE)
     )
+    mark_made_here(RATINGS_TABLE)
     merge_changes_into_table(spark, RATINGS_TABLE, _updates(spark, sf_dir))
     return spark.table(RATINGS_TABLE)
 

@@ -22,7 +22,7 @@ from refinery.operators.ranking import top_n, top_n_per_group
 from refinery.plans.readers import STAGED_READERS_SQL
 from refinery.plans.staging import RATING_COLUMNS, STAGED_BOOKS_SQL, staged_books_from, staged_readers_from
 from refinery.sources.tables import read_table
-from refinery.workspace import new_run_dir
+from refinery.workspace import new_run_dir, output_mode
 
 SKETCH_RSD = 0.01
 HEAVY_HITTER_SHARE = 0.01
@@ -339,7 +339,7 @@ def validate_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     checked = _ratings(spark, sf_dir).withColumn("reason", rating_reject_reason())
     lane = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
     out = new_run_dir(spark, "validate_ratings") + "/ratings"
-    checked.withColumn("lane", lane).write.mode("overwrite").partitionBy("lane").parquet(out)
+    checked.withColumn("lane", lane).write.mode(output_mode(out)).partitionBy("lane").parquet(out)
     return spark.read.parquet(out).select(*RATING_COLUMNS, "reason")
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from refinery import presets
+from refinery.workspace import output_mode
 
 EXPORT_PARTITION = "export_id"
 
@@ -32,7 +33,7 @@ def land_all_exports(exports: DataFrame, folder: str) -> str:
     rows = exports.select("dataset", F.col("export_id").cast("bigint").alias(EXPORT_PARTITION), "content")
     (
         _spread(rows)
-        .write.mode("overwrite")
+        .write.mode(output_mode(folder))
         .partitionBy("dataset", EXPORT_PARTITION)
         .text(folder)
     )
@@ -48,7 +49,7 @@ def land_exports(exports: DataFrame, dataset: str, folder: str) -> str:
     )
     (
         _spread(rows)
-        .write.mode("overwrite")
+        .write.mode(output_mode(folder))
         .partitionBy(EXPORT_PARTITION)
         .text(folder)
     )

@@ -5,28 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 
 from refinery import presets
+from refinery.workspace import output_mode
 
 
 def write_parquet(df: DataFrame, path: str) -> None:
-    """Replace the folder at path with the rows of df as Parquet."""
-    df.write.mode("overwrite").parquet(path)
+    """Write the rows of df as Parquet to the folder at path, replacing it only if this run wrote
+    it before (a folder from elsewhere is never deleted: the write fails instead)."""
+    df.write.mode(output_mode(path)).parquet(path)
 
 
 def write_parquet_single_file(df: DataFrame, path: str) -> None:
-    """Replace the folder at path with exactly one Parquet data file. The upstream work stays
-    parallel: the rows are shuffled into one partition only for the final write."""
-    df.repartition(1).write.mode("overwrite").parquet(path)
+    """Write exactly one Parquet data file to the folder at path (replaced only if this run wrote
+    it before). The upstream work stays parallel: the rows are shuffled into one partition only
+    for the final write."""
+    df.repartition(1).write.mode(output_mode(path)).parquet(path)
 
 
 def write_csv_quoted(df: DataFrame, path: str) -> None:
-    """Replace the folder with CSV: a header line, every field quoted, inner quotes doubled, and
-    values written exactly (no trimming)."""
-    df.write.mode("overwrite").options(**presets.CSV_WRITE_QUOTED_OPTIONS).csv(path)
+    """Write CSV to the folder (replaced only if this run wrote it before): a header line, every
+    field quoted, inner quotes doubled, and values written exactly (no trimming)."""
+    df.write.mode(output_mode(path)).options(**presets.CSV_WRITE_QUOTED_OPTIONS).csv(path)
 
 
 def write_csv_plain(df: DataFrame, path: str) -> None:
-    """Replace the folder with CSV: a header line and quotes only where a value needs them, doubled
-    inside, so that the export dialect reads it back."""
-    df.write.mode("overwrite").options(
+    """Write CSV to the folder (replaced only if this run wrote it before): a header line and
+    quotes only where a value needs them, doubled inside, so that the export dialect reads it
+    back."""
+    df.write.mode(output_mode(path)).options(
         header="true", quote='"', escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
     ).csv(path)

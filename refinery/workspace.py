@@ -54,3 +54,29 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     """A folder for one run of a job, unique to this call."""
     stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{shared_root(spark)}/refinery-runs/{job}-{stamp}-{uuid.uuid4().hex[:10]}"
+
+
+# Output folders and tables this process has written. Only these may be replaced: a folder that
+# was there before the run, or that another run made, is never deleted.
+_MADE_HERE: set[str] = set()
+
+
+def output_mode(target: str) -> str:
+    """Save mode for writing `target` (a folder or table name): `overwrite` when this process wrote
+    it before (a rewrite of its own output), otherwise `errorifexists`, so an existing folder or
+    table that this run did not make fails the write instead of being replaced."""
+    key = target.rstrip("/")
+    if key in _MADE_HERE:
+        return "overwrite"
+    _MADE_HERE.add(key)
+    return "errorifexists"
+
+
+def mark_made_here(target: str) -> None:
+    """Record a folder or table this process created by other means (for example with DDL)."""
+    _MADE_HERE.add(target.rstrip("/"))
+
+
+def made_here(target: str) -> bool:
+    """Whether this process created the folder or table."""
+    return target.rstrip("/") in _MADE_HERE

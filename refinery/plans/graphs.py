@@ -66,3 +66,23 @@ p AS (
 )
 SELECT isbn, rank::INTEGER AS rank, neighbor_isbn, similarity, common_raters FROM s WHERE rank <= 10
 """
+
+# Components as minimum labels spread reader -> book -> reader until no label drops (a recursive
+# query keyed by reader, where `recurring.labels` is every reader's current label).
+READER_BOOK_COMPONENTS_SQL = """
+WITH RECURSIVE
+e AS (SELECT DISTINCT user_id, isbn FROM rating_records WHERE user_id IS NOT NULL AND isbn IS NOT NULL),
+u AS (SELECT DISTINCT user_id FROM rating_records WHERE user_id IS NOT NULL),
+labels(user_id, label) USING KEY (user_id) AS (
+    SELECT user_id, user_id FROM u
+    UNION
+    SELECT o.user_id, o.label FROM (
+        SELECT e2.user_id, min(l.label) AS label
+        FROM labels l JOIN e e1 ON e1.user_id = l.user_id JOIN e e2 ON e2.isbn = e1.isbn
+        GROUP BY e2.user_id
+    ) o
+    JOIN recurring.labels cur ON cur.user_id = o.user_id
+    WHERE o.label < cur.label
+)
+SELECT user_id, label AS component_id, count(*) OVER (PARTITION BY label) AS component_readers FROM labels
+"""

@@ -55,6 +55,7 @@ CASES = [
     (streams.stream_current_ratings, streams.STREAM_CURRENT_RATINGS_SQL),
     (streams.hourly_rating_activity, streams.HOURLY_RATING_ACTIVITY_SQL),
     (graphs.similar_books, graphs.SIMILAR_BOOKS_SQL),
+    (graphs.reader_book_components, graphs.READER_BOOK_COMPONENTS_SQL),
 ]
 
 

@@ -14,10 +14,13 @@ import logging
 from pyspark.sql import DataFrame, Observation
 from pyspark.sql import functions as F
 
+from refinery.workspace import ensure_checkpoint_dir
+
 log = logging.getLogger(__name__)
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
+    ensure_checkpoint_dir(df.sparkSession)
     return df.checkpoint(eager=True)
 
 

@@ -1,6 +1,7 @@
 """Graph algorithms on the bipartite reader-book rating graph, as iterated DataFrame joins and
-aggregations. Every iteration checkpoints its state to the shared checkpoint folder, which cuts the
-lineage (plans stay small) and lets a lost executor recompute only the current step.
+aggregations. State is checkpointed to the shared checkpoint folder every round (every few chained
+steps for PageRank), which cuts the lineage (plans stay small) and lets a lost executor recompute
+only the current round.
 
 Hot nodes (the bulk reader, the bestselling book) only ever appear as join keys against a side
 with one row per key, and every message sum is an aggregate that combines partially before the

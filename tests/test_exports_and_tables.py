@@ -168,3 +168,21 @@ def test_exported_books_equal_cleaned_export_records(spark, sf_odd):
         *[F.when(F.col(c) == "", None).otherwise(F.col(c)).alias(c) if t == "string" else F.col(c) for c, t in cleaned.dtypes]
     )
     assert_same_rows(map(tuple, got.collect()), map(tuple, expected.collect()))
+
+
+def test_age_range_and_yearly_layout_values(spark, sf_odd):
+    from oracle import check_against_sql
+    from refinery.plans.readers import STAGED_READERS_SQL
+
+    readers = publishing.readers_in_age_range(spark, sf_odd).drop("ingested_at")
+    check_against_sql(
+        readers, sf_odd,
+        "SELECT user_id, location, age::BIGINT, age_anomaly::BIGINT, city, region, country, "
+        "(10 * floor(age / 10))::BIGINT FROM (" + STAGED_READERS_SQL + ") WHERE age BETWEEN 18 AND 29",
+    )
+    yearly = publishing.publish_books_yearly(spark, sf_odd).drop("ingested_at")
+    check_against_sql(
+        yearly, sf_odd,
+        "SELECT *, CASE WHEN year IS NULL THEN NULL WHEN year >= 1800 AND year < 2030 THEN year ELSE 1799 END "
+        "FROM (" + staging.STAGED_BOOKS_SQL + ")",
+    )

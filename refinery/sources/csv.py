@@ -56,7 +56,9 @@ def land_exports(exports: DataFrame, dataset: str, folder: str) -> str:
     return folder
 
 
-def read_csv_typed(spark: SparkSession, path: str | list[str], schema: StructType, **options: str) -> DataFrame:
+def read_csv_typed(
+    spark: SparkSession, path: str | list[str], schema: StructType | str, **options: str
+) -> DataFrame:
     """Read CSV in the export dialect with a declared schema bound by position. Header names are
     ignored, a bad value becomes NULL in its own field only, short records are padded with NULL and
     long ones cut. No inference pass."""

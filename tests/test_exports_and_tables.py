@@ -186,3 +186,35 @@ def test_age_range_and_yearly_layout_values(spark, sf_odd):
         "SELECT *, CASE WHEN year IS NULL THEN NULL WHEN year >= 1800 AND year < 2030 THEN year ELSE 1799 END "
         "FROM (" + staging.STAGED_BOOKS_SQL + ")",
     )
+
+
+def test_csv_dialect_cases(spark, tmp_path):
+    from refinery.sources.csv import read_csv_typed
+
+    # A file made up for the test: quoted line break, empty quoted field, bad and short and long
+    # records, doubled quotes, a non-integer rating and a shifted-title spelling.
+    text = (
+        "a,b,c\n"
+        '1,"p\nq",3\n'
+        '2,"",4\n'
+        "bad,w,5\n"
+        "3,s\n"
+        "4,l,6,7\n"
+        '5,"he said ""hi""",8.0\n'
+        '7,"left\\"";right""",9\n'
+    )
+    (tmp_path / "cases.csv").write_text(text)
+    df = read_csv_typed(spark, str(tmp_path), "a long, b string, c int")
+    got = [tuple(r) for r in df.collect()]
+    assert sorted(got, key=repr) == sorted(
+        [
+            (1, "p\nq", 3),
+            (2, None, 4),
+            (None, "w", 5),
+            (3, "s", None),
+            (4, "l", 6),
+            (5, 'he said "hi"', None),
+            (7, 'left\\";right"', 9),
+        ],
+        key=repr,
+    )

@@ -25,6 +25,40 @@ def _checkpoint(df: DataFrame) -> DataFrame:
     return df.checkpoint(eager=True)
 
 
+def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
+    """Connected components of an undirected graph given as pairs of long node ids.
+
+    Alternates two steps that only ever replace a node's edges by edges to smaller nodes: each node
+    first hands its smallest neighbour to its larger neighbours, then links its smaller neighbours to
+    the smallest of them. A path of n nodes settles in about log(n) rounds, and no step holds a
+    node's neighbours in one row. Returns (node, component) with component the smallest node id, for
+    every node that is not the smallest of its own component.
+    """
+    pairs = edges.where(F.col(a) != F.col(b)).select(
+        F.greatest(a, b).alias("node"), F.least(a, b).alias("smaller")
+    )
+    links, seen = _checkpoint(pairs.distinct()), None
+    while True:
+        both = links.unionByName(links.select(F.col("smaller").alias("node"), F.col("node").alias("smaller")))
+        lowest = both.groupBy("node").agg(F.least(F.min("smaller"), F.col("node")).alias("lowest"))
+        handed = (
+            both.join(lowest, "node").where("smaller > node").select(F.col("smaller").alias("node"), F.col("lowest").alias("smaller"))
+        )
+        handed = _checkpoint(handed.distinct())
+        lowest = handed.groupBy("node").agg(F.min("smaller").alias("lowest"))
+        joined = handed.join(lowest, "node").where("smaller > lowest").select(F.col("smaller").alias("node"), "lowest")
+        state = Observation()
+        links = _checkpoint(
+            joined.unionByName(lowest)
+            .distinct()
+            .select("node", F.col("lowest").alias("smaller"))
+            .observe(state, F.count(F.lit(1)).alias("links"), F.sum(F.xxhash64("node", "smaller").cast("decimal(20,0)")).alias("digest"))
+        )
+        if state.get == seen:
+            return links.select("node", F.col("smaller").alias("component"))
+        seen = state.get
+
+
 def bipartite_components(
     edges: DataFrame, users: DataFrame, max_iterations: int = 10_000, rounds_per_check: int = 2
 ) -> DataFrame:

@@ -32,9 +32,14 @@ class DigestIndex:
         self.spark = spark
 
     def add(self, digests: DataFrame) -> None:
-        """Append the digests that the index does not hold, each with its largest doc_id and its rows."""
-        delivered = digests.groupBy("digest").agg(
-            F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")
+        """Append the digests that the index does not hold, each with its largest doc_id and its rows.
+
+        The delivery is reduced and written first: otherwise Spark joins before it reduces, and all
+        copies of a frequent text meet in one task.
+        """
+        delivered = stored(
+            digests.groupBy("digest").agg(F.max("doc_id").alias("keep_id"), F.count(F.lit(1)).alias("group_size")),
+            "delivered-digests",
         )
         known = self.spark.table(self.table).select("digest")
         new = delivered.join(known.hint("merge"), "digest", "left_anti")

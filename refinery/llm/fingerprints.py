@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 128
 RANGES = 256
+RANGE_ROWS = 10_000
 
 
 def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, size: int = SKETCH_SIZE) -> Column:
@@ -30,12 +31,12 @@ def sketch(text: Column, shingle_words: int = SHINGLE_WORDS, size: int = SKETCH_
 
     # A one-element array binds the word hashes to a name, so that they are computed once.
     hashed = F.element_at(F.transform(F.array(words), shingles), 1)
-    return F.slice(F.array_sort(F.array_distinct(hashed)), 1, size)
+    return F.slice(F.sort_array(F.array_distinct(hashed)), 1, size)
 
 
 def merged(a: Column, b: Column, size: int = SKETCH_SIZE) -> Column:
     """The sketch of two texts' shingles together."""
-    return F.slice(F.array_sort(F.array_union(a, b)), 1, size)
+    return F.slice(F.sort_array(F.array_union(a, b)), 1, size)
 
 
 def resemblance(a: Column, b: Column, size: int = SKETCH_SIZE) -> Column:
@@ -61,19 +62,24 @@ def as_text(a: Column) -> Column:
     return F.lower(F.array_join(F.transform(a, lambda value: F.lpad(F.hex(value), 16, "0")), ""))
 
 
-def with_next_document(docs: DataFrame, ranges: int = RANGES) -> DataFrame:
+def with_next_document(docs: DataFrame, ranges: int = RANGES, range_rows: int = RANGE_ROWS) -> DataFrame:
     """doc_id, text and sketch of each document with next_text and next_sketch of the one after it.
 
     Documents follow each other by ascending doc_id (NULL first, ties by text), and the first follows
-    the last. The ids are cut at approximate quantiles into at most `ranges` ranges that are worked on
-    apart; the first document of each range also visits the range before it. A NULL text is empty.
+    the last. The ids are cut at approximate quantiles into `ranges` ranges, and these into equal widths
+    of about `range_rows` documents, which are worked on apart; the first document of each also visits
+    the one before it. A NULL text is empty.
     """
     docs = docs.select(F.col("doc_id").cast("long").alias("doc_id"), F.coalesce("text", F.lit("")).alias("text"))
     at = F.coalesce("doc_id", F.lit(-(2**63)))
-    cuts = docs.select(F.percentile_approx(at, [i / ranges for i in range(1, ranges)], 100 * ranges).alias("cuts")).first()["cuts"]
-    cuts = sorted(set(cuts or []))
-    number = F.size(F.filter(F.lit(cuts).cast("array<bigint>"), lambda cut: cut < at)) if cuts else F.lit(0)
-    placed = docs.withColumn("range", number)
+    shares = [i / ranges for i in range(ranges + 1)]
+    found = docs.select(F.percentile_approx(at, shares, 100 * ranges).alias("cuts"), F.count(F.lit(1)).alias("rows")).first()
+    cuts = F.lit(sorted(set(found["cuts"] or [0]))).cast("array<bigint>")
+    widths = max(1, found["rows"] // (ranges * range_rows))
+    number = F.size(F.filter(cuts, lambda cut: cut < at))
+    low, high = (F.coalesce(F.get(cuts, number - back), at).cast("double") for back in (1, 0))
+    part = F.least(F.floor((at - low) * widths / (high - low + 1)), F.lit(widths - 1))
+    placed = docs.withColumn("range", (number * widths + part).cast("int"))
     first = placed.groupBy("range").agg(F.min(at).alias("first_id"))
     heads = [(row["range"], row["first_id"]) for row in first.collect()]
     before = {number: previous for (number, _), (previous, _) in zip(sorted(heads), [sorted(heads)[-1], *sorted(heads)])} if heads else {}

@@ -14,6 +14,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
+from string import punctuation
 
 import numpy as np
 import pandas as pd
@@ -26,7 +27,7 @@ from refinery.llm.words import blocks
 WINDOW = 4096
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
-MEMO_WORDS = 500_000
+MEMO_WORDS = 1_000_000
 
 _ID = np.dtype("<u4")
 
@@ -40,9 +41,27 @@ class WordTokenizer:
         self.tokenizer.encode_special_tokens = True
         self.memo: dict[str, bytes] = {}
 
-    def _ids(self, texts: list[str]) -> list[bytes]:
-        encoded = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
-        return [np.array(one.ids, dtype=_ID).tobytes() for one in encoded]
+    def _learn(self, words: list[str]) -> None:
+        """Add the ids of new words to the memo.
+
+        A word of ASCII letters, perhaps with punctuation behind it, needs neither normalising nor
+        splitting: its letters in lower case are one piece and the punctuation is another.
+        """
+        plain, other = [], set()
+        for word in words:
+            letters = word.rstrip(punctuation)
+            if letters.isascii() and letters.isalpha():
+                plain.append((word, letters.lower(), word[len(letters) :]))
+                other.add(word[len(letters) :])
+            else:
+                other.add(word)
+        other = [word for word in other if word not in self.memo]
+        encoded = self.tokenizer.encode_batch_fast(other, add_special_tokens=False)
+        self.memo.update((word, np.array(one.ids, dtype=_ID).tobytes()) for word, one in zip(other, encoded))
+        split = self.tokenizer.model.tokenize
+        for word, letters, tail in plain:
+            ids = b"".join(token.id.to_bytes(_ID.itemsize, "little") for token in split(letters))
+            self.memo[word] = ids + self.memo[tail]
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -53,8 +72,7 @@ class WordTokenizer:
             ]
             if len(self.memo) > MEMO_WORDS:
                 self.memo.clear()
-            new = list(set().union(*split).difference(self.memo))
-            self.memo.update(zip(new, self._ids(new)))
+            self._learn(list(set().union(*split).difference(self.memo)))
             for words in split:
                 yield b"".join(map(self.memo.__getitem__, words))
 

@@ -11,7 +11,7 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pandas as pd
@@ -24,7 +24,8 @@ from refinery.llm.words import blocks
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 VOCABULARY = "byte_bpe_multi_50k.tiktoken"
 
-MEMO_PIECES = 500_000
+MEMO_PIECES = 300_000
+MATRIX_ROWS = 16_384
 WIDEST_ROW = 256
 _NONE = np.int64(2**40)
 
@@ -78,11 +79,14 @@ class ByteBpe:
     def __init__(self, rank_file: bytes):
         self.ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
         self.tokens = {rank: token for token, rank in self.ranks.items()}
-        self.pairs = PairTable(self.ranks)
         self.of_byte = np.array([self.ranks[bytes([byte])] for byte in range(256)], dtype=np.int64)
         self.split = regex.compile(SPLIT_PATTERN)
         self.memo: dict[str, bytes] = {}
 
+    @cached_property
+    def pairs(self) -> PairTable:
+        return PairTable(self.ranks)
+
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
         for begin, end in blocks(texts):
@@ -109,8 +113,10 @@ class ByteBpe:
             else:
                 by_width.setdefault(1 << (len(piece) - 1).bit_length(), []).append(i)
         for width, members in by_width.items():
-            for i, ids in zip(members, self._merge_rows([pieces[i] for i in members], width)):
-                encoded[i] = ids
+            for begin in range(0, len(members), MATRIX_ROWS):
+                rows = members[begin : begin + MATRIX_ROWS]
+                for i, ids in zip(rows, self._merge_rows([pieces[i] for i in rows], width)):
+                    encoded[i] = ids
         return encoded
 
     def _merge_rows(self, pieces: list[bytes], width: int) -> list[bytes]:

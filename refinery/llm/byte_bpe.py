@@ -204,7 +204,10 @@ def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = _codec(rank_file)
         for batch in batches:
-            yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "ids": list(codec.encode(batch["text"].fillna("").tolist()))})
+            texts = batch["text"].fillna("").tolist()
+            for begin, end in blocks(texts):
+                rows = batch[["doc_id"]].iloc[begin:end].astype({"doc_id": "Int64"})
+                yield rows.assign(ids=list(codec.encode(texts[begin:end])))
 
     return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary")
 
@@ -215,7 +218,9 @@ def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         codec = _codec(rank_file)
         for batch in batches:
-            yield batch.astype({"doc_id": "Int64"}).assign(bytes=[codec.decode(ids) for ids in batch["ids"]])
+            for begin, end in blocks(batch["ids"].tolist()):
+                rows = batch.iloc[begin:end].astype({"doc_id": "Int64"})
+                yield rows.assign(bytes=[codec.decode(ids) for ids in rows["ids"]])
 
     return encoded.select("doc_id", "ids").mapInPandas(decode, "doc_id long, ids binary, bytes binary")
 

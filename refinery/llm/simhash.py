@@ -21,12 +21,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.llm.tables import shuffle_partitions, stored, whole_groups
-from refinery.llm.words import as_bytes
 from refinery.operators.graph import connected_components
 
 SHINGLE_WORDS = 3
 SEED = 42
-LIST_ROWS = 100_000
+LIST_ROWS = 50_000
 
 #: The two byte positions that each family of index lists leaves free.
 _FREE_BYTES = list(combinations(range(8), 2))
@@ -55,7 +54,8 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 def _fingerprints(shingle_words: int):
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            prints = np.array([fingerprint(text, shingle_words) for text in as_bytes(batch["text"])], dtype=np.uint64)
+            texts = (text.encode() if isinstance(text, str) else b"" for text in batch["text"])
+            prints = np.array([fingerprint(text, shingle_words) for text in texts], dtype=np.uint64)
             yield pd.DataFrame({"doc_id": batch["doc_id"].astype("Int64"), "print": prints.view(np.int64)})
 
     return compute
@@ -64,6 +64,7 @@ def _fingerprints(shingle_words: int):
 def _links(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
     """Link the fingerprints of each index list that differ in at most two bits."""
     for lists in whole_groups(batches, "posting", LIST_ROWS):
+        lists = lists[lists["posting"].duplicated(keep=False)]
         prints = lists["print"].to_numpy().view(np.uint64)
         near = prints[:, None] ^ _FLIPS[lists["family"].to_numpy()]
         meeting = pd.DataFrame(

@@ -25,7 +25,7 @@ from pyspark.sql.types import StructType
 
 from refinery.llm.fm_index import FmIndex
 from refinery.llm.tables import shuffle_partitions, stored, whole_groups
-from refinery.llm.words import SpanHasher, as_bytes, blocks, word_block
+from refinery.llm.words import SpanHasher, blocks, word_block
 
 WINDOW = 50
 GROUP_WORDS = 8
@@ -84,9 +84,9 @@ def _runs_of(texts: list[bytes], window: int, busy: np.ndarray) -> pd.DataFrame:
 def _find_runs(window: int, busy: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            texts = as_bytes(batch["text"])
+            texts = batch["text"].tolist()
             for begin, end in blocks(texts):
-                runs = _runs_of(texts[begin:end], window, busy)
+                runs = _runs_of([text.encode() for text in texts[begin:end]], window, busy)
                 owner = runs.pop("text").to_numpy(dtype=np.int64) + begin
                 runs.insert(0, "id_key", batch["id_key"].to_numpy()[owner])
                 runs.insert(1, "version", batch["version"].to_numpy()[owner])

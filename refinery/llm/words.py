@@ -88,8 +88,3 @@ def blocks(texts: list[bytes] | list[str], limit: int = BLOCK_BYTES) -> Iterator
         size += len(text) + 1
     if begin < len(texts):
         yield begin, len(texts)
-
-
-def as_bytes(texts) -> list[bytes]:
-    """UTF-8 bytes of each text; a missing text is empty."""
-    return [text.encode() if isinstance(text, str) else b"" for text in texts]

@@ -59,57 +59,6 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         seen = state.get
 
 
-def bipartite_components(
-    edges: DataFrame, users: DataFrame, max_iterations: int = 10_000, rounds_per_check: int = 2
-) -> DataFrame:
-    """Connected components of a bipartite graph, labelled by the smallest user id they contain.
-
-    edges: distinct (user_id, isbn) pairs. users: distinct user ids (users without edges are
-    components of their own). Labels flow user -> book -> user as minimums until no label changes;
-    the number of rounds is about half the graph's diameter. A user's new label is the minimum
-    over its books of their minimum label, which already includes its own label, so a round reads
-    the label table once and rounds chain lazily, `rounds_per_check` at a time between
-    checkpoints. Returns (user_id, component_id).
-    """
-    parts = int(edges.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # Two copies of the edges, one partitioned by reader and one by book, and labels partitioned
-    # by reader: each round then shuffles only the partially aggregated minimums.
-    by_user = _checkpoint(edges.repartition(parts, "user_id"))
-    by_book = _checkpoint(edges.repartition(parts, "isbn"))
-    linked = by_user.select("user_id").distinct()
-    labels = _checkpoint(linked.select("user_id", F.col("user_id").alias("label")).repartition(parts, "user_id"))
-
-    def round_(current: DataFrame) -> DataFrame:
-        book_labels = (
-            by_user.join(current, "user_id").groupBy("isbn").agg(F.min("label").alias("label")).repartition(parts, "isbn")
-        )
-        return (
-            by_book.join(book_labels, "isbn").groupBy("user_id").agg(F.min("label").alias("label")).repartition(parts, "user_id")
-        )
-
-    rounds = 0
-    while True:
-        for _ in range(rounds_per_check - 1):
-            labels = round_(labels)
-        previous = labels
-        labels = round_(labels)
-        rounds += rounds_per_check
-        # Labels only fall; the readers whose label fell in the last round are counted while the
-        # chained rounds are checkpointed.
-        diff = labels.join(previous.withColumnRenamed("label", "old"), "user_id")
-        obs = Observation(f"components_{rounds}")
-        diff = _checkpoint(diff.observe(obs, F.count_if(F.col("label") < F.col("old")).alias("changed")))
-        changed = obs.get["changed"]
-        labels = diff.select("user_id", "label")
-        log.info("components round %d: %d labels changed", rounds, changed)
-        if changed == 0:
-            break
-        if rounds >= max_iterations:
-            raise RuntimeError(f"components did not converge in {max_iterations} rounds")
-    alone = users.join(linked, "user_id", "left_anti").select("user_id", F.col("user_id").alias("label"))
-    return labels.unionByName(alone).select("user_id", F.col("label").alias("component_id"))
-
-
 def bipartite_pagerank(
     edges: DataFrame,
     damping: float = 0.85,

@@ -20,32 +20,25 @@ class ConflictingLookupError(ValueError):
     """One lookup key names two different values."""
 
 
-def split_location(df: DataFrame, col: str = "location") -> DataFrame:
-    """Add the part count and the normalised first, second, last and next-to-last parts. A missing
-    part is NULL, and a NULL location makes all five NULL."""
-    parts = F.split(F.col(col), LOCATION_SEPARATOR, -1)
-    n = F.size(parts)
-    return df.withColumns(
-        {
-            "loc_size": F.when(F.col(col).isNotNull(), n),
-            "raw_first_part": normalize_token(F.get(parts, 0)),
-            "raw_second_part": normalize_token(F.get(parts, 1)),
-            "raw_last_part": normalize_token(F.when(n >= 1, F.get(parts, n - 1))),
-            "raw_pre_last_part": normalize_token(F.when(n >= 2, F.get(parts, n - 2))),
-        }
-    )
+def location_parts(location: Column) -> Column:
+    """The normalised parts of a location as one array; NULL for a NULL location."""
+    return F.transform(F.split(location, LOCATION_SEPARATOR, -1), lambda part: normalize_token(part))
+
+
+def country_part(parts: Column) -> Column:
+    """The part that should name the country: the last one."""
+    return F.element_at(parts, -1)
 
 
-def derive_city(size: Column, first: Column, second: Column) -> Column:
-    """City label: the second part when there are three or more parts and the first has a digit
-    (a street address or postcode), else the first part."""
-    use_second = (size >= 3) & F.coalesce(first.rlike("[0-9]"), F.lit(False))
-    return display_label(F.when(use_second, second).otherwise(first))
+def city_label(parts: Column) -> Column:
+    """The first part, or the second one where three or more parts start with a street or postcode."""
+    starts_with_address = (F.size(parts) >= 3) & F.coalesce(F.get(parts, 0).rlike("[0-9]"), F.lit(False))
+    return display_label(F.get(parts, F.when(starts_with_address, 1).otherwise(0)))
 
 
-def derive_region(size: Column, pre_last: Column) -> Column:
-    """Region label: the next-to-last part, or the unknown label when there is only one part."""
-    return display_label(F.when(size >= 2, pre_last))
+def region_label(parts: Column) -> Column:
+    """The part before the country, or the unknown label where the country stands alone."""
+    return display_label(F.get(parts, F.size(parts) - 2))
 
 
 def builtin_country_aliases(
@@ -109,12 +102,6 @@ def lookup_join(
 def locate_readers(df: DataFrame, lookup: DataFrame, location: str = "location") -> DataFrame:
     """Add country, city and region to reader rows. A NULL location gives the unknown label for
     all three."""
-    split = split_location(df, location)
-    with_country = lookup_join(split, F.col("raw_last_part"), lookup, "raw_name", "clean_country", "country")
-    size = F.col("loc_size")
-    return with_country.withColumns(
-        {
-            "city": derive_city(size, F.col("raw_first_part"), F.col("raw_second_part")),
-            "region": derive_region(size, F.col("raw_pre_last_part")),
-        }
-    ).drop("loc_size", "raw_first_part", "raw_second_part", "raw_last_part", "raw_pre_last_part")
+    parts = location_parts(F.col(location))
+    located = df.withColumns({"city": city_label(parts), "region": region_label(parts)})
+    return lookup_join(located, country_part(parts), lookup, "raw_name", "clean_country", "country")

@@ -22,7 +22,7 @@ def distinct_count_expr(*cols: str) -> Column:
     (A bare count(DISTINCT c) would skip NULL.)"""
     if len(cols) == 1:
         c = F.col(cols[0])
-        return F.count_distinct(c) + F.max(F.when(c.isNull(), 1).otherwise(0)).cast("bigint")
+        return F.count_distinct(c) + F.coalesce(F.max(F.when(c.isNull(), 1).otherwise(0)), F.lit(0)).cast("bigint")
     return F.count_distinct(F.struct(*[F.col(c) for c in cols]))
 
 

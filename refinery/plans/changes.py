@@ -19,8 +19,9 @@ from refinery.operators.changes import (
     valid_changes,
 )
 from refinery.plans.staging import RATING_COLUMNS
+from refinery.operators.layout import overwrite_table
 from refinery.sources.tables import read_table
-from refinery.workspace import ensure_checkpoint_dir, made_here, mark_made_here, new_run_dir
+from refinery.workspace import new_run_dir
 
 SESSION_GAP_SECONDS = 30 * 60
 RATINGS_TABLE = "ratings_current"
@@ -88,33 +89,22 @@ def rating_change_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
-def merge_changes_into_table(spark: SparkSession, table: str, changes: DataFrame) -> None:
-    """Merge the last valid change of every pair into a rating table in place. The merged rows
-    are checkpointed to the shared checkpoint folder first, which cuts their lineage from the
-    table's files, so the table can then be overwritten with them. Rerunning with the same changes
-    leaves the table as it is. Only a table this run created is rewritten in place; for any other
-    table, copy it first."""
-    if not made_here(table):
-        raise ValueError(f"{table} was not created by this run; merge into a copy of it instead")
-    ensure_checkpoint_dir(spark)
+def merge_changes_into_table(spark: SparkSession, table: str, changes: DataFrame, root: str) -> None:
+    """Merge the last valid change of every pair into a rating table.
+
+    The merged rows are written to a new folder below root, and the table is pointed to it in one last
+    step, so a merge that stops halfway leaves the table as it was. Rerunning with the same changes
+    gives the same rows. Works for any table with a location of its own."""
     merged = apply_changes(spark.table(table), last_change_per_pair(valid_changes(one_per_event(changes))))
-    merged.checkpoint(eager=True).write.mode("overwrite").insertInto(table, overwrite=True)
+    overwrite_table(spark, merged, table, root)
 
 
 def merge_rating_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Copy rating_records into a ratings table, merge all rating changes into it in one batch,
     and return the merged table."""
     run = new_run_dir(spark, "merge_rating_changes")
-    spark.sql(f"DROP TABLE IF EXISTS {RATINGS_TABLE}")
-    (
-        read_table(spark, sf_dir, "rating_records")
-        .select(*RATING_COLUMNS)
-        .write.option("path", f"{run}/{RATINGS_TABLE}")
-        .format("parquet")
-        .saveAsTable(RATINGS_TABLE)
-    )
-    mark_made_here(RATINGS_TABLE)
-    merge_changes_into_table(spark, RATINGS_TABLE, _updates(spark, sf_dir))
+    overwrite_table(spark, read_table(spark, sf_dir, "rating_records").select(*RATING_COLUMNS), RATINGS_TABLE, run)
+    merge_changes_into_table(spark, RATINGS_TABLE, _updates(spark, sf_dir), run)
     return spark.table(RATINGS_TABLE)
 
 

@@ -39,8 +39,9 @@ NUMERIC_FIELDS = {"books": (), "users": (0,), "ratings": (0, 2)}
 
 # Column that receives the raw text of a record whose field count differs from the header's.
 _RAW_RECORD = "_raw_record"
-# A quoted field (doubled quotes inside, line breaks allowed): removed before counting separators.
-_QUOTED_FIELD = '"(?:[^"]|"")*"'
+# A quoted field, removed before counting separators. A doubled quote splits it into two matches that
+# touch, which removes the same text without a step back for every character of a long field.
+_QUOTED_FIELD = '"[^"]*"'
 
 
 def read_exports(spark: SparkSession, sf_dir: str, dataset: str, with_export_id: bool = False) -> DataFrame:
@@ -123,8 +124,7 @@ def export_books_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     folder = land_exports(exports, "books", f"{run}/landed")
     raw = rename_columns(read_csv_by_header(spark, folder)).select(*[f.name for f in presets.BOOKS_SCHEMA.fields])
     cleaned = clean_books(raw)
-    out = f"{run}/books_csv"
-    write_csv_quoted(cleaned, out)
+    out = write_csv_quoted(cleaned, f"{run}/books_csv")
     schema = StructType(
         [StructField("year", IntegerType()) if f.name == "year" else f for f in presets.BOOKS_SCHEMA.fields]
     )

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from refinery.functions.ratings import is_explicit
-from refinery.operators.graph import bipartite_components, bipartite_pagerank
+from refinery.operators.graph import bipartite_pagerank, connected_components
 from refinery.operators.similarity import cosine_neighbours
 from refinery.sources.tables import read_table
 from refinery.workspace import ensure_checkpoint_dir
@@ -21,12 +21,18 @@ def _ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def reader_book_components(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Readers grouped into connected components of the reader-book graph (every rating row with
-    both keys is an edge), labelled by the smallest reader id, with the component's reader count."""
-    ensure_checkpoint_dir(spark)
-    ratings = _ratings(spark, sf_dir)
-    edges = ratings.where(F.col("user_id").isNotNull() & F.col("isbn").isNotNull()).select("user_id", "isbn").distinct()
-    users = ratings.where(F.col("user_id").isNotNull()).select("user_id").distinct()
-    labels = bipartite_components(edges, users)
+    both keys is an edge), labelled by the smallest reader id, with the component's reader count.
+
+    All readers of a book are connected, so each is linked to the book's smallest reader id and the
+    components are found among readers alone."""
+    readers = _ratings(spark, sf_dir).where(F.col("user_id").isNotNull()).select("user_id", "isbn")
+    rated = readers.where(F.col("isbn").isNotNull())
+    first = rated.groupBy("isbn").agg(F.min("user_id").alias("first_reader"))
+    groups = connected_components(rated.join(first, "isbn"), "user_id", "first_reader")
+    users = readers.select("user_id").distinct()
+    labels = users.join(groups, users["user_id"] == groups["node"], "left").select(
+        "user_id", F.coalesce("component", "user_id").alias("component_id")
+    )
     sizes = labels.groupBy("component_id").agg(F.count(F.lit(1)).alias("component_readers"))
     return labels.join(sizes, "component_id").select("user_id", "component_id", "component_readers")
 

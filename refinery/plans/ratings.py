@@ -22,7 +22,7 @@ from refinery.operators.ranking import top_n, top_n_per_group
 from refinery.plans.readers import STAGED_READERS_SQL
 from refinery.plans.staging import RATING_COLUMNS, STAGED_BOOKS_SQL, staged_books_from, staged_readers_from
 from refinery.sources.tables import read_table
-from refinery.workspace import new_run_dir, output_mode
+from refinery.workspace import new_run_dir
 
 SKETCH_RSD = 0.01
 HEAVY_HITTER_SHARE = 0.01
@@ -333,14 +333,23 @@ def rating_reject_reason() -> Column:
     )
 
 
-def validate_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Split raw ratings into accepted rows (written to staging) and quarantined rows with their
-    reason (written to a quarantine table). One pass: the write is partitioned by lane."""
-    checked = _ratings(spark, sf_dir).withColumn("reason", rating_reject_reason())
+def split_valid_ratings(ratings: DataFrame, folder: str) -> tuple[DataFrame, DataFrame]:
+    """Write accepted ratings and rejected ones (with their reason) to subfolders of a fresh folder in
+    one pass, and return the two as separate tables."""
+    checked = ratings.withColumn("reason", rating_reject_reason())
     lane = F.when(F.col("reason").isNull(), "accepted").otherwise("quarantined")
-    out = new_run_dir(spark, "validate_ratings") + "/ratings"
-    checked.withColumn("lane", lane).write.mode(output_mode(out)).partitionBy("lane").parquet(out)
-    return spark.read.parquet(out).select(*RATING_COLUMNS, "reason")
+    laned = checked.withColumn("lane", lane)
+    laned.write.partitionBy("lane").parquet(folder)
+    written = ratings.sparkSession.read.schema(laned.schema).parquet(folder)
+    accepted, quarantined = (written.where(F.col("lane") == name).drop("lane") for name in ("accepted", "quarantined"))
+    return accepted.drop("reason"), quarantined
+
+
+def validate_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Split raw ratings into an accepted table and a quarantine table, and return the rows of both;
+    accepted rows have no reason."""
+    accepted, quarantined = split_valid_ratings(_ratings(spark, sf_dir), new_run_dir(spark, "validate_ratings") + "/ratings")
+    return accepted.withColumn("reason", F.lit(None).cast("string")).unionByName(quarantined)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -363,8 +372,11 @@ def heavy_hitter_books(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def sample_ratings(spark: SparkSession, sf_dir: str, seed: int = SAMPLE_SEED) -> DataFrame:
-    """A repeatable one-percent Bernoulli sample of rating rows: each row is kept independently."""
-    return _ratings(spark, sf_dir).sample(withReplacement=False, fraction=SAMPLE_FRACTION, seed=seed)
+    """A repeatable one-percent Bernoulli sample of rating rows: each row is kept by a hash of its place
+    in its file, so the sample does not depend on how the files are split into tasks."""
+    ratings = read_table(spark, sf_dir, "rating_records")
+    place = F.xxhash64(F.lit(seed), F.element_at(F.split("_metadata.file_path", "/"), -1), "_metadata.row_index")
+    return ratings.where(F.pmod(place, F.lit(1_000_000)) < SAMPLE_FRACTION * 1_000_000).select(*RATING_COLUMNS)
 
 
 # ---------------------------------------------------------------------------------------------

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from refinery import presets
 from refinery.functions.buckets import range_bucket
-from refinery.operators.locations import build_country_lookup, lookup_join, split_location
+from refinery.operators.locations import build_country_lookup, country_part, location_parts, lookup_join
 from refinery.plans.staging import staged_readers_from
 from refinery.sources.tables import read_table
 
@@ -43,10 +43,10 @@ def unmatched_country_spellings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Normalised last location parts that match no alias, most frequent first: the work list for
     curating the alias table."""
     raw = read_table(spark, sf_dir, "reader_records").where(F.col("location").isNotNull())
-    split = split_location(raw.select("user_id", "location"))
+    split = raw.select("user_id", country_part(location_parts(F.col("location"))).alias("last_part"))
     lookup = build_country_lookup(read_table(spark, sf_dir, "country_aliases"))
-    matched = lookup_join(split, F.col("raw_last_part"), lookup, "raw_name", "clean_country", "country", default="")
-    unmatched = matched.where(F.col("country") == "").select(F.col("raw_last_part").alias("last_part"), "user_id")
+    matched = lookup_join(split, F.col("last_part"), lookup, "raw_name", "clean_country", "country", default="")
+    unmatched = matched.where(F.col("country") == "").select("last_part", "user_id")
     per_user = unmatched.groupBy("last_part", "user_id").agg(F.count(F.lit(1)).alias("n"))
     counts = per_user.groupBy("last_part").agg(
         F.sum("n").cast("bigint").alias("reader_rows"),
@@ -60,16 +60,17 @@ def reader_location_quality(spark: SparkSession, sf_dir: str) -> DataFrame:
     parts and country outcome (`matched` an alias, `unmatched`, `empty` last part, `missing`
     location), with their share of all reader rows."""
     raw = read_table(spark, sf_dir, "reader_records").select("user_id", "location")
-    split = split_location(raw)
+    parts = location_parts(F.col("location"))
+    split = raw.withColumns({"parts": F.when(F.col("location").isNotNull(), F.size(parts)), "last_part": country_part(parts)})
     lookup = build_country_lookup(read_table(spark, sf_dir, "country_aliases"))
-    matched = lookup_join(split, F.col("raw_last_part"), lookup, "raw_name", "clean_country", "country", default="")
+    matched = lookup_join(split, F.col("last_part"), lookup, "raw_name", "clean_country", "country", default="")
     outcome = (
         F.when(F.col("location").isNull(), "missing")
         .when(F.col("country") != "", "matched")
-        .when(F.col("raw_last_part") == "", "empty")
+        .when(F.col("last_part") == "", "empty")
         .otherwise("unmatched")
     )
-    counts = matched.groupBy(F.col("loc_size").alias("parts"), outcome.alias("outcome")).agg(
+    counts = matched.groupBy(F.col("parts"), outcome.alias("outcome")).agg(
         F.count(F.lit(1)).alias("reader_rows")
     )
     # One row per (parts, outcome): the total over this small frame is a cheap window.

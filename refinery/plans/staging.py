@@ -18,7 +18,7 @@ from refinery.functions.numbers import flag_out_of_range, parse_truncated_int
 from refinery.operators.locations import build_country_lookup, locate_readers
 from refinery.operators.profile import distinct_count_expr, null_profile, observe_profile
 from refinery.operators.records import clean_books, is_shifted, is_suspect_title, stamp_ingested_at
-from refinery.sources.sinks import write_parquet, write_parquet_single_file
+from refinery.sources.sinks import read_latest_parquet, write_parquet, write_parquet_single_file
 from refinery.sources.tables import read_table
 from refinery.workspace import new_run_dir
 
@@ -80,13 +80,6 @@ def staged_readers_from(spark: SparkSession, sf_dir: str) -> DataFrame:
 # Jobs: profile, transform and overwrite the staged folder.
 
 
-def _metrics(obs) -> dict:
-    try:
-        return dict(obs.get)
-    except Exception:
-        return {}
-
-
 def run_stage_books(raw: DataFrame, out_path: str, load_time: Column | None = None) -> StageResult:
     """Profile raw books (rows, NULLs per column, suspect titles, shifted rows, distinct ISBNs
     counting NULL), then write the staged books. Two passes: the write and the distinct count."""
@@ -100,10 +93,10 @@ def run_stage_books(raw: DataFrame, out_path: str, load_time: Column | None = No
         },
     )
     distinct_isbn = raw.agg(distinct_count_expr("isbn").alias("d")).first()["d"]
-    write_parquet(staged_books(observed, load_time), out_path)
-    profile = {**_metrics(obs), "distinct_isbn": distinct_isbn}
+    version = write_parquet(staged_books(observed, load_time), out_path)
+    profile = {**obs.get, "distinct_isbn": distinct_isbn}
     log.info("staged books at %s: %s", out_path, profile)
-    return StageResult("books", out_path, int(profile.get("row_count", 0)), profile)
+    return StageResult("books", version, int(profile.get("row_count", 0)), profile)
 
 
 def run_stage_readers(
@@ -113,19 +106,19 @@ def run_stage_readers(
     NULL counts of the staged rows while they are written."""
     lookup = build_country_lookup(aliases)
     observed, obs = observe_profile(staged_readers(raw, lookup, load_time), "staged_readers")
-    (write_parquet_single_file if single_file else write_parquet)(observed, out_path)
-    profile = _metrics(obs)
+    version = (write_parquet_single_file if single_file else write_parquet)(observed, out_path)
+    profile = obs.get
     log.info("staged readers at %s: %s", out_path, profile)
-    return StageResult("readers", out_path, int(profile.get("row_count", 0)), profile)
+    return StageResult("readers", version, int(profile.get("row_count", 0)), profile)
 
 
 def run_stage_ratings(raw: DataFrame, out_path: str, load_time: Column | None = None) -> StageResult:
     """Stage ratings unchanged with a load stamp, profiling row and NULL counts during the write."""
     observed, obs = observe_profile(raw.select(*RATING_COLUMNS), "raw_ratings")
-    write_parquet(staged_ratings(observed, load_time), out_path)
-    profile = _metrics(obs)
+    version = write_parquet(staged_ratings(observed, load_time), out_path)
+    profile = obs.get
     log.info("staged ratings at %s: %s", out_path, profile)
-    return StageResult("ratings", out_path, int(profile.get("row_count", 0)), profile)
+    return StageResult("ratings", version, int(profile.get("row_count", 0)), profile)
 
 
 # ---------------------------------------------------------------------------------------------
@@ -136,21 +129,21 @@ def stage_books(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stage book_records into a fresh staged folder and return the staged table."""
     out = new_run_dir(spark, "stage_books") + "/books"
     run_stage_books(read_table(spark, sf_dir, "book_records"), out)
-    return spark.read.parquet(out)
+    return read_latest_parquet(spark, out)
 
 
 def stage_readers(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stage reader_records with the alias lookup into a fresh staged folder and return it."""
     out = new_run_dir(spark, "stage_readers") + "/readers"
     run_stage_readers(read_table(spark, sf_dir, "reader_records"), read_table(spark, sf_dir, "country_aliases"), out)
-    return spark.read.parquet(out)
+    return read_latest_parquet(spark, out)
 
 
 def stage_ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Stage rating_records into a fresh staged folder and return the staged table."""
     out = new_run_dir(spark, "stage_ratings") + "/ratings"
     run_stage_ratings(read_table(spark, sf_dir, "rating_records"), out)
-    return spark.read.parquet(out)
+    return read_latest_parquet(spark, out)
 
 
 def readers_single_file(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -162,7 +155,7 @@ def readers_single_file(spark: SparkSession, sf_dir: str) -> DataFrame:
         out,
         single_file=True,
     )
-    return spark.read.parquet(out)
+    return read_latest_parquet(spark, out)
 
 
 def null_profile_of_raw_tables(spark: SparkSession, sf_dir: str) -> DataFrame:

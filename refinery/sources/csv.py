@@ -12,7 +12,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
 from refinery import presets
-from refinery.workspace import output_mode
 
 EXPORT_PARTITION = "export_id"
 
@@ -33,8 +32,7 @@ def land_all_exports(exports: DataFrame, folder: str) -> str:
     rows = exports.select("dataset", F.col("export_id").cast("bigint").alias(EXPORT_PARTITION), "content")
     (
         _spread(rows)
-        .write.mode(output_mode(folder))
-        .partitionBy("dataset", EXPORT_PARTITION)
+        .write.partitionBy("dataset", EXPORT_PARTITION)
         .text(folder)
     )
     return folder
@@ -49,8 +47,7 @@ def land_exports(exports: DataFrame, dataset: str, folder: str) -> str:
     )
     (
         _spread(rows)
-        .write.mode(output_mode(folder))
-        .partitionBy(EXPORT_PARTITION)
+        .write.partitionBy(EXPORT_PARTITION)
         .text(folder)
     )
     return folder
@@ -71,8 +68,9 @@ def read_csv_by_header(
 ) -> DataFrame:
     """Read CSV in the export dialect, naming columns from the header line. By default every value
     stays text, so that ISBNs keep their leading zeros and nothing is coerced to a number;
-    infer_types=True asks Spark to infer column types instead, at the cost of an extra pass."""
-    opts = {**presets.CSV_READ_OPTIONS, "inferSchema": "true" if infer_types else "false", **options}
+    infer_types=True asks Spark to infer column types instead, at the cost of an extra pass. A file
+    whose header names other columns, or the same in another order, fails the read."""
+    opts = {**presets.CSV_READ_OPTIONS, "inferSchema": "true" if infer_types else "false", "enforceSchema": "false", **options}
     return spark.read.options(**opts).csv(path)
 
 

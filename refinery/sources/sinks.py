@@ -1,36 +1,48 @@
-"""Writers for staged and exported tables."""
+"""Writers for staged and exported tables.
+
+Each write replaces what readers see in an output folder by adding a version to it, whichever process
+wrote the earlier ones (see workspace.new_version), and returns the folder of the new version.
+"""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from refinery import presets
-from refinery.workspace import output_mode
+from refinery.workspace import latest_version, new_version
+
+
+def write_parquet(df: DataFrame, folder: str) -> str:
+    """Make the rows of df the content of a folder, as Parquet."""
+    version = new_version(folder)
+    df.write.parquet(version)
+    return version
 
 
-def write_parquet(df: DataFrame, path: str) -> None:
-    """Write the rows of df as Parquet to the folder at path, replacing it only if this run wrote
-    it before (a folder from elsewhere is never deleted: the write fails instead)."""
-    df.write.mode(output_mode(path)).parquet(path)
+def write_parquet_single_file(df: DataFrame, folder: str) -> str:
+    """The same with exactly one data file. The upstream work stays parallel: the rows are shuffled
+    into one partition only for the final write."""
+    return write_parquet(df.repartition(1), folder)
 
 
-def write_parquet_single_file(df: DataFrame, path: str) -> None:
-    """Write exactly one Parquet data file to the folder at path (replaced only if this run wrote
-    it before). The upstream work stays parallel: the rows are shuffled into one partition only
-    for the final write."""
-    df.repartition(1).write.mode(output_mode(path)).parquet(path)
+def read_latest_parquet(spark: SparkSession, folder: str) -> DataFrame:
+    """The rows that the last complete write put into a folder."""
+    return spark.read.parquet(latest_version(spark, folder))
 
 
-def write_csv_quoted(df: DataFrame, path: str) -> None:
-    """Write CSV to the folder (replaced only if this run wrote it before): a header line, every
-    field quoted, inner quotes doubled, and values written exactly (no trimming)."""
-    df.write.mode(output_mode(path)).options(**presets.CSV_WRITE_QUOTED_OPTIONS).csv(path)
+def write_csv_quoted(df: DataFrame, folder: str) -> str:
+    """Make the rows of df the content of a folder, as CSV: a header line, every field quoted, inner
+    quotes doubled, and values written exactly (no trimming)."""
+    version = new_version(folder)
+    df.write.options(**presets.CSV_WRITE_QUOTED_OPTIONS).csv(version)
+    return version
 
 
-def write_csv_plain(df: DataFrame, path: str) -> None:
-    """Write CSV to the folder (replaced only if this run wrote it before): a header line and
-    quotes only where a value needs them, doubled inside, so that the export dialect reads it
-    back."""
-    df.write.mode(output_mode(path)).options(
+def write_csv_plain(df: DataFrame, folder: str) -> str:
+    """Make the rows of df the content of a folder, as CSV: a header line and quotes only where a value
+    needs them, doubled inside, so that the export dialect reads it back."""
+    version = new_version(folder)
+    df.write.options(
         header="true", quote='"', escape='"', ignoreLeadingWhiteSpace="false", ignoreTrailingWhiteSpace="false"
-    ).csv(path)
+    ).csv(version)
+    return version

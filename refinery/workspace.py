@@ -56,27 +56,20 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return f"{shared_root(spark)}/refinery-runs/{job}-{stamp}-{uuid.uuid4().hex[:10]}"
 
 
-# Output folders and tables this process has written. Only these may be replaced: a folder that
-# was there before the run, or that another run made, is never deleted.
-_MADE_HERE: set[str] = set()
+def new_version(folder: str) -> str:
+    """A new version folder below an output folder.
 
-
-def output_mode(target: str) -> str:
-    """Save mode for writing `target` (a folder or table name): `overwrite` when this process wrote
-    it before (a rewrite of its own output), otherwise `errorifexists`, so an existing folder or
-    table that this run did not make fails the write instead of being replaced."""
-    key = target.rstrip("/")
-    if key in _MADE_HERE:
-        return "overwrite"
-    _MADE_HERE.add(key)
-    return "errorifexists"
-
-
-def mark_made_here(target: str) -> None:
-    """Record a folder or table this process created by other means (for example with DDL)."""
-    _MADE_HERE.add(target.rstrip("/"))
+    Replacing a folder's rows means adding a version: readers take the newest complete one, so a write
+    that stops halfway changes nothing for them, and no files of an earlier run are deleted.
+    """
+    stamp = datetime.now(timezone.utc).strftime("%Y%m%dT%H%M%S%f")
+    return f"{folder.rstrip('/')}/v-{stamp}-{uuid.uuid4().hex[:6]}"
 
 
-def made_here(target: str) -> bool:
-    """Whether this process created the folder or table."""
-    return target.rstrip("/") in _MADE_HERE
+def latest_version(spark: SparkSession, folder: str) -> str:
+    """The newest version below an output folder whose write was completed."""
+    done = spark._jvm.org.apache.hadoop.fs.Path(f"{folder.rstrip('/')}/v-*/_SUCCESS")
+    found = done.getFileSystem(spark._jsc.hadoopConfiguration()).globStatus(done)
+    if not found:
+        raise FileNotFoundError(f"{folder} holds no complete version")
+    return max(str(status.getPath().getParent()) for status in found)

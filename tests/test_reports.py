@@ -7,6 +7,7 @@ import pytest
 
 from oracle import check_against_sql
 from refinery.plans import books, changes, graphs, ratings, readers, staging, streams
+from refinery.workspace import new_run_dir
 
 CASES = [
     (books.books_raw_profile, books.BOOKS_RAW_PROFILE_SQL),
@@ -173,5 +174,5 @@ def test_merge_is_idempotent(spark, sf_odd):
 
     merged = changes.merge_rating_changes(spark, sf_odd)
     check_against_sql(merged, sf_odd, changes.MERGE_RATING_CHANGES_SQL)
-    changes.merge_changes_into_table(spark, changes.RATINGS_TABLE, read_table(spark, sf_odd, "rating_updates"))
+    changes.merge_changes_into_table(spark, changes.RATINGS_TABLE, read_table(spark, sf_odd, "rating_updates"), new_run_dir(spark, "merge"))
     check_against_sql(spark.table(changes.RATINGS_TABLE), sf_odd, changes.MERGE_RATING_CHANGES_SQL)

@@ -11,9 +11,6 @@ from refinery.operators.similarity import cosine_neighbours
 from refinery.sources.tables import read_table
 from refinery.workspace import ensure_checkpoint_dir
 
-# Readers with more explicit ratings than this never emit book pairs (see cosine_neighbours).
-HEAVY_READER_DEGREE = 1000
-
 
 def _ratings(spark: SparkSession, sf_dir: str) -> DataFrame:
     return read_table(spark, sf_dir, "rating_records").select("user_id", "isbn", "book_rating")
@@ -51,7 +48,7 @@ def similar_books(spark: SparkSession, sf_dir: str) -> DataFrame:
     ratings, among books sharing at least three raters."""
     explicit = _ratings(spark, sf_dir).where(F.col("user_id").isNotNull() & F.col("isbn").isNotNull() & is_explicit())
     vectors = explicit.groupBy("user_id", "isbn").agg(F.avg("book_rating").alias("value"))
-    return cosine_neighbours(vectors, k=10, min_common=3, heavy_degree=HEAVY_READER_DEGREE)
+    return cosine_neighbours(vectors, k=10, min_common=3)
 
 
 # ---------------------------------------------------------------------------------------------

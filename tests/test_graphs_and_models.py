@@ -2,8 +2,10 @@
 
 import numpy as np
 import pandas as pd
+import pytest
 
 from oracle import duck
+from refinery.operators.similarity import cosine_neighbours
 from refinery.plans import graphs, models
 
 
@@ -104,27 +106,28 @@ def test_recommendations_skip_rated_books(spark, sf_small):
     assert (ordered.groupby("user_id")["score"].diff().dropna() <= 1e-9).all()
 
 
-def test_similar_books_handles_heavy_readers_exactly(spark):
-    # Made-up ratings for the test: readers 1 to 3 rate many books (heavy at a threshold of 3),
-    # so some pairs are shared only by heavy readers.
-    rows = []
-    for u in (1, 2, 3):
-        rows += [(u, f"b{i}", float((u * i) % 10 + 1)) for i in range(8)]
-    rows += [(10, "b0", 5.0), (10, "b1", 4.0), (11, "b1", 2.0), (11, "b2", 3.0), (12, "b9", 1.0)]
-    vec = spark.createDataFrame(rows, "user_id long, isbn string, value double")
-    from refinery.operators.similarity import cosine_neighbours
-
-    got = cosine_neighbours(vec, k=10, min_common=3, heavy_degree=3).toPandas()
-    ref = cosine_neighbours(vec, k=10, min_common=3, heavy_degree=10_000).toPandas()
-    pdf = pd.DataFrame(rows, columns=["user_id", "isbn", "value"])
-    m = pdf.pivot_table(index="isbn", columns="user_id", values="value", fill_value=0.0)
-    assert len(ref) > 0
-    for _, r in ref.iterrows():
-        a, b = m.loc[r.isbn].values, m.loc[r.neighbor_isbn].values
-        assert abs(r.similarity - a @ b / np.linalg.norm(a) / np.linalg.norm(b)) < 1e-9
-    key = ["isbn", "rank", "neighbor_isbn", "common_raters"]
-    assert got.sort_values(key)[key].values.tolist() == ref.sort_values(key)[key].values.tolist()
-    assert np.allclose(got.sort_values(key).similarity.values, ref.sort_values(key).similarity.values)
+@pytest.mark.parametrize("block_books", [2, 500])
+def test_similar_items_match_all_pairs_with_busy_readers(spark, block_books):
+    # Made-up ratings for the test: five readers rate nearly every book, so many pairs are shared by
+    # busy readers only; the others rate a few books each, and some books have too few readers.
+    rng = np.random.default_rng(5)
+    rows = [(u, f"b{i:02d}", float((u * i) % 10 + 1)) for u in range(5) for i in range(24) if (u + i) % 7]
+    rows += [(u, f"b{i:02d}", float(rng.integers(1, 11))) for u in range(10, 40) for i in rng.choice(30, 4, replace=False)]
+    vectors = spark.createDataFrame(rows, "user_id long, isbn string, value double")
+    got = cosine_neighbours(vectors, k=10, min_common=3, block_books=block_books).toPandas()
+
+    table = pd.DataFrame(rows, columns=["user_id", "isbn", "value"]).pivot(index="isbn", columns="user_id", values="value")
+    expected = []
+    for isbn in table.index:
+        near = []
+        for other in table.index.drop(isbn):
+            a, b = table.loc[isbn].fillna(0.0).values, table.loc[other].fillna(0.0).values
+            common = int(((a > 0) & (b > 0)).sum())
+            if common >= 3:
+                near.append((-round(a @ b / np.linalg.norm(a) / np.linalg.norm(b), 9), other, common))
+        expected += [(isbn, n + 1, other, common, -s) for n, (s, other, common) in enumerate(sorted(near)[:10])]
+    assert len(expected) > 100
+    assert sorted((r.isbn, r["rank"], r.neighbor_isbn, r.common_raters, round(r.similarity, 9)) for _, r in got.iterrows()) == expected
 
 
 def test_recommend_unrated_matches_scoring_every_pair(spark, sf_small):

@@ -4,6 +4,7 @@ and the end-to-end refresh that stages and publishes all three tables from the e
 from __future__ import annotations
 
 import logging
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -12,7 +13,7 @@ from refinery import presets
 from refinery.operators.layout import conform_schema, publish_table, read_range, with_range_bucket
 from refinery.plans.exports import DATASETS
 from refinery.plans.staging import run_stage_books, run_stage_ratings, run_stage_readers
-from refinery.sources.csv import land_all_exports, read_landed_exports
+from refinery.sources.csv import land_exports, read_csv_typed, read_landed_exports
 from refinery.sources.tables import read_parquet_glob, read_table
 from refinery.workspace import new_run_dir
 
@@ -24,25 +25,31 @@ RATINGS_TABLE = "ratings_stg"
 BOOKS_YEARLY_TABLE = "books_data"
 
 
-def publish_books_table(spark: SparkSession, staged_path: str, root: str, observation: Observation | None = None) -> str:
+def publish_books_table(
+    spark: SparkSession, staged_path: str, root: str, observation: Observation | None = None, table: str = BOOKS_TABLE
+) -> str:
     """Publish staged books: declared schema, decade partitions 1800 to 2030, clustered by author."""
     staged = read_parquet_glob(spark, staged_path)
     rows = with_range_bucket(conform_schema(staged, presets.BOOKS_TABLE_SCHEMA), presets.BOOKS_DECADES)
-    return publish_table(spark, rows, BOOKS_TABLE, root, ["year_bucket"], ["author"], observation)
+    return publish_table(spark, rows, table, root, ["year_bucket"], ["author"], observation)
 
 
-def publish_readers_table(spark: SparkSession, staged_path: str, root: str, observation: Observation | None = None) -> str:
+def publish_readers_table(
+    spark: SparkSession, staged_path: str, root: str, observation: Observation | None = None, table: str = READERS_TABLE
+) -> str:
     """Publish staged readers: declared schema, age-band partitions 0 to 100, clustered by country."""
     staged = read_parquet_glob(spark, staged_path)
     rows = with_range_bucket(conform_schema(staged, presets.READERS_TABLE_SCHEMA), presets.READER_AGE_BANDS)
-    return publish_table(spark, rows, READERS_TABLE, root, ["age_bucket"], ["country"], observation)
+    return publish_table(spark, rows, table, root, ["age_bucket"], ["country"], observation)
 
 
-def publish_ratings_table(spark: SparkSession, staged_path: str, root: str, observation: Observation | None = None) -> str:
+def publish_ratings_table(
+    spark: SparkSession, staged_path: str, root: str, observation: Observation | None = None, table: str = RATINGS_TABLE
+) -> str:
     """Publish staged ratings unpartitioned with the declared schema and long ratings."""
     staged = read_parquet_glob(spark, staged_path)
     rows = conform_schema(staged, presets.RATINGS_TABLE_SCHEMA)
-    return publish_table(spark, rows, RATINGS_TABLE, root, [], [], observation)
+    return publish_table(spark, rows, table, root, [], [], observation)
 
 
 def publish_books(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -103,34 +110,77 @@ REFRESH_SCHEMA = StructType(
 )
 
 
-def refresh_from_exports(spark: SparkSession, exports_dir: str, aliases: DataFrame, run: str) -> DataFrame:
-    """Stage and publish books, readers and ratings from the export files. Each table is isolated:
-    a failure is logged and reported, the other tables still run, and a table is published only
-    after its staging succeeded (a failed table keeps its earlier published version). Row counts
-    are observed during the writes."""
+def refresh_tables(
+    spark: SparkSession,
+    sources: dict[str, Callable[[], DataFrame]],
+    aliases: DataFrame,
+    staging: str,
+    warehouse: str,
+    database: str | None = None,
+) -> DataFrame:
+    """Stage and publish `books`, `readers` and `ratings`, each from the raw records its source reads.
+
+    Each table is isolated: a failure, be it a missing file, is logged and reported, the other tables
+    still run, and the failed table keeps its earlier published version. Staged folders and published
+    tables of earlier runs are replaced, whichever process made them. Tables go into the named database
+    (made if missing), else the session's current one. Row counts are observed during the writes."""
+    prefix = ""
+    if database:
+        spark.sql(f"CREATE DATABASE IF NOT EXISTS `{database}`")
+        prefix = f"{database}."
+    plans = {
+        "books": (run_stage_books, publish_books_table, BOOKS_TABLE),
+        "readers": (lambda raw, out: run_stage_readers(raw, aliases, out), publish_readers_table, READERS_TABLE),
+        "ratings": (run_stage_ratings, publish_ratings_table, RATINGS_TABLE),
+    }
     report = []
-    plans = [
-        ("books", "books", lambda raw, out: run_stage_books(raw, out), publish_books_table),
-        ("readers", "users", lambda raw, out: run_stage_readers(raw, aliases, out), publish_readers_table),
-        ("ratings", "ratings", lambda raw, out: run_stage_ratings(raw, out), publish_ratings_table),
-    ]
-    landed = land_all_exports(read_table(spark, exports_dir, "csv_exports"), f"{run}/landed")
-    for name, dataset, stage, publish in plans:
+    for name, (stage, publish, table) in plans.items():
         staged_rows = None
         try:
-            raw = read_landed_exports(spark, f"{landed}/dataset={dataset}", DATASETS[dataset])
-            staged = stage(raw, f"{run}/staging/{name}")
+            staged = stage(sources[name](), f"{staging}/{name}")
             staged_rows = staged.rows
-            obs = Observation(f"publish_{name}")
-            publish(spark, staged.path, f"{run}/warehouse", obs)
-            published = int(obs.get["row_count"])
-            report.append((name, "ok", staged_rows, published))
+            counted = Observation(f"publish_{name}")
+            publish(spark, staged.path, warehouse, counted, prefix + table)
+            report.append((name, "ok", staged_rows, int(counted.get["row_count"])))
         except Exception as exc:
             log.error("refresh of %s failed: %s", name, exc)
             report.append((name, "failed", staged_rows, None))
     return spark.createDataFrame(report, REFRESH_SCHEMA)
 
 
+def refresh_from_csv(
+    spark: SparkSession,
+    books: str,
+    readers: str,
+    ratings: str,
+    aliases: DataFrame,
+    staging: str,
+    warehouse: str,
+    database: str | None = None,
+) -> DataFrame:
+    """Refresh the catalogue from one CSV path per table, each a file or a folder of files."""
+    sources = {
+        "books": lambda: read_csv_typed(spark, books, presets.BOOKS_SCHEMA),
+        "readers": lambda: read_csv_typed(spark, readers, presets.READERS_SCHEMA),
+        "ratings": lambda: read_csv_typed(spark, ratings, presets.RATINGS_SCHEMA),
+    }
+    return refresh_tables(spark, sources, aliases, staging, warehouse, database)
+
+
+def refresh_from_exports(spark: SparkSession, exports_dir: str, aliases: DataFrame, run: str) -> DataFrame:
+    """Refresh the catalogue from the table of export files, landing each dataset's files first."""
+
+    def landed(dataset: str) -> Callable[[], DataFrame]:
+        def read() -> DataFrame:
+            folder = land_exports(read_table(spark, exports_dir, "csv_exports"), dataset, f"{run}/landed/{dataset}")
+            return read_landed_exports(spark, folder, DATASETS[dataset])
+
+        return read
+
+    sources = {"books": landed("books"), "readers": landed("users"), "ratings": landed("ratings")}
+    return refresh_tables(spark, sources, aliases, f"{run}/staging", f"{run}/warehouse")
+
+
 def refresh_catalogue(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Entry point: stage and publish all three tables from the export files and report status and
     row counts per table."""

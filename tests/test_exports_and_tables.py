@@ -130,6 +130,28 @@ def test_refresh_isolates_a_failing_table(spark, sf_small):
     assert spark.table(publishing.READERS_TABLE).count() == before
 
 
+def test_refresh_from_csv_paths_into_a_named_database(spark, tmp_path):
+    # Made-up catalogue files for the test.
+    aliases = spark.createDataFrame([("usa", "USA")], "alias string, country string")
+
+    def csv(name, *lines):
+        (tmp_path / name).write_text("\n".join(lines) + "\n")
+        return str(tmp_path / name)
+
+    books = csv("books.csv", "ISBN,Title,Author,Year,Publisher,S,M,L", '1,"One, again",A,1999,P,s,m,l', "2,Two,B,2001,P,s,m,l")
+    readers = csv("readers.csv", "User-ID,Location,Age", '1,"x, y, usa",30')
+    ratings = csv("ratings.csv", "User-ID,ISBN,Book-Rating", "1,1,5", "1,2,7", "1,3,0")
+    places = (aliases, str(tmp_path / "staging"), str(tmp_path / "warehouse"), "second_shop")
+    first = publishing.refresh_from_csv(spark, books, readers, ratings, *places).collect()
+    assert [(r.table_name, r.status, r.rows_published) for r in first] == [("books", "ok", 2), ("readers", "ok", 1), ("ratings", "ok", 3)]
+
+    fewer = csv("fewer.csv", "ISBN,Title,Author,Year,Publisher,S,M,L", "9,Nine,C,2009,P,s,m,l")
+    second = publishing.refresh_from_csv(spark, fewer, str(tmp_path / "missing.csv"), ratings, *places).collect()
+    assert [(r.table_name, r.status) for r in second] == [("books", "ok"), ("readers", "failed"), ("ratings", "ok")]
+    assert [r.isbn for r in spark.table(f"second_shop.{publishing.BOOKS_TABLE}").collect()] == ["9"]
+    assert spark.table(f"second_shop.{publishing.READERS_TABLE}").count() == 1
+
+
 _DECADE_SQL = (
     "CASE WHEN year IS NULL THEN NULL WHEN year >= 1800 AND year < 2030 "
     "THEN 1800 + 10 * floor((year - 1800) / 10) ELSE 1790 END::BIGINT"

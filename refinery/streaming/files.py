@@ -11,7 +11,7 @@ from refinery import presets
 from refinery.sources.csv import EXPORT_PARTITION
 
 
-def rating_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = 1) -> DataFrame:
+def rating_file_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
     """Stream rating export files landing under folder/export_id=<id>/ with the positional rating
     schema, in the export dialect. Each record keeps the export_id of its file."""
     schema = StructType(list(presets.RATINGS_SCHEMA.fields) + [StructField(EXPORT_PARTITION, LongType())])

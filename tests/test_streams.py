@@ -5,15 +5,20 @@ import os
 import tempfile
 
 import pyarrow.parquet as pq
+import pytest
+from pyspark.sql import functions as F
 
 from oracle import check_against_sql
 from refinery.plans import streams
 from refinery.sources.csv import land_exports
 from refinery.sources.tables import read_table
+from refinery.streaming.batches import add_batch, combine_batches, read_batches
 from refinery.streaming.changes import (
     change_stream,
+    read_changes,
     read_current_ratings,
     read_hourly_activity,
+    read_quarantine,
     start_change_ingest,
     start_current_ratings,
     start_hourly_activity,
@@ -44,38 +49,54 @@ def _run_in_two_sessions(spark, sf_dir, start, chunks=6):
     paths = _land_in_chunks(sf_dir, staging_dir, chunks)
     for p in paths[: chunks // 2]:
         os.link(p, os.path.join(landing, os.path.basename(p)))
-    for q in start(change_stream(spark, landing, max_files_per_trigger=1), scratch):
-        q.awaitTermination()
+    start(change_stream(spark, landing, max_files_per_trigger=1), scratch).awaitTermination()
     for p in paths[chunks // 2:]:
         os.link(p, os.path.join(landing, os.path.basename(p)))
-    for q in start(change_stream(spark, landing, max_files_per_trigger=1), scratch):
-        q.awaitTermination()
+    start(change_stream(spark, landing, max_files_per_trigger=1), scratch).awaitTermination()
     return scratch
 
 
 def test_change_ingest_restarts_without_loss_or_repeats(spark, sf_odd):
     scratch = _run_in_two_sessions(
         spark, sf_odd,
-        lambda s, d: start_change_ingest(s, f"{d}/changes", f"{d}/quarantine", f"{d}/checkpoints"),
+        lambda s, d: start_change_ingest(s, f"{d}/changes", f"{d}/quarantine", f"{d}/checkpoint"),
     )
-    check_against_sql(spark.read.parquet(f"{scratch}/changes"), sf_odd, streams.STREAM_RATING_CHANGES_SQL)
-    check_against_sql(spark.read.parquet(f"{scratch}/quarantine"), sf_odd, streams.QUARANTINED_RATING_CHANGES_SQL)
+    check_against_sql(read_changes(spark, f"{scratch}/changes"), sf_odd, streams.STREAM_RATING_CHANGES_SQL)
+    check_against_sql(read_quarantine(spark, f"{scratch}/quarantine"), sf_odd, streams.QUARANTINED_RATING_CHANGES_SQL)
 
 
 def test_current_ratings_restart(spark, sf_odd):
     scratch = _run_in_two_sessions(
-        spark, sf_odd, lambda s, d: [start_current_ratings(s, f"{d}/current", f"{d}/checkpoint")]
+        spark, sf_odd, lambda s, d: start_current_ratings(s, f"{d}/current", f"{d}/checkpoint", combine_every=3)
     )
     check_against_sql(read_current_ratings(spark, f"{scratch}/current"), sf_odd, streams.STREAM_CURRENT_RATINGS_SQL)
 
 
 def test_hourly_activity_restart(spark, sf_odd):
     scratch = _run_in_two_sessions(
-        spark, sf_odd, lambda s, d: [start_hourly_activity(s, f"{d}/hourly", f"{d}/checkpoint")]
+        spark, sf_odd, lambda s, d: start_hourly_activity(s, f"{d}/hourly", f"{d}/checkpoint", combine_every=3)
     )
     check_against_sql(read_hourly_activity(spark, f"{scratch}/hourly"), sf_odd, streams.HOURLY_RATING_ACTIVITY_SQL)
 
 
+def test_a_replayed_or_unfinished_batch_adds_nothing(spark, tmp_path):
+    root = str(tmp_path / "table")
+    add_batch(spark.range(3), root, 0)
+    add_batch(spark.range(3), root, 0)
+    assert read_batches(spark, root, "id bigint").count() == 3
+
+    broken = spark.range(100, 104).select(F.when(F.col("id") == 103, F.raise_error("stopped").cast("bigint")).otherwise(F.col("id")).alias("id"))
+    with pytest.raises(Exception, match="stopped"):
+        add_batch(broken, root, 1)
+    assert read_batches(spark, root, "id bigint").count() == 3
+    add_batch(spark.range(100, 104), root, 1)
+    assert read_batches(spark, root, "id bigint").count() == 7
+
+    combine_batches(spark, root, "id bigint", 1, lambda rows: rows.where("id >= 100"), every=2)
+    add_batch(spark.range(1), root, 2)
+    assert sorted(r.id for r in read_batches(spark, root, "id bigint").collect()) == [0, 100, 101, 102, 103]
+
+
 def test_file_staging_processes_each_file_once(spark, sf_small):
     from refinery.plans.exports import read_rating_exports
 

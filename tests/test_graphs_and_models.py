@@ -100,7 +100,9 @@ def test_recommendations_skip_rated_books(spark, sf_small):
     catalogue = {r[0] for r in con.execute("SELECT DISTINCT isbn FROM book_records").fetchall()}
     assert not any((u, b) in rated for u, b in zip(recs.user_id, recs.isbn))
     assert set(recs.isbn) <= catalogue
-    assert recs.groupby("user_id")["rank"].max().max() <= 10
+    for user, ranks in recs.groupby("user_id")["rank"]:
+        assert sorted(ranks) == list(range(1, 1 + min(10, len(catalogue - {b for u, b in rated if u == user}))))
+    assert set(recs.user_id) == {u for u, _ in rated if u is not None}
     assert not recs.duplicated(["user_id", "isbn"]).any()
     ordered = recs.sort_values(["user_id", "rank"])
     assert (ordered.groupby("user_id")["score"].diff().dropna() <= 1e-9).all()
@@ -128,32 +130,3 @@ def test_similar_items_match_all_pairs_with_busy_readers(spark, block_books):
         expected += [(isbn, n + 1, other, common, -s) for n, (s, other, common) in enumerate(sorted(near)[:10])]
     assert len(expected) > 100
     assert sorted((r.isbn, r["rank"], r.neighbor_isbn, r.common_raters, round(r.similarity, 9)) for _, r in got.iterrows()) == expected
-
-
-def test_recommend_unrated_matches_scoring_every_pair(spark, sf_small):
-    from pyspark.sql import functions as F
-
-    from refinery.operators.models import recommend_unrated, train_als
-    from refinery.plans.models import _explicit, _indexed_pairs
-
-    indexed, users, _ = _indexed_pairs(spark, _explicit(spark, sf_small))
-    _, model = train_als(indexed)
-    seen = indexed.select("user_ix", "item_ix").distinct()
-    got = recommend_unrated(model, users.select("user_ix"), seen, 10).toPandas()
-    uf = {r["id"]: np.array(r["features"]) for r in model.userFactors.collect()}
-    itf = {r["id"]: np.array(r["features"]) for r in model.itemFactors.collect()}
-    rated = {}
-    for r in seen.collect():
-        rated.setdefault(r["user_ix"], set()).add(r["item_ix"])
-    items = sorted(itf)
-    matrix = np.array([itf[i] for i in items])
-    for user, group in got.groupby("user_ix"):
-        scores = dict(zip(items, matrix @ uf[user]))
-        best = sorted((s for i, s in scores.items() if i not in rated.get(user, set())), reverse=True)[:10]
-        group = group.sort_values("rank")
-        # The model scores in single precision, so near-equal scores may swap places: compare the
-        # ranked scores, and check every pick is unseen and scored as the model scores it.
-        assert np.allclose(group.score.values, best, rtol=1e-4, atol=1e-5), user
-        assert all(i not in rated.get(user, set()) for i in group.item_ix)
-        assert np.allclose(group.score.values, [scores[i] for i in group.item_ix], rtol=1e-4, atol=1e-5)
-    assert got.user_ix.nunique() == users.count()

@@ -1,7 +1,6 @@
 """Graph algorithms on the bipartite reader-book rating graph, as iterated DataFrame joins and
-aggregations. State is checkpointed to the shared checkpoint folder every round (every few chained
-steps for PageRank), which cuts the lineage (plans stay small) and lets a lost executor recompute
-only the current round.
+aggregations. State is checkpointed to the shared checkpoint folder every round, which
+cuts the lineage (plans stay small) and lets a lost executor recompute only the current round.
 
 Hot nodes (the bulk reader, the bestselling book) only ever appear as join keys against a side
 with one row per key, and every message sum is an aggregate that combines partially before the
@@ -10,14 +9,14 @@ shuffle, so no task receives a hot node's raw edges as one group.
 
 from __future__ import annotations
 
-import logging
-
-from pyspark.sql import DataFrame, Observation
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
+from refinery.operators.models import index_keys
 from refinery.workspace import ensure_checkpoint_dir
 
-log = logging.getLogger(__name__)
+# Edges of one node that share a partition; a node with more is spread over several.
+EDGES_PER_SLOT = 100_000
 
 
 def _checkpoint(df: DataFrame) -> DataFrame:
@@ -59,78 +58,74 @@ def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
         seen = state.get
 
 
+def _slots(degree: str) -> Column:
+    """Over how many slots a node's edges are spread: one, unless the node is hot."""
+    return F.ceil(F.col(degree) / EDGES_PER_SLOT)
+
+
 def bipartite_pagerank(
-    edges: DataFrame,
-    damping: float = 0.85,
-    tolerance: float = 1e-10,
-    max_iterations: int = 10_000,
-    check_every: int = 4,
+    edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-10, max_iterations: int = 10_000
 ) -> DataFrame:
-    """PageRank of an undirected bipartite graph given as distinct (user_id, isbn) edges.
-
-    Solves r = (1 - d) / N + d * W r, where W moves each node's rank evenly to its neighbours.
-    W is similar to a symmetric matrix, so d * W has real eigenvalues in [-d, d] (both ends occur
-    on a bipartite graph), and Chebyshev semi-iteration converges at about d / (1 + sqrt(1 - d^2))
-    per step (0.56 for d = 0.85) instead of the power method's d:
-        x1 = c + d W x0,  x(k+1) = w(k+1) * (c + d W x(k) - x(k-1)) + x(k-1),
-        w2 = 1 / (1 - d^2 / 2),  w(k+1) = 1 / (1 - d^2 w(k) / 4).
-    Every step keeps the ranks summing to 1. Steps are chained check_every at a time between
-    checkpoints, until the L1 change of a step is below tolerance. Returns (kind, node, rank) with kind `user` or `book` and node the user id as text
-    or the isbn.
+    """PageRank of the books in an undirected graph given as distinct (user_id, isbn) edges.
+
+    Solves r = (1 - d) / N + d * W r over all N readers and books, where W moves each node's rank evenly
+    to its neighbours. Rank flows from books to readers and back, so readers can be eliminated: the book
+    ranks solve x = f(x), where f sends ranks to the readers and returns them. f is linear with real
+    eigenvalues in [0, d^2], for which Chebyshev semi-iteration needs about 20 steps:
+        x(k+1) = w(k+1) * (g * (f(x(k)) - x(k)) + x(k) - x(k-1)) + x(k-1),
+        g = 2 / (2 - d^2),  s = d^2 / (2 - d^2),  w1 = 1,  w2 = 1 / (1 - s^2 / 2),  w(k+1) = 1 / (1 - s^2 w(k) / 4).
+    It ends when a step changes the ranks by less than tolerance in total. Returns (isbn, rank).
+
+    The edges are partitioned once by book and once by reader, a hot node's over several partitions. A
+    step moves only the nodes' shares and the partial sums per partition.
     """
-    both = edges.select(
-        F.concat(F.lit("u"), F.col("user_id").cast("string")).alias("src"), F.concat(F.lit("b"), F.col("isbn")).alias("dst")
-    )
-    directed = _checkpoint(both.unionByName(both.select(F.col("dst").alias("src"), F.col("src").alias("dst"))))
-    degrees = _checkpoint(directed.groupBy("src").agg(F.count(F.lit(1)).alias("deg")))
-    # Each directed edge carries its source's degree, and every node also gets a self edge that
-    # carries its own current and previous rank to the aggregation. A step is then one join of
-    # the edges with the rank table and one aggregate per node (message sums combine partially
-    # before the shuffle), reading the rank table once, so steps chain lazily without repeating
-    # work. Every node has a neighbour, so every node receives messages.
-    edges_out = directed.join(degrees, "src").select("src", "dst", "deg", F.lit(False).alias("own"))
-    own = degrees.select("src", F.col("src").alias("dst"), "deg", F.lit(True).alias("own"))
-    routes = _checkpoint(edges_out.unionByName(own))
-    n = degrees.count()
-    base = (1.0 - damping) / n
-
-    def step(state: DataFrame, weight: float) -> DataFrame:
-        """x(k+1) = w * (c + d W x(k) - x(k-1)) + x(k-1); state holds (node, cur, prev)."""
-        sums = routes.join(state, routes["src"] == state["node"]).groupBy("dst").agg(
-            F.sum(F.when(~F.col("own"), F.col("cur") / F.col("deg"))).alias("incoming"),
-            F.max(F.when(F.col("own"), F.col("prev"))).alias("p"),
-            F.max(F.when(F.col("own"), F.col("cur"))).alias("c"),
-        )
-        target = F.lit(base) + F.lit(damping) * F.col("incoming")
-        return sums.select(
-            F.col("dst").alias("node"),
-            (F.lit(weight) * (target - F.col("p")) + F.col("p")).alias("cur"),
-            F.col("c").alias("prev"),
+    spark = edges.sparkSession
+    books = _checkpoint(index_keys(edges, "isbn", "book"))
+    pairs = edges.join(books, "isbn").select("user_id", "book")
+    of_reader = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("reader_degree"))
+    of_book = _checkpoint(pairs.groupBy("book").agg(F.count(F.lit(1)).alias("book_degree")))
+    pairs = _checkpoint(pairs.join(of_reader, "user_id").join(of_book, "book"))
+
+    def placed(node: str, degree: str, other: str) -> DataFrame:
+        slot = F.pmod(F.xxhash64(other), _slots(degree)).alias("slot")
+        parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
+        return pairs.select("*", slot).repartition(parts, node, "slot").persist()
+
+    def send(shares: DataFrame, routes: DataFrame, node: str, degree: str, to: str, to_degree: str) -> DataFrame:
+        """What each node on the other side receives, given (node, degree, share). The hint keeps the
+        edges where they are: only the shares are moved to them."""
+        slots = F.explode(F.sequence(F.lit(0).cast("bigint"), _slots(degree) - 1)).alias("slot")
+        return (
+            routes.join(shares.select(node, "share", slots).hint("shuffle_hash"), [node, "slot"])
+            .groupBy(to)
+            .agg(F.sum("share").alias("received"), F.max(to_degree).alias(to_degree))
         )
 
-    state = degrees.select(F.col("src").alias("node"), F.lit(1.0 / n).alias("cur"), F.lit(1.0 / n).alias("prev"))
-    weight, steps = 1.0, 0
-    while True:
-        for _ in range(check_every):
-            # w1 = 1 (a plain power step), then the Chebyshev weights.
-            if steps == 1:
-                weight = 1.0 / (1.0 - damping * damping / 2.0)
-            elif steps > 1:
-                weight = 1.0 / (1.0 - damping * damping * weight / 4.0)
-            state = step(state, weight)
-            steps += 1
-        # The last step's L1 change is observed while the chained steps are checkpointed.
-        obs = Observation(f"pagerank_{steps}")
-        state = _checkpoint(state.observe(obs, F.sum(F.abs(F.col("cur") - F.col("prev"))).alias("delta")))
-        delta = obs.get["delta"] or 0.0
-        log.info("pagerank step %d: L1 change %.3e", steps, delta)
-        if delta < tolerance:
-            break
-        if steps >= max_iterations:
-            raise RuntimeError(f"pagerank did not converge in {max_iterations} steps")
-    ranks = state.select("node", F.col("cur").alias("rank"))
-    return ranks.select(
-        F.when(F.col("node").startswith("u"), "user").otherwise("book").alias("kind"),
-        F.expr("substring(node, 2)").alias("node"),
-        "rank",
-    )
+    by_book, by_reader = placed("book", "book_degree", "user_id"), placed("user_id", "reader_degree", "book")
+    n = of_book.count() + of_reader.count()
+    base = F.lit((1.0 - damping) / max(n, 1))
+    gain, spread = 2.0 / (2.0 - damping**2), damping**2 / (2.0 - damping**2)
+
+    start = F.lit(1.0 / max(n, 1))
+    state, weight = of_book.select("book", "book_degree", start.alias("rank"), start.alias("before")), 1.0
+    for step in range(max_iterations):
+        if step:
+            weight = 1.0 / (1.0 - spread**2 * weight / (2.0 if step == 1 else 4.0))
+        out = state.select("book", "book_degree", (F.col("rank") / F.col("book_degree")).alias("share"))
+        readers = send(out, by_book, "book", "book_degree", "user_id", "reader_degree")
+        back = readers.select(
+            "user_id", "reader_degree", ((base + damping * F.col("received")) / F.col("reader_degree")).alias("share")
+        )
+        received = send(back, by_reader, "user_id", "reader_degree", "book", "book_degree").select("book", "received")
+        moved = gain * (base + damping * F.col("received") - F.col("rank")) + F.col("rank") - F.col("before")
+        change = Observation()
+        state = _checkpoint(
+            state.join(received, "book")
+            .select("book", "book_degree", (weight * moved + F.col("before")).alias("rank"), F.col("rank").alias("before"))
+            .observe(change, F.sum(F.abs(F.col("rank") - F.col("before"))).alias("total"))
+        )
+        if (change.get["total"] or 0.0) < tolerance:
+            by_book.unpersist()
+            by_reader.unpersist()
+            return state.join(books, "book").select("isbn", "rank")
+    raise RuntimeError(f"pagerank did not converge in {max_iterations} steps")

@@ -39,8 +39,7 @@ def book_pagerank(spark: SparkSession, sf_dir: str) -> DataFrame:
     ratings (damping 0.85)."""
     ensure_checkpoint_dir(spark)
     explicit = _ratings(spark, sf_dir).where(F.col("user_id").isNotNull() & F.col("isbn").isNotNull() & is_explicit())
-    ranks = bipartite_pagerank(explicit.select("user_id", "isbn").distinct())
-    return ranks.where(F.col("kind") == "book").select(F.col("node").alias("isbn"), "rank")
+    return bipartite_pagerank(explicit.select("user_id", "isbn").distinct())
 
 
 def similar_books(spark: SparkSession, sf_dir: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
-from refinery.operators.models import index_keys
+from refinery.operators.keys import index_keys
 from refinery.workspace import ensure_checkpoint_dir
 
 # Edges of one node that share a partition; a node with more is spread over several.

@@ -5,6 +5,8 @@ import pandas as pd
 import pytest
 
 from oracle import duck
+from refinery.operators import graph
+from refinery.operators import models as rating_models
 from refinery.operators.similarity import cosine_neighbours
 from refinery.plans import graphs, models
 
@@ -40,7 +42,9 @@ def test_components_match_union_find(spark, sf_odd):
     assert got == expected
 
 
-def test_pagerank_matches_linear_solve(spark, sf_small):
+@pytest.mark.parametrize("edges_per_slot", [3, 100_000])
+def test_pagerank_matches_linear_solve(spark, sf_small, monkeypatch, edges_per_slot):
+    monkeypatch.setattr(graph, "EDGES_PER_SLOT", edges_per_slot)
     pairs = _explicit_pairs(sf_small)[["user_id", "isbn"]].drop_duplicates()
     nodes = [("u", u) for u in pairs.user_id.unique()] + [("b", b) for b in pairs.isbn.unique()]
     ix = {n: i for i, n in enumerate(nodes)}
@@ -56,7 +60,9 @@ def test_pagerank_matches_linear_solve(spark, sf_small):
     assert max(abs(got[k] - expected[k]) / expected[k] for k in got) < 1e-6
 
 
-def test_bias_model_matches_normal_equations(spark, sf_small):
+@pytest.mark.parametrize("pairs_per_slot", [3, 100_000])
+def test_bias_model_matches_normal_equations(spark, sf_small, monkeypatch, pairs_per_slot):
+    monkeypatch.setattr(rating_models, "PAIRS_PER_SLOT", pairs_per_slot)
     df = _explicit_pairs(sf_small)
     users, books = sorted(df.user_id.unique()), sorted(df.isbn.unique())
     ui = {u: i for i, u in enumerate(users)}

@@ -114,6 +114,50 @@ def test_recommendations_skip_rated_books(spark, sf_small):
     assert (ordered.groupby("user_id")["score"].diff().dropna() <= 1e-9).all()
 
 
+def test_recommendations_are_the_best_of_all_books(spark, sf_small, monkeypatch):
+    kept = {}
+    for name in ("_indexed_pairs", "train_als"):
+        made = getattr(models, name)
+        monkeypatch.setattr(models, name, lambda *args, name=name, made=made: kept.setdefault(name, made(*args)))
+    recs = models.book_recommendations(spark, sf_small).toPandas().sort_values(["user_id", "rank"])
+    (_, users, items), (mu, model) = kept["_indexed_pairs"], kept["train_als"]
+    tastes = users.join(model.userFactors, users.user_ix == model.userFactors.id).toPandas()
+    traits = items.join(model.itemFactors, items.item_ix == model.itemFactors.id).toPandas().set_index("isbn")["features"]
+    con = duck(sf_small)
+    books = sorted(r[0] for r in con.execute("SELECT DISTINCT isbn FROM book_records WHERE isbn IS NOT NULL").fetchall())
+    rated = con.execute("SELECT DISTINCT user_id, isbn FROM rating_records").df().groupby("user_id")["isbn"].agg(set)
+    factors = np.array([traits.get(isbn, [0.0] * 10) for isbn in books], dtype=float)
+    given = recs.groupby("user_id")["score"].agg(list)
+    assert len(tastes) > 100
+    for user, taste in zip(tastes.user_id, tastes.features):
+        scores = mu + factors @ np.array(taste, dtype=float)
+        unrated = [score for isbn, score in zip(books, scores) if isbn not in rated[user]]
+        assert given[user] == pytest.approx(sorted(unrated, reverse=True)[:10], abs=1e-9)
+
+
+@pytest.mark.parametrize("block", [3, 16, 4096])
+def test_best_unseen_matches_scoring_every_book(spark, block):
+    rng = np.random.default_rng(5)
+    traits = rng.normal(size=(60, 4)).astype(np.float32) * rng.exponential(size=(60, 1)).astype(np.float32)
+    traits[20:40] = traits[7]  # ties, in order of isbn
+    tastes = rng.normal(size=(30, 4)).astype(np.float32)
+    tastes[3] = 0
+    isbns = [f"b{i:02d}" for i in rng.permutation(60)]
+    seen = {(u, isbns[i]) for u in range(30) for i in rng.choice(60, size=2 * u, replace=False)}
+    found = rating_models.best_unseen(
+        spark.createDataFrame([(u, t.tolist()) for u, t in enumerate(tastes)], "user_id long, taste array<float>"),
+        spark.createDataFrame([(b, t.tolist()) for b, t in zip(isbns, traits)], "isbn string, traits array<float>"),
+        spark.createDataFrame(sorted(seen), "user_id long, isbn string"), 5, block,
+    )
+    got = {(r["user_id"], r["rank"]): r["isbn"] for r in found.collect()}
+    expected = {}
+    for u, taste in enumerate(tastes.astype(float)):
+        scores = {b: sum(float(x) * y for x, y in zip(t, taste)) for b, t in zip(isbns, traits) if (u, b) not in seen}
+        best = sorted(scores, key=lambda b: (-scores[b], b))[:5]
+        expected |= {(u, rank): b for rank, b in enumerate(best, 1)}
+    assert got == expected
+
+
 @pytest.mark.parametrize("block_books", [2, 500])
 def test_similar_items_match_all_pairs_with_busy_readers(spark, block_books):
     # Made-up ratings for the test: five readers rate nearly every book, so many pairs are shared by

@@ -3,6 +3,7 @@
 import numpy as np
 import pandas as pd
 import pytest
+from pyspark.sql import functions as F
 
 from oracle import duck
 from refinery.operators import graph
@@ -135,6 +136,20 @@ def test_recommendations_are_the_best_of_all_books(spark, sf_small, monkeypatch)
         assert given[user] == pytest.approx(sorted(unrated, reverse=True)[:10], abs=1e-9)
 
 
+def test_popular_books_are_ranked_in_many_tasks(spark):
+    ranking = spark.range(3000).select(F.format_string("b%04d", "id").alias("isbn"), (F.col("id") % 7).cast("double").alias("score"))
+    readers = spark.createDataFrame([(1,), (2,)], "user_id long")
+    seen = ranking.where("score > 2").select(F.lit(1).cast("long").alias("user_id"), "isbn")
+    popular = models.popular_unrated(readers, seen, ranking, 3)
+    got = {(r["user_id"], r["rank"]): (r["isbn"], r["score"]) for r in popular.collect()}
+    assert got == {
+        (1, 1): ("b0002", 2.0), (1, 2): ("b0009", 2.0), (1, 3): ("b0016", 2.0),
+        (2, 1): ("b0006", 6.0), (2, 2): ("b0013", 6.0), (2, 3): ("b0020", 6.0),
+    }
+    plan = popular._jdf.queryExecution().executedPlan().toString()
+    assert "TakeOrderedAndProject" not in plan and "SinglePartition" not in plan
+
+
 @pytest.mark.parametrize("block", [3, 16, 4096])
 def test_best_unseen_matches_scoring_every_book(spark, block):
     rng = np.random.default_rng(5)

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm.exact_dedup import find_exact_copies, new_index, text_digest
+from refinery.llm.exact_dedup import find_copies_in_corpus, text_digest
 from refinery.llm.language_id import UNDETERMINED, identify_languages, is_held_out, train_language_model
 from refinery.llm.packing import pack_documents, read_tokenizer
 from refinery.llm.simhash import near_duplicate_groups
@@ -27,7 +27,7 @@ def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str)
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text, the one with the largest doc_id; a repeated row stays once."""
-    kept = find_exact_copies(docs, new_index(spark)).where("kept").select(F.col("doc_id").alias("kept_id"), "digest")
+    kept = find_copies_in_corpus(docs).where("kept").select(F.col("doc_id").alias("kept_id"), "digest")
     same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (text_digest() == kept["digest"])
     return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
 

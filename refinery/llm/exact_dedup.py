@@ -65,11 +65,33 @@ def find_exact_copies(docs: DataFrame, index: DigestIndex) -> DataFrame:
     """
     digests = stored(docs.select("doc_id", text_digest().alias("digest")), "text-digests")
     index.add(digests)
-    return digests.join(index.rows(), "digest").select(
+    return _judged(digests, index.rows())
+
+
+def _judged(digests: DataFrame, groups: DataFrame) -> DataFrame:
+    return digests.join(groups, "digest").select(
         "doc_id", "digest", "keep_id", "group_size", F.col("doc_id").eqNullSafe(F.col("keep_id")).alias("kept")
     )
 
 
+def find_copies_in_corpus(docs: DataFrame) -> DataFrame:
+    """Tell which documents of one corpus stay, as find_exact_copies does with an empty index.
+
+    The corpus is delivered in two parts, larger doc_ids first, so that the index already drops the known
+    texts of the second part and the largest doc_id still stays. group_size counts both parts.
+    """
+    digests = stored(docs.select("doc_id", text_digest().alias("digest")), "text-digests")
+    index = new_index(docs.sparkSession)
+    middle = digests.agg(F.percentile_approx("doc_id", 0.5)).first()[0]
+    first = F.coalesce(F.col("doc_id") > F.lit(middle), F.lit(False))
+    index.add(digests.where(first))
+    index.add(digests.where(~first))
+    sizes = digests.groupBy("digest").agg(F.count(F.lit(1)).alias("group_size"))
+    # Written first, so that the join with the documents may split a digest with many of them.
+    groups = stored(index.rows().select("digest", "keep_id").join(sizes, "digest"), "digest-groups")
+    return _judged(digests, groups)
+
+
 def new_index(spark: SparkSession) -> DigestIndex:
     """An empty index in the shared folder."""
     return DigestIndex(spark, new_run_dir(spark, "digest-index"), shuffle_partitions(spark))
@@ -81,6 +103,6 @@ def mark_exact_copies(spark: SparkSession, folder: str) -> DataFrame:
     Returns doc_id, keep_id, group_size, kept and text_sha256 (hexadecimal), dropped documents too.
     """
     docs = spark.read.parquet(f"{folder}/documents.parquet")
-    return find_exact_copies(docs, new_index(spark)).select(
+    return find_copies_in_corpus(docs).select(
         "doc_id", "keep_id", "group_size", "kept", F.lower(F.hex("digest")).alias("text_sha256")
     )

@@ -6,7 +6,7 @@ import re
 import numpy as np
 import pytest
 
-from refinery.llm.exact_dedup import DigestIndex, find_exact_copies, new_index
+from refinery.llm.exact_dedup import DigestIndex, find_exact_copies, mark_exact_copies, new_index
 from refinery.llm.fm_index import FmIndex
 from refinery.llm.simhash import fingerprint, near_duplicate_groups
 from refinery.llm.substrings import with_repeated_spans, without_repeated_spans
@@ -115,3 +115,16 @@ def test_exact_copies_within_and_across_deliveries(documents, spark):
     assert second == {9: False, 10: True}
     assert reopened.rows().count() == 4
     assert find_exact_copies(documents([]), reopened).collect() == []
+
+
+def test_a_corpus_meets_its_own_digests_in_the_index(documents, spark, tmp_path, monkeypatch):
+    rows = [(1, "a"), (2, "b"), (3, "a"), (4, None), (5, "c"), (6, "a"), (7, "b"), (8, ""), (None, "c"), (None, "d")]
+    documents(rows).write.parquet(f"{tmp_path}/documents.parquet")
+    known, add = [], DigestIndex.add
+    monkeypatch.setattr(DigestIndex, "add", lambda index, digests: (known.append(spark.table(index.table).count()), add(index, digests)))
+    found = {(r["doc_id"], r["keep_id"], r["group_size"], r["kept"]) for r in mark_exact_copies(spark, str(tmp_path)).collect()}
+    assert found == {
+        (1, 6, 3, False), (3, 6, 3, False), (6, 6, 3, True), (2, 7, 2, False), (7, 7, 2, True), (4, 8, 2, False),
+        (8, 8, 2, True), (5, 5, 2, True), (None, 5, 2, False), (None, None, 1, True),
+    }
+    assert max(known) > 0

@@ -44,8 +44,8 @@ def _sliding_min(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[: len(values) - (width - span)], values[width - span :]) if span < width else values
 
 
-def _runs_of(texts: list[bytes], window: int, busy: np.ndarray) -> pd.DataFrame:
-    """Runs of neighbouring windows that share a route; windows of busy routes are runs of their own."""
+def _runs_of(texts: list[bytes], window: int) -> pd.DataFrame:
+    """Runs of neighbouring windows that share a route."""
     block = word_block(texts)
     codes = block.codes()
     grams = min(GROUP_WORDS, window)
@@ -57,23 +57,19 @@ def _runs_of(texts: list[bytes], window: int, busy: np.ndarray) -> pd.DataFrame:
     routes = _sliding_min(sequence.spans(at, at + grams), window - grams + 1)
     text_of = np.repeat(np.arange(len(texts)), np.diff(block.first_word))
     inside = text_of[:count] == text_of[window - 1 :]
-    alone = np.isin(routes, busy) if len(busy) else np.zeros(count, dtype=bool)
     fresh = np.ones(count, dtype=bool)
     fresh[1:] = (routes[1:] != routes[:-1]) | (text_of[1:count] != text_of[: count - 1]) | (inside[1:] != inside[:-1])
     first = np.maximum.accumulate(np.where(fresh, np.arange(count), 0))
-    fresh |= alone | ((np.arange(count) - first) % RUN_WINDOWS == 0)
+    fresh |= (np.arange(count) - first) % RUN_WINDOWS == 0
     starts = np.flatnonzero(fresh)
     ends = np.append(starts[1:], count)
-    if len(busy):
-        kept = inside[starts] & alone[starts]
-    else:
-        kept = inside[starts]
+    kept = inside[starts]
     starts, ends = starts[kept], ends[kept]
     content = sequence.spans(starts, ends + window - 1)
     return pd.DataFrame(
         {
             "text": text_of[starts],
-            "route": (content if len(busy) else routes[starts]).view(np.int64),
+            "route": routes[starts].view(np.int64),
             "content": content.view(np.int64),
             "start": (starts - block.first_word[text_of[starts]]).astype(np.int32),
             "windows": (ends - starts).astype(np.int32),
@@ -81,12 +77,12 @@ def _runs_of(texts: list[bytes], window: int, busy: np.ndarray) -> pd.DataFrame:
     )
 
 
-def _find_runs(window: int, busy: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+def _find_runs(window: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             texts = batch["text"].tolist()
             for begin, end in blocks(texts):
-                runs = _runs_of([text.encode() for text in texts[begin:end]], window, busy)
+                runs = _runs_of([text.encode() for text in texts[begin:end]], window)
                 owner = runs.pop("text").to_numpy(dtype=np.int64) + begin
                 runs.insert(0, "id_key", batch["id_key"].to_numpy()[owner])
                 runs.insert(1, "version", batch["version"].to_numpy()[owner])
@@ -95,6 +91,36 @@ def _find_runs(window: int, busy: np.ndarray) -> Callable[[Iterator[pd.DataFrame
     return find
 
 
+def _part_runs(window: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
+    """Make every window of the listed runs a run of its own, routed by its whole content."""
+
+    def part(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            texts = batch["text"].tolist()
+            for begin, end in blocks(texts):
+                block = word_block([text.encode() for text in texts[begin:end]])
+                listed = [
+                    np.concatenate([np.arange(run["start"], run["start"] + run["windows"]) for run in runs])
+                    for runs in batch["runs"].iloc[begin:end]
+                ]
+                owner = np.repeat(np.arange(end - begin), [len(starts) for starts in listed])
+                start = np.concatenate(listed)
+                at = block.first_word[owner] + start
+                content = SpanHasher(block.codes()).spans(at, at + window).view(np.int64)
+                yield pd.DataFrame(
+                    {
+                        "id_key": batch["id_key"].to_numpy()[begin + owner],
+                        "version": batch["version"].to_numpy()[begin + owner],
+                        "route": content,
+                        "content": content,
+                        "start": start.astype(np.int32),
+                        "windows": np.ones(len(start), dtype=np.int32),
+                    }
+                )
+
+    return part
+
+
 def _cut_runs(window: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     """Cut the words of each listed run out of its document."""
 
@@ -160,7 +186,7 @@ def with_repeated_spans(docs: DataFrame, window: int = WINDOW, busy_route: int =
         F.xxhash64("text").alias("version"),
     )
     named = keyed.where("doc_id is not null and text is not null").select("id_key", "version", "text")
-    runs = stored(named.mapInPandas(_find_runs(window, np.array([], dtype=np.uint64)), _RUNS), "window-runs")
+    runs = stored(named.mapInPandas(_find_runs(window), _RUNS), "window-runs")
     runs = _split_busy_routes(runs, named, window, busy_route)
 
     distinct = runs.groupBy("route", "content").agg(
@@ -201,21 +227,16 @@ def with_repeated_spans(docs: DataFrame, window: int = WINDOW, busy_route: int =
 
 
 def _split_busy_routes(runs: DataFrame, named: DataFrame, window: int, busy_route: int) -> DataFrame:
-    """Route the windows of busy routes by their whole content.
-
-    A route is busy when it has over `busy_route` different runs and over a ten-thousandth of all,
-    so there are never more than ten thousand busy routes to send to the tasks.
-    """
-    limit = max(busy_route, runs.count() // 10_000)
-    busy = [
-        row["route"]
-        for row in runs.select("route", "content").distinct().groupBy("route").count().where(F.col("count") > limit).collect()
-    ]
-    if not busy:
+    """Route the windows of busy routes, those with over `busy_route` different runs, by their whole content."""
+    counts = runs.select("route", "content").distinct().groupBy("route").count()
+    busy = stored(counts.where(F.col("count") > busy_route).select("route"), "busy-routes")
+    if busy.isEmpty():
         return runs
-    alone = named.mapInPandas(_find_runs(window, np.array(busy, dtype=np.int64).view(np.uint64)), _RUNS)
-    listed = F.broadcast(runs.sparkSession.createDataFrame([(route,) for route in busy], "route long"))
-    return runs.join(listed, "route", "left_anti").unionByName(stored(alone, "busy-windows"))
+    listed = runs.join(busy, "route", "left_semi").groupBy("id_key", "version").agg(
+        F.collect_set(F.struct("start", "windows")).alias("runs")
+    )
+    alone = named.join(listed, ["id_key", "version"]).mapInPandas(_part_runs(window), _RUNS)
+    return runs.join(busy, "route", "left_anti").unionByName(stored(alone, "busy-windows"))
 
 
 def _removed(spans, count: int) -> np.ndarray:

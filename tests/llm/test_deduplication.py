@@ -5,11 +5,12 @@ import re
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from refinery.llm.exact_dedup import DigestIndex, find_exact_copies, mark_exact_copies, new_index
 from refinery.llm.fm_index import FmIndex
 from refinery.llm.simhash import fingerprint, near_duplicate_groups
-from refinery.llm.substrings import with_repeated_spans, without_repeated_spans
+from refinery.llm.substrings import _RUNS, _find_runs, _split_busy_routes, with_repeated_spans, without_repeated_spans
 
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
 
@@ -58,6 +59,22 @@ def test_repeated_spans_match_all_windows(documents, odd_rows, busy_route):
         assert covered == expected[row["doc_id"], row["text"]]
 
 
+def test_busy_routes_are_split_however_many_runs_there_are(documents):
+    phrase = " ".join(words(4, 45))
+    rows = [(i, " ".join(words(100 + i, 10)) + f" {phrase} " + " ".join(words(200 + i, 10))) for i in range(40)]
+    named = documents(rows).select(F.col("doc_id").alias("id_key"), F.xxhash64("text").alias("version"), "text")
+    runs = named.mapInPandas(_find_runs(50), _RUNS)
+    others = named.sparkSession.range(1_000_000).selectExpr(
+        "id as id_key", "id as version", "id as route", "id as content", "0 as start", "1 as windows"
+    )
+    largest = lambda found: found.groupBy("route").agg(F.countDistinct("content").alias("n")).agg(F.max("n")).first()[0]
+    assert 3 < largest(runs) < 100
+    split = _split_busy_routes(runs.unionByName(others), named, 50, 3)
+    assert largest(split) <= 3
+    windows = split.where("version not between 0 and 999999").agg(F.sum("windows")).first()[0]
+    assert windows == sum(len(text.split()) - 49 for _, text in rows)
+
+
 def test_cutting_keeps_other_words_and_spacing(documents):
     shared = " ".join(words(3, 60))
     cut = {r["doc_id"]: r for r in without_repeated_spans(documents([(1, shared), (2, f"a\n b {shared} c  d"), (3, shared)])).collect()}

@@ -14,7 +14,7 @@ import os
 from collections.abc import Iterator
 from dataclasses import dataclass
 from functools import lru_cache
-from string import punctuation
+from string import ascii_letters, punctuation
 
 import numpy as np
 import pandas as pd
@@ -40,17 +40,26 @@ class WordTokenizer:
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.tokenizer.encode_special_tokens = True
         self.memo: dict[str, bytes] = {}
+        self.plain_words = self._splits_plain_words()
+
+    def _splits_plain_words(self) -> bool:
+        """Whether the tokenizer lower-cases ASCII letters and splits them from punctuation behind them."""
+        normalizer, splitter = self.tokenizer.normalizer, self.tokenizer.pre_tokenizer
+        if normalizer is None or splitter is None or normalizer.normalize_str(ascii_letters) != ascii_letters.lower():
+            return False
+        return all(splitter.pre_tokenize_str(f"word{mark}")[0][0] == "word" for mark in punctuation)
 
     def _learn(self, words: list[str]) -> None:
         """Add the ids of new words to the memo.
 
         A word of ASCII letters, perhaps with punctuation behind it, needs neither normalising nor
-        splitting: its letters in lower case are one piece and the punctuation is another.
+        splitting: its letters in lower case are one piece and the punctuation is another. Where the
+        tokenizer works otherwise, it encodes every word itself.
         """
         plain, other = [], set()
         for word in words:
             letters = word.rstrip(punctuation)
-            if letters.isascii() and letters.isalpha():
+            if self.plain_words and letters.isascii() and letters.isalpha():
                 plain.append((word, letters.lower(), word[len(letters) :]))
                 other.add(word[len(letters) :])
             else:

@@ -1,5 +1,6 @@
 """Tokenizers against their own libraries, and the layout of packed windows and shards."""
 
+import json
 import os
 from zlib import crc32
 
@@ -8,7 +9,7 @@ import tiktoken
 from tokenizers import Tokenizer, models
 
 from refinery.llm.byte_bpe import SPLIT_PATTERN, ByteBpe, decode_documents, encode_documents, read_rank_file
-from refinery.llm.packing import VOCABULARY, pack_documents, read_tokenizer
+from refinery.llm.packing import VOCABULARY, WordTokenizer, pack_documents, read_tokenizer
 from refinery.llm.sharding import shard_documents
 from refinery.llm.token_counts import PieceCounter, read_model, with_token_counts
 
@@ -54,6 +55,15 @@ def test_packing_places_every_token_once_and_pads_little(documents):
     assert (windows.sum() < 4096).sum() <= 1 and windows.sum().max() <= 4096
 
 
+def test_words_keep_their_case_for_a_tokenizer_that_keeps_it():
+    definition = json.dumps(json.loads(read_tokenizer()) | {"normalizer": None})
+    library, text = Tokenizer.from_str(definition), "Mixed CASE words, and Others."
+    ids = library.encode(text, add_special_tokens=False).ids
+    assert ids != library.encode(text.lower(), add_special_tokens=False).ids
+    assert np.frombuffer(next(WordTokenizer(definition.encode()).encode([text])), "<u4").tolist() == ids
+    assert WordTokenizer(read_tokenizer()).plain_words
+
+
 def test_packing_no_documents(documents):
     assert pack_documents(documents([]), read_tokenizer()).collect() == []
 

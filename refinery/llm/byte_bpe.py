@@ -11,13 +11,14 @@ import base64
 import heapq
 import os
 from collections.abc import Iterator
-from functools import cached_property, lru_cache
+from functools import cached_property
 
 import numpy as np
 import pandas as pd
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
+from refinery.llm.tables import kept_in_worker
 from refinery.llm.words import blocks
 
 #: How the vocabulary's tokenizer splits a text into pieces that are encoded separately.
@@ -186,12 +187,6 @@ class ByteBpe:
         return [token for token in ids if token is not None]
 
 
-@lru_cache(maxsize=2)
-def _codec(rank_file: bytes) -> ByteBpe:
-    """The codec of a rank file, made once per Python worker."""
-    return ByteBpe(rank_file)
-
-
 def read_rank_file(path: str | None = None) -> bytes:
     """Contents of a rank file; by default the multilingual one in the folder TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
@@ -202,7 +197,7 @@ def encode_documents(docs: DataFrame, rank_file: bytes) -> DataFrame:
     """doc_id and `ids` (binary, little-endian unsigned 32-bit) of each text; a NULL text is empty."""
 
     def encode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = _codec(rank_file)
+        codec = kept_in_worker(ByteBpe, rank_file)
         for batch in batches:
             texts = batch["text"].fillna("").tolist()
             for begin, end in blocks(texts):
@@ -216,7 +211,7 @@ def decode_documents(encoded: DataFrame, rank_file: bytes) -> DataFrame:
     """The rows of encode_documents with `bytes`, the UTF-8 bytes that the ids stand for."""
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        codec = _codec(rank_file)
+        codec = kept_in_worker(ByteBpe, rank_file)
         for batch in batches:
             for begin, end in blocks(batch["ids"].tolist()):
                 rows = batch.iloc[begin:end].astype({"doc_id": "Int64"})

@@ -18,6 +18,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from refinery.llm.tables import free_worker
 from refinery.llm.words import blocks
 
 #: Language families by ISO 639-1 code; a language that is not listed is a family of its own.
@@ -174,24 +175,27 @@ def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LAN
     return LanguageModel(languages, {duel: found[duel] for duel in duels})
 
 
-def identify_languages(docs: DataFrame, model: LanguageModel, keep: Sequence[str] | None = None) -> DataFrame:
+def identify_languages(
+    docs: DataFrame, model: LanguageModel, keep: Sequence[str] | None = None, results: tuple[str, str] = ("lang_pred", "score")
+) -> DataFrame:
     """Documents with lang_pred and score (0 to 1), predicted from their text alone.
 
-    `keep` names the input columns to return (default: all); input columns called lang_pred or score
-    are replaced. `und` with score 0 means a NULL text or one without any letter. Every row given
+    `keep` names the input columns to return (default: all) and `results` the two new ones, which replace
+    input columns of these names. `und` with score 0 means a NULL text or one without any letter. Every row given
     comes back once.
     """
-    names = [name for name in (keep or docs.columns) if name not in ("lang_pred", "score")]
+    names = [name for name in (keep or docs.columns) if name not in results]
 
     def predict(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        free_worker()
         for batch in batches:
             texts = [text or "" for text in batch["text"].to_pylist()]
             found = [model.predict(texts[begin:end]) for begin, end in blocks(texts)]
             languages = pa.array([language for part, _ in found for language in part], pa.string())
             scores = pa.array([score for _, part in found for score in part], pa.float64())
-            yield pa.RecordBatch.from_arrays([*(batch[name] for name in names), languages, scores], [*names, "lang_pred", "score"])
+            yield pa.RecordBatch.from_arrays([*(batch[name] for name in names), languages, scores], [*names, *results])
 
-    schema = StructType([*(docs.schema[name] for name in names)]).add("lang_pred", "string").add("score", "double")
+    schema = StructType([*(docs.schema[name] for name in names)]).add(results[0], "string").add(results[1], "double")
     return docs.select(*dict.fromkeys([*names, "text"])).mapInArrow(predict, schema)
 
 

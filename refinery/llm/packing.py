@@ -11,9 +11,9 @@ one window with padding.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
-from functools import lru_cache
+from itertools import batched
 from string import ascii_letters, punctuation
 
 import numpy as np
@@ -22,12 +22,14 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
+from refinery.llm.tables import kept_in_worker
 from refinery.llm.words import blocks
 
 WINDOW = 4096
 END_ID = 2
 VOCABULARY = "word_bpe_49k.json"
 MEMO_WORDS = 1_000_000
+WINDOWS_AT_ONCE = 1000
 
 _ID = np.dtype("<u4")
 
@@ -86,12 +88,6 @@ class WordTokenizer:
                 yield b"".join(map(self.memo.__getitem__, words))
 
 
-@lru_cache(maxsize=2)
-def _tokenizer(definition: bytes) -> WordTokenizer:
-    """The tokenizer of a definition, made once per Python worker."""
-    return WordTokenizer(definition)
-
-
 @dataclass
 class Piece:
     """Consecutive ids of one document, from its id number `start`."""
@@ -166,7 +162,7 @@ class Packer:
             yield pieces
 
 
-def _rows(windows: Iterator[list[Piece]], sequence_id: int) -> Iterator[tuple]:
+def _rows(windows: Sequence[list[Piece]], sequence_id: int) -> Iterator[tuple]:
     for number, pieces in enumerate(windows, sequence_id):
         offset = 0
         for piece in pieces:
@@ -191,12 +187,12 @@ def pack_documents(docs: DataFrame, definition: bytes, window: int = WINDOW, end
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, packer = _tokenizer(definition), Packer(window)
+        tokenizer, packer = kept_in_worker(WordTokenizer, definition), Packer(window)
         end = np.array([end_id], dtype=_ID).tobytes()
         next_id = TaskContext.get().partitionId() << 40
         columns = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]
 
-        def frame(windows: list[list[Piece]]) -> pd.DataFrame:
+        def frame(windows: Sequence[list[Piece]]) -> pd.DataFrame:
             return pd.DataFrame(list(_rows(windows, next_id)), columns=columns).astype({"doc_id": "Int64"})
 
         for batch in batches:
@@ -207,7 +203,9 @@ def pack_documents(docs: DataFrame, definition: bytes, window: int = WINDOW, end
                 full.extend(packer.add(Piece(doc_id, len(ids) // _ID.itemsize, 0, ids)))
             yield frame(full)
             next_id += len(full)
-        yield frame(list(packer.finish()))
+        for last in batched(packer.finish(), WINDOWS_AT_ONCE):
+            yield frame(last)
+            next_id += len(last)
 
     return docs.select("doc_id", "text").mapInPandas(
         pack, "doc_id long, start long, length long, ids binary, doc_tokens long, sequence_id long, offset long"

@@ -20,7 +20,7 @@ import xxhash
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from refinery.llm.tables import shuffle_partitions, stored, whole_groups
+from refinery.llm.tables import free_worker, shuffle_partitions, stored, whole_groups
 from refinery.operators.graph import connected_components
 
 SHINGLE_WORDS = 3
@@ -53,6 +53,7 @@ def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
 
 def _fingerprints(shingle_words: int):
     def compute(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_worker()
         for batch in batches:
             texts = (text.encode() if isinstance(text, str) else b"" for text in batch["text"])
             prints = np.array([fingerprint(text, shingle_words) for text in texts], dtype=np.uint64)

@@ -21,17 +21,16 @@ import pandas as pd
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
 
 from refinery.llm.fm_index import FmIndex
-from refinery.llm.tables import shuffle_partitions, stored, whole_groups
-from refinery.llm.words import SpanHasher, blocks, word_block
+from refinery.llm.tables import free_name, free_worker, shuffle_partitions, stored, whole_groups
+from refinery.llm.words import SpanHasher, blocks, mix, word_block
 
 WINDOW = 50
 GROUP_WORDS = 8
 RUN_WINDOWS = 64
 SHARD_RUNS = 4000
-BUSY_ROUTE = 20_000
+BUSY_ROUTE = 4000
 
 _RUNS = "id_key long, version long, route long, content long, start int, windows int"
 
@@ -79,6 +78,7 @@ def _runs_of(texts: list[bytes], window: int) -> pd.DataFrame:
 
 def _find_runs(window: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.DataFrame]]:
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_worker()
         for batch in batches:
             texts = batch["text"].tolist()
             for begin, end in blocks(texts):
@@ -106,12 +106,15 @@ def _part_runs(window: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Da
                 owner = np.repeat(np.arange(end - begin), [len(starts) for starts in listed])
                 start = np.concatenate(listed)
                 at = block.first_word[owner] + start
-                content = SpanHasher(block.codes()).spans(at, at + window).view(np.int64)
+                codes = block.codes()
+                content = SpanHasher(codes).spans(at, at + window).view(np.int64)
+                # A second hash of the same words, so that two windows must agree in 128 bits to meet.
+                route = SpanHasher(mix(codes)).spans(at, at + window).view(np.int64)
                 yield pd.DataFrame(
                     {
                         "id_key": batch["id_key"].to_numpy()[begin + owner],
                         "version": batch["version"].to_numpy()[begin + owner],
-                        "route": content,
+                        "route": route,
                         "content": content,
                         "start": start.astype(np.int32),
                         "windows": np.ones(len(start), dtype=np.int32),
@@ -125,6 +128,7 @@ def _cut_runs(window: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[pd.Dat
     """Cut the words of each listed run out of its document."""
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_worker()
         for batch in batches:
             rows = []
             for owner, text, runs in zip(batch["id_key"], batch["text"], batch["runs"]):
@@ -141,6 +145,7 @@ def _search_shards(window: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[p
     """Index the runs of each shard and stream them through it."""
 
     def search(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        free_worker()
         for shard in whole_groups(batches, "route", SHARD_RUNS):
             block = word_block(shard["words"].tolist())
             symbols, _ = pd.factorize(block.codes())
@@ -157,6 +162,7 @@ def _search_shards(window: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[p
             head = np.flatnonzero(fresh)
             yield pd.DataFrame(
                 {
+                    "route": shard["route"].to_numpy()[run_of[at[head]]],
                     "content": shard["content"].to_numpy()[run_of[at[head]]],
                     "offset": (at[head] - starts[run_of[at[head]]]).astype(np.int32),
                     "matched": np.diff(np.append(head, len(at))).astype(np.int32),
@@ -167,31 +173,31 @@ def _search_shards(window: int) -> Callable[[Iterator[pd.DataFrame]], Iterator[p
     return search
 
 
-def with_repeated_spans(docs: DataFrame, window: int = WINDOW, busy_route: int = BUSY_ROUTE) -> DataFrame:
+def with_repeated_spans(
+    docs: DataFrame, window: int = WINDOW, busy_route: int = BUSY_ROUTE, result: str = "spans"
+) -> DataFrame:
     """Documents with the word ranges that repeat a document with a smaller id.
 
-    Takes `doc_id` (long), `text` and any other columns, and returns them with `spans`, an array of
+    Takes `doc_id` (long), `text` and any other columns, and returns them with `result`, an array of
     (start, stop) word positions, one for each stretch of repeating windows; stretches may overlap.
-    Documents without any have NULL. Input columns called spans, id_key or version are replaced or
-    dropped. A NULL text has no words; a row without doc_id neither matches nor is matched; repeated
+    Documents without any have NULL. An input column called like `result` is replaced. A NULL text has no words; a row without doc_id neither matches nor is matched; repeated
     rows come back as often as given, with the same spans, and rows that share a doc_id never match
     each other. `busy_route` is the number of different runs from
     which a route is split; it changes how work is spread, not the result.
     """
     spark = docs.sparkSession
-    names = [name for name in docs.columns if name not in ("id_key", "version", "spans")]
+    # The other columns travel under names of their own, so that none of them clashes with those used here.
+    given = {name: "text" if name == "text" else f"given_{i}" for i, name in enumerate(docs.columns) if name != result}
     keyed = docs.select(
-        *names,
+        *(F.col(f"`{name}`").alias(alias) for name, alias in given.items()),
         F.coalesce(F.col("doc_id").cast("long"), F.lit(-(2**63))).alias("id_key"),
         F.xxhash64("text").alias("version"),
     )
-    named = keyed.where("doc_id is not null and text is not null").select("id_key", "version", "text")
+    named = keyed.where(F.col(given["doc_id"]).isNotNull() & F.col("text").isNotNull()).select("id_key", "version", "text")
     runs = stored(named.mapInPandas(_find_runs(window), _RUNS), "window-runs")
     runs = _split_busy_routes(runs, named, window, busy_route)
 
-    distinct = runs.groupBy("route", "content").agg(
-        F.min(F.struct("id_key", "version", "start", "windows")).alias("first"), F.max("id_key").alias("last_id")
-    )
+    distinct = runs.groupBy("route", "content").agg(F.min(F.struct("id_key", "version", "start", "windows")).alias("first"))
     shared = (
         runs.groupBy("route").agg(F.min("id_key").alias("low"), F.max("id_key").alias("high")).where("low < high")
     )
@@ -208,10 +214,10 @@ def with_repeated_spans(docs: DataFrame, window: int = WINDOW, busy_route: int =
         .sortWithinPartitions("route")
     )
     matches = shards.mapInPandas(
-        _search_shards(window), "content long, offset int, matched int, first_owner long"
+        _search_shards(window), "route long, content long, offset int, matched int, first_owner long"
     )
     spans = (
-        runs.join(matches, "content")
+        runs.join(matches, ["route", "content"])
         .where("first_owner < id_key")
         .groupBy("id_key", "version")
         .agg(
@@ -223,7 +229,8 @@ def with_repeated_spans(docs: DataFrame, window: int = WINDOW, busy_route: int =
             ).alias("spans")
         )
     )
-    return keyed.join(spans, ["id_key", "version"], "left").select(*names, "spans")
+    found = keyed.join(spans, ["id_key", "version"], "left")
+    return found.select(*(F.col(alias).alias(name) for name, alias in given.items()), F.col("spans").alias(result))
 
 
 def _split_busy_routes(runs: DataFrame, named: DataFrame, window: int, busy_route: int) -> DataFrame:
@@ -270,11 +277,14 @@ def _cut(text: str, spans) -> str:
     return b"".join(block.data[a:b] for a, b in zip(cuts[::2], cuts[1::2])).decode().rstrip()
 
 
-def _cut_spans(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts, spans = batch["text"].to_pylist(), batch["spans"].to_pylist()
-        kept = [text if found is None else _cut(text, found) for text, found in zip(texts, spans)]
-        yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(kept, pa.string())).drop_columns(["spans"])
+def _cut_spans(column: str) -> Callable[[Iterator[pa.RecordBatch]], Iterator[pa.RecordBatch]]:
+    def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, spans = batch["text"].to_pylist(), batch[column].to_pylist()
+            kept = [text if found is None else _cut(text, found) for text, found in zip(texts, spans)]
+            yield batch.set_column(batch.schema.get_field_index("text"), "text", pa.array(kept, pa.string())).drop_columns([column])
+
+    return cut
 
 
 def without_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
@@ -282,8 +292,8 @@ def without_repeated_spans(docs: DataFrame, window: int = WINDOW) -> DataFrame:
 
     Cases are as in with_repeated_spans; a document whose every word repeats keeps an empty text.
     """
-    found = with_repeated_spans(docs, window)
-    return found.mapInArrow(_cut_spans, StructType([field for field in found.schema if field.name != "spans"]))
+    spans = free_name("spans", docs.columns)
+    return with_repeated_spans(docs, window, result=spans).mapInArrow(_cut_spans(spans), docs.schema)
 
 
 def remove_repeated_passages(spark: SparkSession, folder: str) -> DataFrame:

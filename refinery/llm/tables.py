@@ -1,8 +1,10 @@
-"""Helpers that operators share: tables kept between jobs, and grouped rows read in bounded blocks."""
+"""Helpers that operators share: tables kept between jobs, objects kept by Python workers, column names
+and grouped rows read in bounded blocks."""
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import TypeVar
 
 import numpy as np
 import pandas as pd
@@ -10,6 +12,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from refinery.workspace import new_run_dir
 
+Made = TypeVar("Made")
+
+_kept: dict = {}
+
 
 def stored(df: DataFrame, name: str) -> DataFrame:
     """Write a result that several jobs read to the shared folder, and read it back.
@@ -26,6 +32,30 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+def kept_in_worker(make: Callable[[bytes], Made], definition: bytes) -> Made:
+    """What `make` builds from a definition, kept for the next tasks of the same Python worker.
+
+    A worker keeps one such object: the memo of one operator must not take the memory of the next.
+    """
+    if (make, definition) not in _kept:
+        free_worker()
+        _kept[make, definition] = make(definition)
+    return _kept[make, definition]
+
+
+def free_worker() -> None:
+    """Let go of what an earlier operator kept in this Python worker."""
+    _kept.clear()
+
+
+def free_name(name: str, columns: Iterable[str]) -> str:
+    """A column name like `name` that none of the columns has."""
+    taken = {column.lower() for column in columns}
+    while name.lower() in taken:
+        name = f"_{name}"
+    return name
+
+
 def whole_groups(batches: Iterator[pd.DataFrame], key: str, rows: int) -> Iterator[pd.DataFrame]:
     """Join batches sorted by `key` into frames of about `rows` rows that never split a key's rows."""
     waiting: list[pd.DataFrame] = []

@@ -11,13 +11,14 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
-from functools import lru_cache
 
 import ahocorasick
 import pandas as pd
 import sentencepiece
 from pyspark.sql import DataFrame, SparkSession
 
+from refinery.llm.tables import kept_in_worker
+
 VOCABULARY = "piece_bpe_32k.model"
 SPACE = "▁"
 UNKNOWN_PENALTY = 10.0
@@ -80,12 +81,6 @@ class PieceCounter:
         return sum(counts), sum(scores)
 
 
-@lru_cache(maxsize=2)
-def _counter(model: bytes) -> PieceCounter:
-    """The counter of a model, made once per Python worker."""
-    return PieceCounter(model)
-
-
 def read_model(path: str | None = None) -> bytes:
     """Contents of a piece model; by default the one in the folder TOKENIZER_DIR."""
     with open(path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY), "rb") as file:
@@ -100,7 +95,7 @@ def with_token_counts(docs: DataFrame, model: bytes) -> DataFrame:
     """
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        counter = _counter(model)
+        counter = kept_in_worker(PieceCounter, model)
         for batch in batches:
             found = [counter.count(text) for text in batch["text"].fillna("")]
             result = pd.DataFrame(found, columns=["n_tokens", "log_score"]).astype({"n_tokens": "int64", "log_score": "float64"})

@@ -75,3 +75,15 @@ def test_pipeline_keeps_clean_documents_and_packs_them(spark, sf_small, document
         assert kept.columns == columns
     assert {row["doc_id"] for row in kept.collect()} == {2, 5}
     assert corpus_pipeline.run(spark, sf_small).select("doc_id").distinct().count() > 150
+
+
+def test_pipeline_stages_leave_other_columns_alone(spark, sf_small):
+    names = ["score", "lang_pred", "version", "id_key", "spans", "row", "digest", "Content"]
+    rows = [(i, f"made-up text {'x' * i} of a document", "en", 0, *(f"{name} {i}" for name in names)) for i in range(1, 6)]
+    columns = ", ".join(["doc_id long", "text string", "lang string", "n_chars long", *(f"`{name}` string" for name in names)])
+    docs = spark.createDataFrame([*rows, rows[0], (None, "no id", "en", 0, *names)], columns)
+    for _, stage in corpus_pipeline.STAGES[:-1]:
+        kept = stage(spark, docs, sf_small)
+        assert kept.columns == docs.columns
+        assert all(row[name] == f"{name} {row['doc_id']}" for row in kept.where("doc_id is not null").collect() for name in names)
+        assert stage(spark, docs.where("false"), sf_small).collect() == []

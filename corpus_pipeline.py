@@ -15,21 +15,25 @@ from refinery.llm.language_id import UNDETERMINED, identify_languages, is_held_o
 from refinery.llm.packing import pack_documents, read_tokenizer
 from refinery.llm.simhash import near_duplicate_groups
 from refinery.llm.substrings import without_repeated_spans
-from refinery.llm.tables import stored
+from refinery.llm.tables import free_name, stored
 
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: those without text or without a single letter."""
     model = train_language_model(docs.where(~is_held_out()).select("doc_id", "text", "lang"))
-    identified = identify_languages(docs, model)
-    return identified.where(F.col("lang_pred") != UNDETERMINED).select(*docs.columns)
+    language, certainty = free_name("lang_pred", docs.columns), free_name("score", docs.columns)
+    identified = identify_languages(docs, model, results=(language, certainty))
+    return identified.where(F.col(language) != UNDETERMINED).drop(language, certainty)
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep one document of each text, the one with the largest doc_id; a repeated row stays once."""
-    kept = find_copies_in_corpus(docs).where("kept").select(F.col("doc_id").alias("kept_id"), "digest")
-    same = docs["doc_id"].eqNullSafe(kept["kept_id"]) & (text_digest() == kept["digest"])
-    return docs.join(kept, same, "left_semi").dropDuplicates(["doc_id", "text"])
+    # Plain columns without NULL, so that the join and the removal of repeated rows share one exchange.
+    row, digest = free_name("row", docs.columns), free_name("digest", docs.columns)
+    no_id = F.lit(-(2**63))
+    kept = find_copies_in_corpus(docs).where("kept").select(F.coalesce("doc_id", no_id).alias(row), F.col("digest").alias(digest))
+    keyed = docs.withColumns({row: F.coalesce("doc_id", no_id), digest: text_digest()})
+    return keyed.join(kept, [row, digest], "left_semi").dropDuplicates([row, digest]).select(*docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

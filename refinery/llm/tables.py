@@ -3,7 +3,7 @@ and grouped rows read in bounded blocks."""
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Hashable, Iterable, Iterator
 from typing import TypeVar
 
 import numpy as np
@@ -32,14 +32,14 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def kept_in_worker(make: Callable[[bytes], Made], definition: bytes) -> Made:
+def kept_in_worker(make: Callable[..., Made], *definition: Hashable) -> Made:
     """What `make` builds from a definition, kept for the next tasks of the same Python worker.
 
     A worker keeps one such object: the memo of one operator must not take the memory of the next.
     """
     if (make, definition) not in _kept:
         free_worker()
-        _kept[make, definition] = make(definition)
+        _kept[make, definition] = make(*definition)
     return _kept[make, definition]
 
 

@@ -34,14 +34,9 @@ _NONE = np.int64(2**40)
 class PairTable:
     """Rank of each pair of tokens whose joined bytes are a token; a hash table with linear probing."""
 
-    def __init__(self, ranks: dict[bytes, int]):
-        self.base = max(ranks.values()) + 2
-        pairs = {
-            ranks[token[:cut]] * self.base + ranks[token[cut:]]: rank
-            for token, rank in ranks.items()
-            for cut in range(1, len(token))
-            if token[:cut] in ranks and token[cut:] in ranks
-        }
+    def __init__(self, pairs: dict[int, int], base: int):
+        """pairs: left * base + right and the joined token for each pair; base is above all tokens by one at least."""
+        self.base = base
         self.bits = max(len(pairs), 1).bit_length() + 2
         self.keys = np.full(1 << self.bits, -1, dtype=np.int64)
         self.ranks = np.full(1 << self.bits, _NONE)
@@ -74,6 +69,57 @@ class PairTable:
         return found
 
 
+def merge_pieces(pieces: list[bytes], of_byte: np.ndarray, pairs: PairTable) -> list[bytes]:
+    """Ids of each piece, a few bytes long, after all merges of its pairs."""
+    merged: list[bytes] = [b""] * len(pieces)
+    by_width: dict[int, list[int]] = {}
+    for i, piece in enumerate(pieces):
+        by_width.setdefault(1 << (len(piece) - 1).bit_length(), []).append(i)
+    for width, members in by_width.items():
+        for begin in range(0, len(members), MATRIX_ROWS):
+            rows = members[begin : begin + MATRIX_ROWS]
+            for i, ids in zip(rows, _merge_rows([pieces[i] for i in rows], width, of_byte, pairs)):
+                merged[i] = ids
+    return merged
+
+
+def _merge_rows(pieces: list[bytes], width: int, of_byte: np.ndarray, pairs: PairTable) -> list[bytes]:
+    pad = pairs.base - 1
+    padded = np.frombuffer(b"".join(piece.ljust(width, b"\0") for piece in pieces), dtype=np.uint8).reshape(-1, width)
+    lengths = np.array([len(piece) for piece in pieces])
+    ids = np.where(np.arange(width) < lengths[:, None], of_byte[padded], pad)
+    ids = np.concatenate([ids, np.full((len(ids), 1), pad)], axis=1)
+    ranks = pairs.lookup(ids[:, :-1].ravel(), ids[:, 1:].ravel()).reshape(len(ids), -1)
+    done, rows = ids.copy(), np.arange(len(ids))
+    while len(rows):
+        at = ranks.argmin(axis=1)
+        each = np.arange(len(rows))
+        merged = ranks[each, at]
+        going = merged < _NONE
+        if not going.all():
+            done[rows[~going], : ids.shape[1]] = ids[~going]
+            done[rows[~going], ids.shape[1] :] = pad
+            rows, ids, ranks, at, merged = rows[going], ids[going], ranks[going], at[going], merged[going]
+            each = np.arange(len(rows))
+            if not len(rows):
+                break
+        ids[each, at] = merged
+        keep = np.arange(ids.shape[1] - 1)
+        ids = np.take_along_axis(ids, keep + (keep > at[:, None]), axis=1)
+        keep = keep[:-1]
+        ranks = np.take_along_axis(ranks, keep + (keep >= at[:, None]), axis=1)
+        for left in (at - 1, at):
+            there = np.flatnonzero((left >= 0) & (left < ranks.shape[1]))
+            ranks[there, left[there]] = pairs.lookup(ids[there, left[there]], ids[there, left[there] + 1])
+        if not ranks.shape[1]:
+            done[rows, : ids.shape[1]] = ids
+            done[rows, ids.shape[1] :] = pad
+            break
+    counts = (done != pad).sum(axis=1).tolist()
+    data = done.astype("<u4")
+    return [data[i, :count].tobytes() for i, count in enumerate(counts)]
+
+
 class ByteBpe:
     """Encodes and decodes texts by a rank file: one base64 token and its rank per line."""
 
@@ -86,7 +132,14 @@ class ByteBpe:
 
     @cached_property
     def pairs(self) -> PairTable:
-        return PairTable(self.ranks)
+        base, ranks = max(self.ranks.values()) + 2, self.ranks
+        pairs = {
+            ranks[token[:cut]] * base + ranks[token[cut:]]: rank
+            for token, rank in ranks.items()
+            for cut in range(1, len(token))
+            if token[:cut] in ranks and token[cut:] in ranks
+        }
+        return PairTable(pairs, base)
 
     def encode(self, texts: list[str]) -> Iterator[bytes]:
         """The ids of each text as little-endian unsigned 32-bit integers."""
@@ -105,57 +158,18 @@ class ByteBpe:
     def encode_pieces(self, pieces: list[bytes]) -> list[bytes]:
         """Ids of each piece; a piece that is itself a token is that token."""
         encoded: list[bytes] = [b""] * len(pieces)
-        by_width: dict[int, list[int]] = {}
+        left = []
         for i, piece in enumerate(pieces):
             if (rank := self.ranks.get(piece)) is not None:
                 encoded[i] = rank.to_bytes(4, "little")
             elif len(piece) > WIDEST_ROW:
                 encoded[i] = np.array(self._merge_long(piece), dtype="<u4").tobytes()
             else:
-                by_width.setdefault(1 << (len(piece) - 1).bit_length(), []).append(i)
-        for width, members in by_width.items():
-            for begin in range(0, len(members), MATRIX_ROWS):
-                rows = members[begin : begin + MATRIX_ROWS]
-                for i, ids in zip(rows, self._merge_rows([pieces[i] for i in rows], width)):
-                    encoded[i] = ids
+                left.append(i)
+        for i, ids in zip(left, merge_pieces([pieces[i] for i in left], self.of_byte, self.pairs)):
+            encoded[i] = ids
         return encoded
 
-    def _merge_rows(self, pieces: list[bytes], width: int) -> list[bytes]:
-        pad = self.pairs.base - 1
-        padded = np.frombuffer(b"".join(piece.ljust(width, b"\0") for piece in pieces), dtype=np.uint8).reshape(-1, width)
-        lengths = np.array([len(piece) for piece in pieces])
-        ids = np.where(np.arange(width) < lengths[:, None], self.of_byte[padded], pad)
-        ids = np.concatenate([ids, np.full((len(ids), 1), pad)], axis=1)
-        ranks = self.pairs.lookup(ids[:, :-1].ravel(), ids[:, 1:].ravel()).reshape(len(ids), -1)
-        done, rows = ids.copy(), np.arange(len(ids))
-        while len(rows):
-            at = ranks.argmin(axis=1)
-            each = np.arange(len(rows))
-            merged = ranks[each, at]
-            going = merged < _NONE
-            if not going.all():
-                done[rows[~going], : ids.shape[1]] = ids[~going]
-                done[rows[~going], ids.shape[1] :] = pad
-                rows, ids, ranks, at, merged = rows[going], ids[going], ranks[going], at[going], merged[going]
-                each = np.arange(len(rows))
-                if not len(rows):
-                    break
-            ids[each, at] = merged
-            keep = np.arange(ids.shape[1] - 1)
-            ids = np.take_along_axis(ids, keep + (keep > at[:, None]), axis=1)
-            keep = keep[:-1]
-            ranks = np.take_along_axis(ranks, keep + (keep >= at[:, None]), axis=1)
-            for left in (at - 1, at):
-                there = np.flatnonzero((left >= 0) & (left < ranks.shape[1]))
-                ranks[there, left[there]] = self.pairs.lookup(ids[there, left[there]], ids[there, left[there] + 1])
-            if not ranks.shape[1]:
-                done[rows, : ids.shape[1]] = ids
-                done[rows, ids.shape[1] :] = pad
-                break
-        counts = (done != pad).sum(axis=1).tolist()
-        data = done.astype("<u4")
-        return [data[i, :count].tobytes() for i, count in enumerate(counts)]
-
     def _merge_long(self, piece: bytes) -> list[int]:
         """The same merges for one very long piece, with a heap of pairs instead of a matrix row."""
         ids: list[int | None] = self.of_byte[np.frombuffer(piece, dtype=np.uint8)].tolist()

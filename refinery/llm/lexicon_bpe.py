@@ -20,7 +20,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from refinery.llm.tables import kept_in_worker
+from refinery.llm.byte_bpe import PairTable, merge_pieces
+from refinery.llm.tables import kept_in_worker, stored
 from refinery.llm.transducer import Transducer, compile_words
 from refinery.llm.words import blocks
 from refinery.workspace import new_run_dir
@@ -30,9 +31,13 @@ VOCABULARY = "byte_bpe_50k.json"
 LEXICON_WORDS = 50_000
 LONGEST_WORD = 32
 MEMO_WORDS = 300_000
+LONG_PIECE = 256
+GRADES_PER_DOUBLING = 16
 
 #: A text can be cut before a single space between two other characters: no token reaches across.
 _CUT = re.compile(r"(?<=\S)(?= \S)")
+#: Latin letters and the punctuation behind them, which the tokenizer always splits like this.
+_PLAIN_WORD = re.compile(r"( ?[A-Za-zÀ-ÖØ-öø-ɏ]+)([!-&(-/:-@\[-`{-~]*)")
 
 
 def _byte_characters() -> list[str]:
@@ -47,44 +52,78 @@ class MergeTable:
 
     def __init__(self, definition: bytes):
         content = json.loads(definition)
+        vocabulary, merges = content["model"]["vocab"], content["model"]["merges"]
+        joined = [vocabulary[left + right] for left, right in merges]
+        if joined != sorted(set(joined)):
+            raise ValueError("the vocabulary's ids do not follow the order of its merges")
         self.splitter = Tokenizer.from_str(definition.decode()).pre_tokenizer
-        self.ids: dict[str, int] = content["model"]["vocab"]
-        self.merges = {}
-        for rank, (left, right) in enumerate(content["model"]["merges"]):
-            self.merges[self.ids[left], self.ids[right]] = rank, self.ids[left + right]
+        characters = _byte_characters()
+        self.byte_of = {character: byte for byte, character in enumerate(characters)}
+        self.of_byte = np.array([vocabulary[character] for character in characters])
+        self.base = max(vocabulary.values()) + 2
+        self.merges = {vocabulary[left] * self.base + vocabulary[right]: token for (left, right), token in zip(merges, joined)}
+        self.pairs = PairTable(self.merges, self.base)
         self.special = {token["content"]: token["id"] for token in content["added_tokens"]}
-        byte_of = {character: byte for byte, character in enumerate(_byte_characters())}
-        self.bytes_of = {number: bytes(map(byte_of.__getitem__, token)) for token, number in self.ids.items()}
-        self.bytes_of |= {number: token.encode() for token, number in self.special.items()}
-
-    def encode(self, text: str) -> list[int]:
-        """The ids of a text without special tokens."""
-        return [token for piece, _ in self.splitter.pre_tokenize_str(text) for token in self._merge(piece)]
-
-    def _merge(self, piece: str) -> list[int]:
-        """Join the leftmost pair of lowest rank until no pair is left."""
-        ids: list[int | None] = [self.ids[character] for character in piece]
-        size = len(ids)
-        after, before = list(range(1, size + 1)), list(range(-1, size - 1))
-        waiting = [(*merge, at) for at, pair in enumerate(zip(ids, ids[1:])) if (merge := self.merges.get(pair))]
+
+    def _pieces(self, word: str) -> list[bytes]:
+        """The parts of a word that are merged each by itself."""
+        if plain := _PLAIN_WORD.fullmatch(word):
+            return [piece.encode() for piece in plain.groups() if piece]
+        return [bytes(map(self.byte_of.__getitem__, piece)) for piece, _ in self.splitter.pre_tokenize_str(word)]
+
+    def encode(self, words: list[str]) -> list[bytes]:
+        """The ids of words without special tokens, as little-endian unsigned 32-bit integers."""
+        split = [self._pieces(word) for word in words]
+        pieces = list(set().union(*split))
+        short = [piece for piece in pieces if len(piece) <= LONG_PIECE]
+        ids = dict(zip(short, merge_pieces(short, self.of_byte, self.pairs)))
+        ids |= {piece: self._merge_long(piece) for piece in pieces if len(piece) > LONG_PIECE}
+        return [b"".join(map(ids.__getitem__, one)) for one in split]
+
+    def _merge_long(self, piece: bytes) -> bytes:
+        """The same merges with the pairs in a heap, so that the time grows with the length and not with its square."""
+        ids: list[int | None] = self.of_byte[np.frombuffer(piece, dtype=np.uint8)].tolist()
+        end = len(ids)
+        after, before = list(range(1, end + 1)), list(range(-1, end - 1))
+
+        def joined(left: int) -> int | None:
+            """What the token at a place and the one behind it become."""
+            if left < 0 or ids[left] is None or after[left] == end:
+                return None
+            return self.merges.get(ids[left] * self.base + ids[after[left]])
+
+        waiting = [(token, at) for at in range(end) if (token := joined(at)) is not None]
         heapq.heapify(waiting)
         while waiting:
-            _, joined, left = heapq.heappop(waiting)
-            right = after[left]
-            if right == size or self.merges.get((ids[left], ids[right]), (0, None))[1] != joined:
+            lowest, left = heapq.heappop(waiting)
+            if joined(left) != lowest:
                 continue
-            ids[left], ids[right], after[left] = joined, None, after[right]
-            if after[left] < size:
+            right = after[left]
+            ids[left], ids[right], after[left] = lowest, None, after[right]
+            if after[left] < end:
                 before[after[left]] = left
-                if merge := self.merges.get((joined, ids[after[left]])):
-                    heapq.heappush(waiting, (*merge, left))
-            if before[left] >= 0 and (merge := self.merges.get((ids[before[left]], joined))):
-                heapq.heappush(waiting, (*merge, before[left]))
-        return [token for token in ids if token is not None]
+            for changed in (before[left], left):
+                if (token := joined(changed)) is not None:
+                    heapq.heappush(waiting, (token, changed))
+        return np.array([token for token in ids if token is not None], dtype="<u4").tobytes()
+
+
+class Decoder:
+    """The bytes behind each id of a tokenizer file."""
+
+    def __init__(self, definition: bytes):
+        content = json.loads(definition)
+        byte_of = {character: byte for byte, character in enumerate(_byte_characters())}
+        self.bytes_of = {number: bytes(map(byte_of.__getitem__, token)) for token, number in content["model"]["vocab"].items()}
+        self.bytes_of |= {token["id"]: token["content"].encode() for token in content["added_tokens"]}
+
+    def decode(self, ids: bytes) -> str:
+        tokens = np.frombuffer(ids, dtype="<u4").tolist()
+        return b"".join(map(self.bytes_of.__getitem__, tokens)).decode(errors="replace")
 
 
 class LexiconEncoder:
-    """Encodes and decodes texts, with the ids of frequent words from a transducer file."""
+    """Encodes texts, with the ids of frequent words from a transducer file."""
 
     def __init__(self, definition: bytes, lexicon: str):
         self.table, self.lexicon = MergeTable(definition), Transducer(SparkFiles.get(lexicon))
@@ -107,25 +146,31 @@ class LexiconEncoder:
             if len(self.memo) > MEMO_WORDS:
                 self.memo.clear()
             new = list(set().union(*split).difference(self.memo))
-            for word, ids in zip(new, self.lexicon.find([word.encode() for word in new])):
-                if word in self.table.special:
-                    ids = [self.table.special[word]]
-                elif ids is None:
-                    ids = self.table.encode(word)
-                self.memo[word] = np.asarray(ids, dtype="<u4").tobytes()
+            found = self.lexicon.find([word.encode() for word in new])
+            self.memo.update((word, ids) for word, ids in zip(new, found) if ids is not None)
+            unseen = [word for word, ids in zip(new, found) if ids is None]
+            self.memo.update(zip(unseen, self.table.encode(unseen)))
+            self.memo.update((token, number.to_bytes(4, "little")) for token, number in self.table.special.items())
             for words in split:
                 yield b"".join(map(self.memo.__getitem__, words))
 
-    def decode(self, ids: bytes) -> str:
-        tokens = np.frombuffer(ids, dtype="<u4").tolist()
-        return b"".join(map(self.table.bytes_of.__getitem__, tokens)).decode(errors="replace")
-
 
 def frequent_words(docs: DataFrame, limit: int = LEXICON_WORDS) -> list[str]:
-    """The most frequent words behind a space in all texts, at most `limit` of them, with that space."""
-    words = docs.select(F.explode(F.split("text", " ")).alias("word"))
-    counted = words.where(F.length("word").between(1, LONGEST_WORD - 1)).groupBy("word").count()
-    return [f" {row['word']}" for row in counted.orderBy(F.desc("count"), "word").limit(limit).collect()]
+    """The most frequent words of all texts, at most `limit` of them, each behind a space.
+
+    Words are counted over all documents, and the counts are graded. Only whole grades are taken, so the driver
+    gets one row for each grade and the chosen words.
+    """
+    words = docs.select(F.explode(F.split("text", " ")).alias("word")).where(F.length("word").between(1, LONGEST_WORD - 1))
+    grade = F.floor(F.log2("count") * GRADES_PER_DOUBLING).alias("grade")
+    graded = stored(words.groupBy("word").count().where("count > 1").select("word", grade), "word-grades")
+    lowest, taken = None, 0
+    for row in sorted(graded.groupBy("grade").count().collect(), reverse=True):
+        taken += row["count"]
+        if taken > limit:
+            break
+        lowest = row["grade"]
+    return [f" {row['word']}" for row in graded.where(F.col("grade") >= F.lit(lowest)).select("word").collect()]
 
 
 def share_lexicon(docs: DataFrame, definition: bytes, limit: int = LEXICON_WORDS) -> str:
@@ -137,7 +182,7 @@ def share_lexicon(docs: DataFrame, definition: bytes, limit: int = LEXICON_WORDS
     words = frequent_words(docs, limit) or [" "]
     path = spark._jvm.org.apache.hadoop.fs.Path(f"{new_run_dir(spark, 'lexicon')}.words")
     file = path.getFileSystem(spark._jsc.hadoopConfiguration()).create(path)
-    file.write(bytearray(compile_words({word.encode(): table.encode(word) for word in words})))
+    file.write(bytearray(compile_words(dict(zip((word.encode() for word in words), table.encode(words))))))
     file.close()
     spark.sparkContext.addFile(path.toString())
     return path.getName()
@@ -168,15 +213,15 @@ def encode_with_lexicon(docs: DataFrame, definition: bytes, lexicon: str) -> Dat
     return docs.select("doc_id", "text").mapInPandas(encode, "doc_id long, ids binary")
 
 
-def decode_with_lexicon(encoded: DataFrame, definition: bytes, lexicon: str) -> DataFrame:
-    """The rows of encode_with_lexicon with `text`, what the ids stand for, special tokens included."""
+def decode_documents(encoded: DataFrame, definition: bytes) -> DataFrame:
+    """Rows of doc_id and `ids` with `text`, what the ids stand for, special tokens included."""
 
     def decode(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encoder = kept_in_worker(LexiconEncoder, definition, lexicon)
+        decoder = kept_in_worker(Decoder, definition)
         for batch in batches:
             for begin, end in blocks(batch["ids"].tolist()):
                 rows = batch.iloc[begin:end].astype({"doc_id": "Int64"})
-                yield rows.assign(text=[encoder.decode(ids) for ids in rows["ids"]])
+                yield rows.assign(text=[decoder.decode(ids) for ids in rows["ids"]])
 
     return encoded.select("doc_id", "ids").mapInPandas(decode, "doc_id long, ids binary, text string")
 
@@ -185,6 +230,6 @@ def check_lexicon_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     """Encode every document and decode it again: doc_id, n_tokens, ids_sha256 and decoded_sha256."""
     docs, definition = spark.read.parquet(f"{folder}/documents.parquet"), read_definition()
     lexicon = share_lexicon(docs, definition)
-    return decode_with_lexicon(encode_with_lexicon(docs, definition, lexicon), definition, lexicon).selectExpr(
+    return decode_documents(encode_with_lexicon(docs, definition, lexicon), definition).selectExpr(
         "doc_id", "length(ids) div 4 as n_tokens", "sha2(ids, 256) as ids_sha256", "sha2(text, 256) as decoded_sha256"
     )

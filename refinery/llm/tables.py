@@ -8,6 +8,7 @@ from typing import TypeVar
 
 import numpy as np
 import pandas as pd
+import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
 from refinery.workspace import new_run_dir
@@ -44,8 +45,9 @@ def kept_in_worker(make: Callable[..., Made], *definition: Hashable) -> Made:
 
 
 def free_worker() -> None:
-    """Let go of what an earlier operator kept in this Python worker."""
+    """Let go of what an earlier operator kept in this Python worker, and of memory that Arrow holds unused."""
     _kept.clear()
+    pa.default_memory_pool().release_unused()
 
 
 def free_name(name: str, columns: Iterable[str]) -> str:

@@ -12,8 +12,8 @@ from itertools import takewhile
 import numpy as np
 
 
-def compile_words(words: dict[bytes, list[int]]) -> bytes:
-    """The transducer of words, which must not be empty, and their ids, as a flat file."""
+def compile_words(words: dict[bytes, bytes]) -> bytes:
+    """The transducer of at least one word and their ids (little-endian unsigned 32-bit), as a flat file."""
     known: dict[tuple, int] = {}
     below: list[int] = []
     # States along the last word, each with its finished steps; a state is numbered once no word can add to it.
@@ -47,21 +47,24 @@ def compile_words(words: dict[bytes, list[int]]) -> bytes:
             numbers.append(place)
             place += below[target]
     first = np.cumsum([0, *(len(words[word]) for word in ordered)])
-    tokens = [token for word in ordered for token in words[word]]
-    parts = [np.array(part, dtype="<i8") for part in (keys, targets, numbers, final, first, tokens)]
-    return b"".join(part.tobytes() for part in (np.array([len(part) for part in parts], dtype="<i8"), *parts))
+    parts = [np.array(part, dtype="<i8") for part in (keys, targets, numbers, final, first)]
+    sizes = np.array([len(part) for part in parts], dtype="<i8")
+    return b"".join([*(part.tobytes() for part in (sizes, *parts)), *(words[word] for word in ordered)])
 
 
 class Transducer:
     """Looks many words up at once in a file that compile_words made; the file is mapped, not read."""
 
     def __init__(self, path: str):
-        data = np.memmap(path, dtype="<i8", mode="r")
-        self.keys, self.targets, self.numbers, self.final, self.first, self.tokens = np.split(data[6:], np.cumsum(data[:5]))
+        data = np.memmap(path, mode="r")
+        sizes = data[:40].view("<i8")
+        *parts, ids = np.split(data, np.cumsum([40, *(sizes * 8)]))[1:]
+        self.keys, self.targets, self.numbers, self.final, self.first = (part.view("<i8") for part in parts)
+        self.ids = memoryview(ids)
 
-    def find(self, words: list[bytes]) -> list[np.ndarray | None]:
+    def find(self, words: list[bytes]) -> list[bytes | None]:
         """The ids of each word, or None for words that were not compiled."""
-        found: list[np.ndarray | None] = [None] * len(words)
+        found: list[bytes | None] = [None] * len(words)
         text = np.frombuffer(b"".join(words), dtype=np.uint8)
         lengths = np.array([len(word) for word in words], dtype=np.int64)
         at = np.cumsum(lengths) - lengths
@@ -69,8 +72,10 @@ class Transducer:
         state, place = np.full(len(words), len(self.final) - 1), np.zeros(len(words), dtype=np.int64)
         while len(word):
             ended = lengths[word] == 0
-            for i, number in zip(word[ended & (self.final[state] == 1)], place[ended & (self.final[state] == 1)]):
-                found[i] = self.tokens[self.first[number] : self.first[number + 1]]
+            whole = ended & (self.final[state] == 1)
+            number = place[whole]
+            for i, begin, end in zip(word[whole].tolist(), self.first[number].tolist(), self.first[number + 1].tolist()):
+                found[i] = bytes(self.ids[begin:end])
             word, state, place = word[~ended], state[~ended], place[~ended]
             key = state << 8 | text[at[word]]
             step = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)

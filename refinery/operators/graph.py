@@ -25,7 +25,7 @@ def _checkpoint(df: DataFrame) -> DataFrame:
 
 
 def connected_components(edges: DataFrame, a: str, b: str) -> DataFrame:
-    """Connected components of an undirected graph given as pairs of long node ids.
+    """Connected components of an undirected graph given as pairs of node ids, numbers or text.
 
     Alternates two steps that only ever replace a node's edges by edges to smaller nodes: each node
     first hands its smallest neighbour to its larger neighbours, then links its smaller neighbours to

@@ -515,7 +515,7 @@ FROM rating_records WHERE user_id IS NOT NULL AND isbn IS NOT NULL
 GROUP BY user_id, isbn HAVING count(DISTINCT book_rating) >= 2
 """
 
-_NORM_ISBN = "replace(translate(isbn, ' -''\"', ''), 'x', 'X')"
+NORMAL_ISBN_SQL = "replace(translate(isbn, ' -''\"', ''), 'x', 'X')"
 
 ISBN_VALIDITY_REPORT_SQL = f"""
 WITH s AS (
@@ -524,7 +524,7 @@ WITH s AS (
         UNION ALL
         SELECT isbn, true, false FROM book_records WHERE isbn IS NOT NULL)
     GROUP BY isbn
-), n AS (SELECT isbn, in_books, in_ratings, {_NORM_ISBN} AS normalized FROM s)
+), n AS (SELECT isbn, in_books, in_ratings, {NORMAL_ISBN_SQL} AS normalized FROM s)
 SELECT isbn AS raw_isbn, normalized,
        CASE WHEN regexp_full_match(normalized, '[0-9]{{9}}[0-9X]') THEN
                  list_sum(list_transform(range(1, 11), lambda i:
@@ -546,7 +546,7 @@ SELECT user_id, isbn, book_rating,
 FROM rating_records
 """
 
-_ISBN_KEY = f"""CASE WHEN regexp_full_match(n, '[0-9]{{9}}[0-9X]') AND list_sum(list_transform(range(1, 11), lambda i:
+ISBN_KEY_SQL = f"""CASE WHEN regexp_full_match(n, '[0-9]{{9}}[0-9X]') AND list_sum(list_transform(range(1, 11), lambda i:
                    (CASE WHEN n[i] = 'X' THEN 10 ELSE n[i]::INTEGER END) * (11 - i))) % 11 = 0
              THEN '978' || n[1:9] || ((10 - list_sum(list_transform(range(1, 13), lambda i:
                    ('978' || n[1:9])[i]::INTEGER * (CASE WHEN i % 2 = 1 THEN 1 ELSE 3 END))) % 10) % 10)::VARCHAR
@@ -558,8 +558,8 @@ r AS (
     SELECT isbn, count(*) AS rating_rows FROM rating_records
     WHERE isbn IS NOT NULL AND isbn NOT IN (SELECT isbn FROM b) GROUP BY isbn
 ),
-rk AS (SELECT isbn AS raw_isbn, rating_rows, {_ISBN_KEY} AS key FROM (SELECT *, {_NORM_ISBN} AS n FROM r)),
-bk AS (SELECT isbn AS book_isbn, {_ISBN_KEY} AS key FROM (SELECT *, {_NORM_ISBN} AS n FROM b))
+rk AS (SELECT isbn AS raw_isbn, rating_rows, {ISBN_KEY_SQL} AS key FROM (SELECT *, {NORMAL_ISBN_SQL} AS n FROM r)),
+bk AS (SELECT isbn AS book_isbn, {ISBN_KEY_SQL} AS key FROM (SELECT *, {NORMAL_ISBN_SQL} AS n FROM b))
 SELECT raw_isbn, book_isbn, rating_rows FROM rk JOIN bk USING (key)
 """
 

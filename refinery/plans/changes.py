@@ -15,6 +15,7 @@ from refinery.operators.changes import (
     epoch_day,
     last_change_per_pair,
     one_per_event,
+    rating_versions,
     sessionize,
     valid_changes,
 )
@@ -89,6 +90,13 @@ def rating_change_summary(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def rating_history(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Every version of each rating with the time span it was valid, to read ratings as of any moment.
+
+    Late and repeated messages take their place by event time, so the order of arrival does not matter."""
+    return rating_versions(valid_changes(_updates(spark, sf_dir)))
+
+
 def merge_changes_into_table(spark: SparkSession, table: str, changes: DataFrame, root: str) -> None:
     """Merge the last valid change of every pair into a rating table.
 
@@ -166,3 +174,15 @@ WHERE NOT EXISTS (SELECT 1 FROM last l WHERE l.user_id = r.user_id AND l.isbn =
 UNION ALL
 SELECT user_id, isbn, book_rating FROM last WHERE action = 'rate'
 """
+
+RATING_HISTORY_SQL = f"""
+WITH e AS (
+    SELECT user_id, isbn, event_time, CASE WHEN action = 'rate' THEN book_rating END AS value FROM ({_VALID_SQL})
+    QUALIFY row_number() OVER (PARTITION BY user_id, isbn, event_time ORDER BY event_id DESC) = 1
+), turns AS (
+    SELECT * FROM e QUALIFY value IS DISTINCT FROM lag(value) OVER (PARTITION BY user_id, isbn ORDER BY event_time)
+), spans AS (
+    SELECT *, lead(event_time) OVER (PARTITION BY user_id, isbn ORDER BY event_time) AS valid_to FROM turns
+)
+SELECT user_id, isbn, value AS book_rating, event_time AS valid_from, valid_to FROM spans WHERE value IS NOT NULL
+"""

@@ -7,13 +7,24 @@ import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from refinery import presets
-from refinery.operators.layout import conform_schema, publish_table, read_range, with_range_bucket
-from refinery.plans.exports import DATASETS
+from refinery.operators.layout import (
+    NULL_PARTITION,
+    conform_schema,
+    overwrite_table,
+    partition_folders,
+    publish_table,
+    read_range,
+    with_range_bucket,
+)
+from refinery.operators.records import clean_books, stamp_ingested_at
+from refinery.plans.exports import DATASETS, read_exports
 from refinery.plans.staging import run_stage_books, run_stage_ratings, run_stage_readers
 from refinery.sources.csv import land_exports, read_csv_typed, read_landed_exports
+from refinery.sources.sinks import write_parquet
 from refinery.sources.tables import read_parquet_glob, read_table
 from refinery.workspace import new_run_dir
 
@@ -23,6 +34,7 @@ BOOKS_TABLE = "books_stg"
 READERS_TABLE = "users_stg"
 RATINGS_TABLE = "ratings_stg"
 BOOKS_YEARLY_TABLE = "books_data"
+BOOKS_WITHOUT_ISBN_TABLE = "books_without_isbn"
 
 
 def publish_books_table(
@@ -100,6 +112,42 @@ def readers_in_age_range(spark: SparkSession, sf_dir: str, low: int = 18, high:
     return read_range(spark, READERS_TABLE, presets.READER_AGE_BANDS, low, high)
 
 
+def merge_books_into_table(spark: SparkSession, exported: DataFrame, root: str, table: str = BOOKS_TABLE) -> None:
+    """Merge book export records (with the export_id of their file) into the published books table.
+
+    For each ISBN, exactly as typed, the rows that the newest file mentioning it holds replace all rows of the
+    table; new ISBNs are added and all other rows stay. Records without an ISBN match nothing and go to a side
+    table. Merging the same files again, or one by one in order, gives the same rows.
+
+    Only partitions that lose or gain rows are written anew, to a fresh folder. The table is pointed to them and
+    to the untouched ones in one last step, so a merge that stops halfway leaves it as it was."""
+    staged = stamp_ingested_at(clean_books(exported))
+    overwrite_table(spark, staged.where("isbn IS NULL"), BOOKS_WITHOUT_ISBN_TABLE, root)
+    newest = staged.where("isbn IS NOT NULL").groupBy("isbn").agg(F.max("export_id").alias("export_id"))
+    chosen = conform_schema(staged.join(newest, ["isbn", "export_id"], "left_semi"), presets.BOOKS_TABLE_SCHEMA)
+    path = write_parquet(with_range_bucket(chosen, presets.BOOKS_DECADES), f"{root}/incoming")
+    incoming, current = read_parquet_glob(spark, path), spark.table(table)
+
+    bucket, isbns = presets.BOOKS_DECADES.bucket_column, incoming.select("isbn").distinct()
+    leaving = current.join(isbns, "isbn", "left_semi").select(bucket)
+    touched = [row[0] for row in leaving.unionByName(incoming.select(bucket)).distinct().collect()]
+    rewritten = F.col(bucket).isin([value for value in touched if value is not None])
+    if None in touched:
+        rewritten = rewritten | F.col(bucket).isNull()
+    merged = current.where(rewritten).join(isbns, "isbn", "left_anti").select(*current.columns).unionByName(incoming)
+    names = {f"{bucket}={NULL_PARTITION if value is None else value}" for value in touched}
+    kept = {name: folder for name, folder in partition_folders(spark, table).items() if name not in names}
+    publish_table(spark, merged, table, root, [bucket], ["author"], kept_partitions=kept)
+
+
+def merge_book_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Publish book_records, then merge the book export files into the published table and read it back."""
+    publish_books(spark, sf_dir)
+    exported = read_exports(spark, sf_dir, "books", with_export_id=True)
+    merge_books_into_table(spark, exported, new_run_dir(spark, "merge_book_exports"))
+    return spark.table(BOOKS_TABLE)
+
+
 REFRESH_SCHEMA = StructType(
     [
         StructField("table_name", StringType()),

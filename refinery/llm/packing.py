@@ -37,7 +37,8 @@ _ID = np.dtype("<u4")
 class WordTokenizer:
     """Encodes texts word by word with a memo, for tokenizers that drop white space between pieces."""
 
-    def __init__(self, definition: bytes):
+    def __init__(self, definition: bytes, memo_words: int = MEMO_WORDS):
+        self.memo_words = memo_words
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_str(definition.decode())
         self.tokenizer.encode_special_tokens = True
@@ -81,7 +82,7 @@ class WordTokenizer:
             split = [
                 [text] if any(mark in text for mark in "\x1c\x1d\x1e\x1f") else text.split() for text in texts[begin:end]
             ]
-            if len(self.memo) > MEMO_WORDS:
+            if len(self.memo) > self.memo_words:
                 self.memo.clear()
             self._learn(list(set().union(*split).difference(self.memo)))
             for words in split:
@@ -176,18 +177,21 @@ def read_tokenizer(path: str | None = None) -> bytes:
         return file.read()
 
 
-def pack_documents(docs: DataFrame, definition: bytes, window: int = WINDOW, end_id: int = END_ID) -> DataFrame:
+def pack_documents(
+    docs: DataFrame, definition: bytes, window: int = WINDOW, end_id: int = END_ID, memo_words: int = MEMO_WORDS
+) -> DataFrame:
     """Tokenize documents, close each with `end_id` and pack them into windows of at most `window` ids.
 
     Takes `doc_id` (long) and `text`; other columns are ignored. Returns one row per piece: doc_id,
     start (the document's ids before it), length, ids (binary, little-endian unsigned 32-bit),
     doc_tokens, sequence_id and offset (position in the window, without gaps). A NULL or empty text is
     its end id alone; repeated rows are packed as often as they come. Windows are filled within a task,
-    so sequence ids are unique but not consecutive.
+    so sequence ids are unique but not consecutive. A Python worker keeps the ids of up to `memo_words` words,
+    at about 200 bytes each; fewer save memory and cost time.
     """
 
     def pack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        tokenizer, packer = kept_in_worker(WordTokenizer, definition), Packer(window)
+        tokenizer, packer = kept_in_worker(WordTokenizer, definition, memo_words), Packer(window)
         end = np.array([end_id], dtype=_ID).tobytes()
         next_id = TaskContext.get().partitionId() << 40
         columns = ["doc_id", "start", "length", "ids", "doc_tokens", "sequence_id", "offset"]

@@ -17,6 +17,9 @@ from refinery.llm.simhash import near_duplicate_groups
 from refinery.llm.substrings import without_repeated_spans
 from refinery.llm.tables import free_name, stored
 
+#: Words whose ids a Python worker keeps while packing.
+MEMO_WORDS = 200_000
+
 
 def keep_identified_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language: those without text or without a single letter."""
@@ -49,8 +52,10 @@ def cut_repeated_passages(spark: SparkSession, docs: DataFrame, sf_dir: str) ->
 
 
 def pack_windows(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Tokenize the documents and pack them into windows of 4096 ids."""
-    return pack_documents(docs, read_tokenizer())
+    """Tokenize the documents and pack them into windows of 4096 ids.
+
+    The other stages run in the same Python workers, so these keep a small memo of words."""
+    return pack_documents(docs, read_tokenizer(), memo_words=MEMO_WORDS)
 
 
 STAGES = [

@@ -73,12 +73,17 @@ class MergeTable:
 
     def encode(self, words: list[str]) -> list[bytes]:
         """The ids of words without special tokens, as little-endian unsigned 32-bit integers."""
-        split = [self._pieces(word) for word in words]
-        pieces = list(set().union(*split))
-        short = [piece for piece in pieces if len(piece) <= LONG_PIECE]
-        ids = dict(zip(short, merge_pieces(short, self.of_byte, self.pairs)))
-        ids |= {piece: self._merge_long(piece) for piece in pieces if len(piece) > LONG_PIECE}
-        return [b"".join(map(ids.__getitem__, one)) for one in split]
+        pieces, ends = [], []
+        for word in words:
+            pieces += self._pieces(word)
+            ends.append(len(pieces))
+        long = {at: self._merge_long(piece) for at, piece in enumerate(pieces) if len(piece) > LONG_PIECE}
+        for at in long:
+            pieces[at] = b"."
+        ids = merge_pieces(pieces, self.of_byte, self.pairs)
+        for at, merged in long.items():
+            ids[at] = merged
+        return [ids[begin] if end == begin + 1 else b"".join(ids[begin:end]) for begin, end in zip([0, *ends], ends)]
 
     def _merge_long(self, piece: bytes) -> bytes:
         """The same merges with the pairs in a heap, so that the time grows with the length and not with its square."""

@@ -7,6 +7,8 @@ digest before it; one whose last digest is an inner digest of another is an earl
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,7 @@ from refinery.llm.tables import stored
 
 #: How a turn is written; the two places take the role and the text.
 TURN_TEMPLATE = "<|im_start|>%s\n%s<|im_end|>\n"
+MARKER = re.compile(r"<\|.*?\|>")
 
 
 def _turns() -> Column:
@@ -48,10 +51,21 @@ def longest_snapshots(turns: DataFrame) -> DataFrame:
     return distinct.join(inner, "digest", "left_anti").select("conv_id", "n_turns")
 
 
+def _without_markers(text: Column, template: str) -> Column:
+    """A role or text in which the template's markers are broken by a space, so that it cannot end its turn."""
+    for marker in sorted(set(MARKER.findall(template))):
+        text = F.replace(text, F.lit(marker), F.lit(f"{marker[0]} {marker[1:]}"))
+    return text
+
+
 def render_conversations(turns: DataFrame, template: str = TURN_TEMPLATE) -> DataFrame:
-    """conv_id, n_turns and text of each conversation that longest_snapshots keeps."""
+    """conv_id, n_turns and text of each conversation that longest_snapshots keeps.
+
+    Markers of the template (`<|name|>`) that a role or text holds get a space behind their first character."""
     kept = longest_snapshots(turns)
-    lines = F.transform("turns", lambda turn: F.format_string(template, turn["role"], turn["text"]))
+    lines = F.transform(
+        "turns", lambda turn: F.format_string(template, *(_without_markers(turn[part], template) for part in ("role", "text")))
+    )
     return (
         turns.select("conv_id", "turn", "role", "text")
         .join(kept.select("conv_id"), "conv_id", "left_semi")

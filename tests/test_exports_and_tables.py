@@ -240,3 +240,13 @@ def test_csv_dialect_cases(spark, tmp_path):
         ],
         key=repr,
     )
+
+
+def test_inferred_types_follow_the_values(spark, tmp_path):
+    from refinery.sources.csv import read_csv_by_header
+
+    (tmp_path / "books.csv").write_text('ISBN,Year,Price,Title\n0195153448,2002,1.5,"A ""quoted""\nname"\n0002005018,,2,7\n')
+    inferred = dict(read_csv_by_header(spark, str(tmp_path), infer_types=True).dtypes)
+    assert inferred == {"ISBN": "int", "Year": "int", "Price": "double", "Title": "string"}
+    kept = read_csv_by_header(spark, str(tmp_path))
+    assert set(dict(kept.dtypes).values()) == {"string"} and kept.first()["ISBN"] == "0195153448"

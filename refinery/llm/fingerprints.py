@@ -11,6 +11,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from refinery.llm.tables import stored
+
 SHINGLE_WORDS = 5
 SKETCH_SIZE = 128
 RANGES = 256
@@ -80,14 +82,16 @@ def with_next_document(docs: DataFrame, ranges: int = RANGES, range_rows: int =
     low, high = (F.coalesce(F.get(cuts, number - back), at).cast("double") for back in (1, 0))
     part = F.least(F.floor((at - low) * widths / (high - low + 1)), F.lit(widths - 1))
     placed = docs.withColumn("range", (number * widths + part).cast("int"))
-    first = placed.groupBy("range").agg(F.min(at).alias("first_id"))
-    heads = [(row["range"], row["first_id"]) for row in first.collect()]
-    before = {number: previous for (number, _), (previous, _) in zip(sorted(heads), [sorted(heads)[-1], *sorted(heads)])} if heads else {}
-    visits = docs.sparkSession.createDataFrame(
-        [(first_id, before[number]) for number, first_id in heads], "first_id long, range int"
-    )
+    # The range before each one: in the same cut, or else the last range of the cut before (the first follows the last).
+    first = placed.groupBy("range").agg(F.min(at).alias("first_id")).withColumn("cut", F.floor(F.col("range") / widths))
+    first = stored(first, "first-documents")
+    last = [row["last"] for row in first.groupBy("cut").agg(F.max("range").alias("last")).orderBy("cut").collect()]
+    ends = F.filter(F.lit(last).cast("array<int>"), lambda end: end < F.col("range"))
+    previous = F.coalesce(F.try_element_at(ends, F.lit(-1)), F.lit(max(last, default=0)))
+    earlier = F.lag("range").over(Window.partitionBy("cut").orderBy("range"))
+    visits = stored(first.select("first_id", F.coalesce(earlier, previous).alias("range")), "visits")
     guests = (
-        docs.join(F.broadcast(visits), at == F.col("first_id"))
+        docs.join(visits, at == F.col("first_id"))
         .groupBy("range", "doc_id")
         .agg(F.min("text").alias("text"))
         .select("doc_id", "text", "range", F.lit(True).alias("guest"))

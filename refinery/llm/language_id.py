@@ -33,6 +33,7 @@ FAMILIES = {
 UNDETERMINED = "und"
 #: Labelled documents that the machines learn from, per language.
 SAMPLE_PER_LANGUAGE = 400
+CANDIDATES_PER_PLACE = 8
 BUCKETS = 1 << 12
 PASSES = 20
 
@@ -145,7 +146,11 @@ def train_language_model(labelled: DataFrame, per_language: int = SAMPLE_PER_LAN
     """
     spark = labelled.sparkSession
     ids = labelled.where("lang is not null and text is not null").select("doc_id", "lang")
-    ranked = ids.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")))
+    # Only ids with small hashes are ranked: several times as many as are wanted, however common the language.
+    rows = F.broadcast(ids.groupBy("lang").agg(F.count(F.lit(1)).alias("rows")))
+    share = (F.xxhash64("doc_id").cast("double") + 2.0**63) / 2.0**64
+    few = ids.join(rows, "lang").where(share * F.col("rows") <= CANDIDATES_PER_PLACE * per_language).select("doc_id", "lang")
+    ranked = few.withColumn("place", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")))
     chosen = ranked.where(F.col("place") <= per_language).select(F.col("doc_id").alias("id"), F.col("lang").alias("label"))
     sample = labelled.join(F.broadcast(chosen), F.col("doc_id").eqNullSafe(F.col("id")) & (F.col("lang") == F.col("label")))
 

@@ -1,9 +1,10 @@
 """Balanced shards by histogram sort.
 
-Rows are ordered by a hash of their id and text, which mixes sources and spreads copies. Each round
-counts, over all partitions, the exact bytes below a set of probe keys and narrows the range that
-holds each shard boundary; when every boundary is close enough to its target, the rows are exchanged
-once. Only the hash and the size of each row are read by the rounds.
+Rows are ordered by a hash of their text and then of their id, which mixes sources and keeps equal texts
+side by side. Each round counts, over all partitions, the exact bytes below a set of probe keys and narrows
+the range that holds each shard boundary. When every boundary is close enough to its target, boundaries
+inside a group of equal texts move to its nearer end, unless the group is too large for that, and the rows
+are exchanged once. Only the hash and the size of each row are read by the rounds.
 """
 
 from __future__ import annotations
@@ -12,7 +13,7 @@ from collections.abc import Callable, Iterator
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery.llm.tables import stored
@@ -20,7 +21,11 @@ from refinery.llm.tables import stored
 SHARDS = 24
 TOLERANCE = 0.001
 PROBES = 31
-CELL_ROWS = 200_000
+#: How far a boundary may move to keep equal texts together, as a share of a shard's bytes.
+GROUP_SLACK = 0.01
+CELL_ROWS = 10_000
+#: Low bits of a position, which come from the id; the bits above them come from the text.
+ID_BITS = 24
 
 _LOWEST, _HIGHEST = -(2**63), 2**63 - 1
 
@@ -40,6 +45,15 @@ def _histogram(probes: np.ndarray) -> Callable[[Iterator[pd.DataFrame]], Iterato
     return count
 
 
+def _bytes_below(keys: DataFrame, probes: list[int]) -> list[tuple[int, int, int]]:
+    """Each of the ascending probes with the bytes and the rows of (position, size) below it."""
+    counted = keys.mapInPandas(_histogram(np.array(probes, dtype=np.int64)), "interval int, size long, rows long")
+    found = np.zeros((len(probes) + 1, 2), dtype=np.int64)
+    for row in counted.groupBy("interval").agg(F.sum("size").alias("size"), F.sum("rows").alias("rows")).collect():
+        found[row["interval"]] = row["size"], row["rows"]
+    return [(probe, int(size), int(rows)) for probe, (size, rows) in zip(probes, np.cumsum(found, axis=0))]
+
+
 def find_splitters(keys: DataFrame, shards: int, tolerance: float = TOLERANCE) -> list[int]:
     """Keys that cut rows of (position, size) into shards of near equal size.
 
@@ -62,51 +76,60 @@ def find_splitters(keys: DataFrame, shards: int, tolerance: float = TOLERANCE) -
         probes = sorted(
             {low[i][0] + (high[i][0] - low[i][0]) * step // (PROBES + 1) for i in wanted for step in range(1, PROBES + 1)}
         )
-        counted = keys.mapInPandas(_histogram(np.array(probes, dtype=np.int64)), "interval int, size long, rows long")
-        found = np.zeros((len(probes) + 1, 2), dtype=np.int64)
-        for row in counted.groupBy("interval").agg(F.sum("size").alias("size"), F.sum("rows").alias("rows")).collect():
-            found[row["interval"]] = row["size"], row["rows"]
-        below = np.cumsum(found, axis=0)
-        points = [(probe, int(size), int(rows)) for probe, (size, rows) in zip(probes, below)]
+        points = _bytes_below(keys, probes)
         for i in wanted:
             low[i] = max([low[i], *(point for point in points if point[1] <= targets[i])])
             high[i] = min([high[i], *(point for point in points if point[1] > targets[i])])
     return [min(low[i], high[i], key=lambda point, i=i: abs(point[1] - targets[i]))[0] for i in range(len(targets))]
 
 
+def keep_groups_whole(keys: DataFrame, splitters: list[int], slack: float = GROUP_SLACK) -> list[int]:
+    """Splitters moved to the nearer end of the group of equal texts that they cut.
+
+    A splitter stays where it is if the move would leave it further from its target than `slack` of a shard's
+    size and than one and a half of the group's rows. So pairs and triples stay whole in tables of any size, and
+    otherwise only a group that is large beside a shard is cut.
+    """
+    total = keys.agg(F.coalesce(F.sum("size"), F.lit(0))).first()[0]
+    ends = [(at >> ID_BITS << ID_BITS, min((at >> ID_BITS) + 1 << ID_BITS, _HIGHEST)) for at in splitters]
+    below = {probe: (size, rows) for probe, size, rows in _bytes_below(keys, sorted({end for pair in ends for end in pair}))}
+    share, moved = total / (len(splitters) + 1), []
+    for number, (splitter, pair) in enumerate(zip(splitters, ends), start=1):
+        (first_size, first_rows), (last_size, last_rows) = (below[end] for end in pair)
+        row = (last_size - first_size) / max(last_rows - first_rows, 1)
+        away, end = min((abs(below[end][0] - share * number), end) for end in pair)
+        moved.append(end if away <= max(slack * share, 1.5 * row) else splitter)
+    return moved
+
+
 def shard_documents(docs: DataFrame, shards: int = SHARDS, tolerance: float = TOLERANCE) -> DataFrame:
     """Put every document into one of `shards` shards with near equal bytes.
 
     Takes `doc_id` (long), `text` and any other columns, and returns them with size (UTF-8 bytes of
     the text plus eight for the id), shard (from 0) and slot (the row's place in its shard, from 0
     without gaps); columns of these names in the input are replaced. A NULL text has no bytes. Rows
-    that are equal in doc_id and text stay together.
+    with equal texts share a shard, unless they are too many for shards of near equal size.
     """
-    placed = docs.withColumns(
-        {"size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8, "slot": F.xxhash64("doc_id", "text")}
-    )
+    position = F.shiftleft(F.shiftright(F.xxhash64("text"), ID_BITS), ID_BITS) + F.shiftrightunsigned(F.xxhash64("doc_id"), 64 - ID_BITS)
+    placed = docs.withColumns({"size": F.coalesce(F.octet_length("text"), F.lit(0)).cast("long") + 8, "slot": position})
     keys = stored(placed.select(F.col("slot").alias("position"), "size"), "shard-keys")
     splitters = find_splitters(keys, shards, tolerance)
-
-    def shard_of(position):
-        return sum(((position >= splitter).cast("int") for splitter in splitters), F.lit(0))
-
-    # Slots are numbered within cells of the hash range, each after the rows of the cells before it.
-    bits = max(1, (keys.count() // CELL_ROWS).bit_length() + 5)
-    cells = keys.select(shard_of(F.col("position")).alias("shard"), F.shiftright("position", 64 - bits).alias("cell"))
-    before = Window.partitionBy("shard").orderBy("cell").rowsBetween(Window.unboundedPreceding, -1)
-    first = cells.groupBy("shard", "cell").agg(F.count(F.lit(1)).alias("rows")).select(
-        F.struct("shard", "cell").alias("at"), F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rows")
-    )
-    starts = {(row["at"]["shard"], row["at"]["cell"]): row["rows"] for row in first.collect()}
-    offsets = docs.sparkSession.createDataFrame(
-        [(shard, cell, rows) for (shard, cell), rows in starts.items()], "s int, c long, rows_before long"
-    )
-    row = placed.select(F.struct(*placed.columns).alias("row"), F.col("slot").alias("position")).withColumns(
-        {"s": shard_of(F.col("position")), "c": F.shiftright("position", 64 - bits)}
-    )
-    order = Window.partitionBy("s", "c").orderBy("position", "row.doc_id")
-    numbered = row.withColumn("place", F.row_number().over(order) - 1).join(F.broadcast(offsets), ["s", "c"])
+    if splitters:
+        splitters = keep_groups_whole(keys, splitters)
+
+    def cell_of(position: Column) -> list[Column]:
+        """Shard and cell of a position; cells are dealt by id, so that copies of one text fill many."""
+        shard = sum(((position >= splitter).cast("int") for splitter in splitters), F.lit(0))
+        return [shard.alias("s"), (position.bitwiseAND(2**ID_BITS - 1) % cells).alias("c")]
+
+    # Slots are numbered within the cells of a shard, each after the rows of the cells before it.
+    cells = keys.count() // (shards * CELL_ROWS) + 1
+    before = Window.partitionBy("s").orderBy("c").rowsBetween(Window.unboundedPreceding, -1)
+    sizes = keys.select(*cell_of(F.col("position"))).groupBy("s", "c").agg(F.count(F.lit(1)).alias("rows"))
+    offsets = stored(sizes.select("s", "c", F.coalesce(F.sum("rows").over(before), F.lit(0)).alias("rows_before")), "shard-cells")
+    row = placed.select(F.struct(*placed.columns).alias("row"), *cell_of(F.col("slot")))
+    order = Window.partitionBy("s", "c").orderBy("row.slot", "row.doc_id")
+    numbered = row.withColumn("place", F.row_number().over(order) - 1).join(offsets, ["s", "c"])
     kept = [F.col(f"row.`{name}`") for name in placed.columns if name not in ("shard", "slot")]
     return numbered.select(*kept, F.col("s").alias("shard"), (F.col("place") + F.col("rows_before")).alias("slot"))
 

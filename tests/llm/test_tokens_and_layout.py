@@ -81,3 +81,14 @@ def test_shards_have_near_equal_bytes_and_gapless_slots(documents):
     crc = lambda frame: sorted((s, k, crc32((t or "").encode())) for s, k, t in zip(frame["shard"], frame["slot"], frame["text"]))
     assert crc(placed) == crc(again)
     assert shard_documents(documents([]), 7).collect() == []
+
+
+def test_equal_texts_share_a_shard_unless_they_are_too_many(documents):
+    rows = [(i, f"text {i // 3}") for i in range(6000)] + [(i, "copied by a third of all") for i in range(6000, 9000)]
+    placed = shard_documents(documents(rows), 5).toPandas()
+    sizes = placed.groupby("shard")["size"].sum()
+    assert len(sizes) == 5 and sizes.max() - sizes.min() < 0.06 * sizes.mean()
+    shards = placed.groupby("text")["shard"].nunique()
+    assert shards.pop("copied by a third of all") > 1 and (shards == 1).all()
+    for _, shard in placed.groupby("shard"):
+        assert sorted(shard["slot"]) == list(range(len(shard)))

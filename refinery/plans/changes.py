@@ -3,7 +3,7 @@ rating records."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from refinery import presets
@@ -97,6 +97,30 @@ def rating_history(spark: SparkSession, sf_dir: str) -> DataFrame:
     return rating_versions(valid_changes(_updates(spark, sf_dir)))
 
 
+def reader_retention(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """What share of the readers who first rated in a week still rate in each week after it.
+
+    Weeks start on Monday, UTC. Each cohort has a row for every week up to the last in which anyone rated."""
+    rated = _events(spark, sf_dir).where("action = 'rate'")
+    weeks = rated.select("user_id", F.trunc(epoch_day("event_time"), "week").alias("week"))
+    readers = weeks.groupBy("user_id").agg(F.collect_set("week").alias("weeks"))
+    active = readers.select(F.array_min("weeks").alias("cohort_week"), F.explode("weeks").alias("week"))
+    counted = active.groupBy("cohort_week", "week").agg(F.count(F.lit(1)).alias("active"))
+    # From here on there is one row per pair of weeks at most.
+    later = (F.datediff("week", "cohort_week") / 7).cast("int")
+    cohorts = counted.groupBy("cohort_week").agg(
+        F.map_from_entries(F.collect_list(F.struct(later, "active"))).alias("active"), F.max("week").alias("last")
+    )
+    last = F.max("last").over(Window.partitionBy(F.lit(0)))
+    ahead = F.sequence(F.lit(0), (F.datediff(F.col("last"), "cohort_week") / 7).cast("int"))
+    grid = cohorts.withColumn("last", last).select("cohort_week", "active", F.explode(ahead).alias("weeks_later"))
+    found = F.coalesce(F.try_element_at("active", F.col("weeks_later")), F.lit(0))
+    readers_of_cohort = F.try_element_at("active", F.lit(0))
+    return grid.select(
+        "cohort_week", "weeks_later", readers_of_cohort.alias("readers"), found.alias("active"), (found / readers_of_cohort).alias("share")
+    )
+
+
 def merge_changes_into_table(spark: SparkSession, table: str, changes: DataFrame, root: str) -> None:
     """Merge the last valid change of every pair into a rating table.
 
@@ -186,3 +210,17 @@ WITH e AS (
 )
 SELECT user_id, isbn, value AS book_rating, event_time AS valid_from, valid_to FROM spans WHERE value IS NOT NULL
 """
+
+READER_RETENTION_SQL = f"""
+WITH e AS (
+    SELECT DISTINCT user_id, date_trunc('week', (event_time AT TIME ZONE 'UTC')::DATE)::DATE AS week
+    FROM ({_VALID_SQL}) WHERE action = 'rate'
+), c AS (SELECT *, min(week) OVER (PARTITION BY user_id) AS cohort_week FROM e),
+s AS (SELECT cohort_week, count(DISTINCT user_id) AS readers FROM c GROUP BY 1),
+g AS (
+    SELECT cohort_week, readers, unnest(range(0, ((SELECT max(week) FROM e) - cohort_week) // 7 + 1))::INTEGER AS weeks_later FROM s
+)
+SELECT g.cohort_week, weeks_later, readers, count(c.user_id) AS active, count(c.user_id) / readers AS share
+FROM g LEFT JOIN c ON c.cohort_week = g.cohort_week AND c.week = g.cohort_week + 7 * weeks_later
+GROUP BY g.cohort_week, weeks_later, readers
+"""

@@ -7,7 +7,9 @@ from pyspark.sql import functions as F
 
 from refinery import presets
 from refinery.functions.buckets import range_bucket
+from refinery.operators.attributes import resolve_per_key
 from refinery.operators.locations import build_country_lookup, country_part, location_parts, lookup_join
+from refinery.operators.release import release_groups
 from refinery.plans.staging import staged_readers_from
 from refinery.sources.tables import read_table
 
@@ -16,6 +18,8 @@ from refinery.sources.tables import read_table
 SKETCH_RSD = 0.01
 # Quantile sketch accuracy: rank error at most n / QUANTILE_ACCURACY.
 QUANTILE_ACCURACY = 10_000
+# Fewest readers that a combination of place and age may stand for outside.
+RELEASED_READERS = 10
 
 
 def readers_by_location(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -120,6 +124,20 @@ def approx_age_quantiles(spark: SparkSession, sf_dir: str) -> DataFrame:
     )
 
 
+def release_readers(spark: SparkSession, sf_dir: str, least: int = RELEASED_READERS) -> DataFrame:
+    """Readers per country, region, city and ten-year age band, to share outside.
+
+    Where a combination has fewer than `least` readers, its city is hidden, then region, age band and country,
+    until it has enough; what is left then is withheld. Rows of a reader that disagree make a value unknown."""
+    unknown = F.lit(presets.UNKNOWN_LABEL)
+    places = {"country": unknown, "region": unknown, "city": unknown}
+    readers = resolve_per_key(staged_readers_from(spark, sf_dir), "user_id", {**places, "age": F.lit(None).cast("int")})
+    decade = (F.floor(F.col("age") / 10) * 10).cast("string")
+    plausible = F.col("age").between(presets.AGE_ANOMALY_LOW, presets.AGE_ANOMALY_HIGH)
+    banded = readers.select(*places, F.when(plausible, decade).otherwise(unknown).alias("age_band"))
+    return release_groups(banded, banded.columns, ["city", "region", "age_band", "country"], least, "readers")
+
+
 # ---------------------------------------------------------------------------------------------
 # Expected-result SQL (DuckDB) for staged readers and the exact reports, used by tests.
 

@@ -35,5 +35,6 @@ def one_mistake_apart(typed: DataFrame, meant: DataFrame, typed_text: str, meant
     a, b = F.col("_typed.at"), F.col("_meant.at")
     swapped = (F.abs(a - b) == 1) & (F.col("_typed.gone") == F.col("_meant.gone"))
     single = (a == 0) | (b == 0) | (a == b) | swapped
-    pairs = left.join(right, "_rest").where(single & (F.col(typed_text) != F.col(meant_text)))
+    # Shortened texts are many times the size that Spark expects of them, so neither side may be broadcast.
+    pairs = left.join(right.hint("merge"), "_rest").where(single & (F.col(typed_text) != F.col(meant_text)))
     return pairs.select(*typed.columns, *meant.columns)

@@ -35,6 +35,13 @@ def test_one_mistake_is_one_edit_and_nothing_more(spark):
     assert {tuple(row) for row in found} == {(a, b) for a in texts for b in texts if a in edits(b, "ab")}
 
 
+def test_shortened_texts_are_never_broadcast(spark):
+    texts = spark.range(100).selectExpr("cast(id AS string) AS typed")
+    found = one_mistake_apart(texts, texts.toDF("meant"), "typed", "meant")
+    found.collect()
+    assert "Broadcast" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_repaired_ratings_are_written_with_their_book(spark):
     books = spark.createDataFrame([("0-306-40615-2",), ("9780306406157",), ("9791090636071",), (None,)], "isbn string")
     # Made-up ratings: a swap, a lost digit, a letter for a digit in the long form, a valid ISBN of no book, and noise.

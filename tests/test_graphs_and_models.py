@@ -195,3 +195,9 @@ def test_similar_items_match_all_pairs_with_busy_readers(spark, block_books):
         expected += [(isbn, n + 1, other, common, -s) for n, (s, other, common) in enumerate(sorted(near)[:10])]
     assert len(expected) > 100
     assert sorted((r.isbn, r["rank"], r.neighbor_isbn, r.common_raters, round(r.similarity, 9)) for _, r in got.iterrows()) == expected
+
+
+def test_factors_do_not_hold_the_shuffles_of_all_iterations(spark):
+    ratings = spark.createDataFrame([(u, i, float(u * i % 10)) for u in range(9) for i in range(9) if (u + i) % 3], "user_ix int, item_ix int, rating float")
+    behind = [models.train_als(ratings, iterations=n)[1].userFactors.rdd._jrdd.rdd().toDebugString().count("ShuffledRDD") for n in (2, 6)]
+    assert behind[0] == behind[1]

@@ -232,9 +232,12 @@ def decode_documents(encoded: DataFrame, definition: bytes) -> DataFrame:
 
 
 def check_lexicon_round_trip(spark: SparkSession, folder: str) -> DataFrame:
-    """Encode every document and decode it again: doc_id, n_tokens, ids_sha256 and decoded_sha256."""
+    """Encode every document and decode it again: doc_id, n_tokens, ids_sha256 and decoded_sha256.
+
+    The ids are stored in between, so that no machine runs encoders and decoders at the same time."""
     docs, definition = spark.read.parquet(f"{folder}/documents.parquet"), read_definition()
     lexicon = share_lexicon(docs, definition)
-    return decode_documents(encode_with_lexicon(docs, definition, lexicon), definition).selectExpr(
+    encoded = stored(encode_with_lexicon(docs, definition, lexicon), "lexicon-ids")
+    return decode_documents(encoded, definition).selectExpr(
         "doc_id", "length(ids) div 4 as n_tokens", "sha2(ids, 256) as ids_sha256", "sha2(text, 256) as decoded_sha256"
     )

@@ -65,3 +65,8 @@ def test_words_with_equal_endings_share_states():
 def test_every_document_comes_back(spark, sf_small):
     texts = {row["doc_id"]: row["hash"] for row in spark.read.parquet(f"{sf_small}/documents.parquet").selectExpr("doc_id", "sha2(coalesce(text, ''), 256) as hash").collect()}
     assert {row["doc_id"]: row["decoded_sha256"] for row in check_lexicon_round_trip(spark, sf_small).collect()} == texts
+
+
+def test_no_machine_encodes_and_decodes_at_once(spark, sf_small):
+    plan = check_lexicon_round_trip(spark, sf_small)._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("MapInPandas") == 1

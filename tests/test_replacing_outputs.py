@@ -1,5 +1,6 @@
 """Outputs that an earlier process wrote are replaced, and failures on the way leave them as they were."""
 
+import os
 import subprocess
 import sys
 
@@ -12,6 +13,7 @@ from refinery.operators.profile import distinct_count_expr
 from refinery.plans.exports import audit_landed_exports
 from refinery.plans.models import popular_unrated
 from refinery.plans.ratings import sample_ratings, split_valid_ratings
+from refinery.sources import sinks
 from refinery.sources.csv import land_exports, read_csv_by_header
 from refinery.sources.sinks import read_latest_parquet, write_parquet
 from refinery.workspace import latest_version, new_run_dir
@@ -97,3 +99,17 @@ def test_popular_books_skip_what_a_reader_has_seen(spark):
     assert sorted((r["user_id"], r["rank"], r["isbn"]) for r in found) == [
         (1, 1, "1"), (1, 2, "3"), (1, 3, "4"), (2, 1, "0"), (2, 2, "1"), (2, 3, "2")
     ]
+
+
+def test_single_file_is_copied_without_shuffling_rows(spark, tmp_path, monkeypatch):
+    plans, write = [], sinks.write_parquet
+
+    def noted(df, folder):
+        plans.append(df._jdf.queryExecution().executedPlan().toString())
+        return write(df, folder)
+
+    monkeypatch.setattr(sinks, "write_parquet", noted)
+    folder = sinks.write_parquet_single_file(spark.range(100, numPartitions=4), str(tmp_path / "rows"))
+    assert spark.read.parquet(folder).count() == 100
+    assert len([name for name in os.listdir(folder) if name.endswith(".parquet")]) == 1
+    assert not any("Exchange" in plan for plan in plans)

@@ -7,7 +7,13 @@ per-file header exactly as it would for files delivered by the export site.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+import os
+import uuid
+from collections.abc import Callable, Iterable, Iterator
+from contextlib import contextmanager
+from urllib.parse import quote
+
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StructField, StructType
 
@@ -26,16 +32,43 @@ def _spread(df: DataFrame) -> DataFrame:
     return df
 
 
+def _write_files(folder: str, keys: list[str]) -> Callable[[Iterable[Row]], None]:
+    """Writes each row's content as a file below a mounted folder, in one folder per key."""
+
+    def write(rows: Iterable[Row]) -> None:
+        for row in rows:
+            place = os.path.join(folder, *(f"{key}={quote(str(row[key]), safe='')}" for key in keys))
+            os.makedirs(place, exist_ok=True)
+            # A file gets its name once it is complete, so a task that is stopped or run twice leaves no half file.
+            unfinished = os.path.join(place, f".{uuid.uuid4().hex}")
+            with open(unfinished, "w", encoding="utf-8", newline="") as file:
+                file.write(row["content"] + "\n")
+            os.replace(unfinished, os.path.join(place, "export.csv"))
+
+    return write
+
+
+def _land(rows: DataFrame, keys: list[str], folder: str) -> str:
+    """Write each row's content as its own file, in the task that holds the row.
+
+    On a mounted folder tasks write the files themselves: Hadoop's local file system starts a process for each new
+    file to set its permissions, which takes far longer than writing it. Other file systems get them from Spark."""
+    spark, rows = rows.sparkSession, _spread(rows)
+    path = spark._jvm.org.apache.hadoop.fs.Path(folder)
+    target = path.getFileSystem(spark._jsc.hadoopConfiguration()).makeQualified(path).toUri()
+    if target.getScheme() == "file":
+        os.makedirs(target.getPath())
+        rows.foreachPartition(_write_files(target.getPath(), keys))
+    else:
+        rows.write.partitionBy(*keys).text(folder)
+    return folder
+
+
 def land_all_exports(exports: DataFrame, folder: str) -> str:
     """Write every export, of every dataset, as its own file under
     `folder/dataset=<name>/export_id=<id>/` in one parallel write, and return the folder."""
     rows = exports.select("dataset", F.col("export_id").cast("bigint").alias(EXPORT_PARTITION), "content")
-    (
-        _spread(rows)
-        .write.partitionBy("dataset", EXPORT_PARTITION)
-        .text(folder)
-    )
-    return folder
+    return _land(rows, ["dataset", EXPORT_PARTITION], folder)
 
 
 def land_exports(exports: DataFrame, dataset: str, folder: str) -> str:
@@ -45,12 +78,20 @@ def land_exports(exports: DataFrame, dataset: str, folder: str) -> str:
     rows = exports.where(F.col("dataset") == dataset).select(
         F.col("export_id").cast("bigint").alias(EXPORT_PARTITION), "content"
     )
-    (
-        _spread(rows)
-        .write.partitionBy(EXPORT_PARTITION)
-        .text(folder)
-    )
-    return folder
+    return _land(rows, [EXPORT_PARTITION], folder)
+
+
+@contextmanager
+def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
+    """Lists many folders per task while a read is set up. By default Spark starts a task for each folder, which
+    takes longer than listing the one file in it."""
+    name = "spark.sql.sources.parallelPartitionDiscovery.parallelism"
+    before = spark.conf.get(name)
+    spark.conf.set(name, str(min(int(before), 4 * spark.sparkContext.defaultParallelism)))
+    try:
+        yield
+    finally:
+        spark.conf.set(name, before)
 
 
 def read_csv_typed(
@@ -60,7 +101,8 @@ def read_csv_typed(
     ignored, a bad value becomes NULL in its own field only, short records are padded with NULL and
     long ones cut. No inference pass."""
     opts = {**presets.CSV_READ_OPTIONS, "enforceSchema": "true", **options}
-    return spark.read.schema(schema).options(**opts).csv(path)
+    with _few_listing_tasks(spark):
+        return spark.read.schema(schema).options(**opts).csv(path)
 
 
 def read_csv_by_header(
@@ -71,7 +113,8 @@ def read_csv_by_header(
     infer_types=True asks Spark to infer column types instead, at the cost of an extra pass. A file
     whose header names other columns, or the same in another order, fails the read."""
     opts = {**presets.CSV_READ_OPTIONS, "inferSchema": "true" if infer_types else "false", "enforceSchema": "false", **options}
-    return spark.read.options(**opts).csv(path)
+    with _few_listing_tasks(spark):
+        return spark.read.options(**opts).csv(path)
 
 
 def read_landed_exports(

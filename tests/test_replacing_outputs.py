@@ -7,6 +7,7 @@ import sys
 import pytest
 from pyspark.sql import functions as F
 
+from refinery import presets
 from refinery.operators.graph import connected_components
 from refinery.operators.layout import overwrite_table
 from refinery.operators.profile import distinct_count_expr
@@ -14,7 +15,7 @@ from refinery.plans.exports import audit_landed_exports
 from refinery.plans.models import popular_unrated
 from refinery.plans.ratings import sample_ratings, split_valid_ratings
 from refinery.sources import sinks
-from refinery.sources.csv import land_exports, read_csv_by_header
+from refinery.sources.csv import land_exports, read_csv_by_header, read_landed_exports
 from refinery.sources.sinks import read_latest_parquet, write_parquet
 from refinery.workspace import latest_version, new_run_dir
 
@@ -56,6 +57,22 @@ def test_audit_reads_long_quoted_fields(spark):
     assert audit["records"] == 2 and audit["short_records"] == 1
 
 
+def test_landing_and_listing_many_exports_take_few_tasks_and_no_checksums(spark):
+    # Made-up ratings, one per export.
+    content = F.concat(F.lit("User-ID,ISBN,Book-Rating\n"), "id", F.lit(',"é, ""x""",5'))
+    exports = spark.range(300).select(F.col("id").alias("export_id"), F.lit("ratings").alias("dataset"), content.alias("content"))
+    folder = land_exports(exports, "ratings", new_run_dir(spark, "many_exports"))
+    landed = [os.path.join(place, name) for place, _, names in os.walk(folder) for name in names]
+    assert len(landed) == 300 and not any(name.endswith(".crc") for name in landed)
+    jobs = spark.sparkContext.statusTracker()
+    spark.sparkContext.setJobGroup("listing", "listing")
+    records = read_landed_exports(spark, folder, presets.RATINGS_SCHEMA, with_export_id=True)
+    stages = [stage for job in jobs.getJobIdsForGroup("listing") for stage in jobs.getJobInfo(job).stageIds]
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    assert stages and sum(jobs.getStageInfo(stage).numTasks for stage in stages) < 300
+    assert sorted(map(tuple, records.collect())) == [(n, 'é, "x"', 5, n) for n in range(300)]
+
+
 def test_sample_does_not_depend_on_file_splits(spark, sf_mid):
     before = spark.conf.get("spark.sql.files.maxPartitionBytes")
     samples = []

@@ -15,27 +15,30 @@ def compare_groups(before: DataFrame, after: DataFrame, key: str) -> DataFrame:
     which is empty if only the number or the combination of values changed.
 
     Everything is counted in steps, equal rows first, then equal values, so a key that many rows share (such as
-    NULL) never comes together in one task.
+    NULL) never comes together in one group. Values are only compared for keys that changed.
     """
     names = before.columns
     sides = before.withColumns({"_before": F.lit(1), "_after": F.lit(0)}).unionByName(
         after.withColumns({"_before": F.lit(0), "_after": F.lit(1)})
     )
     rows = sides.groupBy(*names).agg(F.sum("_before").alias("_before"), F.sum("_after").alias("_after"))
+    groups = rows.groupBy(key).agg(
+        F.sum("_before").alias("rows_before"), F.sum("_after").alias("rows_after"), F.max(F.col("_before") != F.col("_after")).alias("_moved")
+    )
+    groups = groups.where("_moved")
+    changed = groups.where("rows_before > 0 AND rows_after > 0").select(key)
+    # NULL matches nothing in this join, so its rows stay where they are.
+    compared = rows.join(changed, key, "left_semi").unionByName(rows.where(F.col(key).isNull()))
     values = F.posexplode(F.array(*(F.col(name).cast("string") for name in names))).alias("_column", "_value")
-    held = rows.select(key, "_before", "_after", values).groupBy(key, "_column", "_value").agg(
-        F.sum("_before").alias("_before"), F.sum("_after").alias("_after"), F.max(F.col("_before") != F.col("_after")).alias("_moved")
+    held = compared.select(key, "_before", "_after", values).groupBy(key, "_column", "_value").agg(
+        F.sum("_before").alias("_before"), F.sum("_after").alias("_after")
     )
-    # The key's own column has one value, which all rows of the key share.
-    whole = F.col("_column") == names.index(key)
-    groups = held.groupBy(key).agg(
-        F.sum(F.when(whole, F.col("_before"))).alias("rows_before"),
-        F.sum(F.when(whole, F.col("_after"))).alias("rows_after"),
-        F.max("_moved").alias("_moved"),
-        F.sort_array(F.collect_set(F.when((F.col("_before") > 0) != (F.col("_after") > 0), F.col("_column")))).alias("_changed"),
+    columns = held.where((F.col("_before") > 0) != (F.col("_after") > 0)).groupBy(F.col(key).alias("_key")).agg(
+        F.sort_array(F.collect_set("_column")).alias("_changed")
     )
     change = F.when(F.col("rows_before") == 0, "added").when(F.col("rows_after") == 0, "removed").otherwise("changed")
-    changed = F.array_join(F.transform("_changed", lambda place: F.get(F.array(*map(F.lit, names)), place)), ",")
-    return groups.where("_moved").select(
-        key, change.alias("change"), "rows_before", "rows_after", F.when(change == "changed", changed).alias("changed_columns")
+    found = F.coalesce("_changed", F.array().cast("array<int>"))
+    listed = F.array_join(F.transform(found, lambda place: F.get(F.array(*map(F.lit, names)), place)), ",")
+    return groups.join(columns, F.col(key).eqNullSafe(F.col("_key")), "left").select(
+        key, change.alias("change"), "rows_before", "rows_after", F.when(change == "changed", listed).alias("changed_columns")
     )

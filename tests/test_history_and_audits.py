@@ -94,3 +94,14 @@ def test_model_errors_by_segment(spark, sf_small):
         wrong, flat = zip(*both)
         expected = (len(both), root(wrong), sum(map(abs, wrong)) / len(wrong), root(flat))
         assert tuple(found[name])[1:] == pytest.approx(expected, abs=1e-6)
+
+
+def test_values_are_compared_only_for_keys_that_changed(spark, capsys):
+    before = spark.createDataFrame([("gone", "a"), ("kept", "a"), ("new title", "a"), (None, "a"), (None, "b")], "isbn string, title string")
+    after = spark.createDataFrame([("added", "a"), ("kept", "a"), ("new title", "b"), (None, "a"), (None, "a")], "isbn string, title string")
+    changes = compare_groups(before, after, "isbn")
+    assert sorted(map(tuple, changes.collect()), key=str) == [
+        ("added", "added", 0, 1, None), ("gone", "removed", 1, 0, None), ("new title", "changed", 1, 1, "title"), (None, "changed", 2, 2, "title"),
+    ]
+    changes.explain("simple")
+    assert "LeftSemi" in capsys.readouterr().out

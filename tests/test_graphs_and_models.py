@@ -173,6 +173,18 @@ def test_best_unseen_matches_scoring_every_book(spark, block):
     assert got == expected
 
 
+@pytest.mark.parametrize("books_at_once", [2, 7])
+def test_books_out_of_reach_are_not_scored(monkeypatch, books_at_once):
+    # Made-up factors: the last books would score best, but their norms say that they can't be among the best two.
+    monkeypatch.setattr(rating_models, "BOOKS_AT_ONCE", books_at_once)
+    traits = [[4.0, 0.0], [3.0, 0.0], [2.0, 0.0], [1.0, 0.0], [1.0, 0.0], [1.0, 0.0], [1.0, 0.0], [9.0, 0.0], [9.0, 0.0]]
+    norms = [4.0, 3.0, 2.0, 1.0, 1.0, 1.0, 1.0, 0.5, 0.5]
+    books = pd.DataFrame({"isbn": list("abcdefghi"), "traits": list(map(np.array, traits)), "norm": norms, "at": range(9)})
+    reader = {"user_id": [1], "taste": [np.array([1.0, 0.0])], "length": [1.0], "reached": [np.nan], "seen": [np.array([0])]}
+    found = rating_models._score_block(2, ["user_id", "isbn", "score"])(pd.DataFrame(reader), books)
+    assert found.values.tolist() == [[1, "b", 3.0], [1, "c", 2.0]]
+
+
 @pytest.mark.parametrize("block_books", [2, 500])
 def test_similar_items_match_all_pairs_with_busy_readers(spark, block_books):
     # Made-up ratings for the test: five readers rate nearly every book, so many pairs are shared by

@@ -76,56 +76,84 @@ def bipartite_pagerank(
         g = 2 / (2 - d^2),  s = d^2 / (2 - d^2),  w1 = 1,  w2 = 1 / (1 - s^2 / 2),  w(k+1) = 1 / (1 - s^2 w(k) / 4).
     It ends when a step changes the ranks by less than tolerance in total. Returns (isbn, rank).
 
+    A leaf is a book with one reader, or a reader of one book that has others. It returns a fixed part of what its
+    neighbour sends, so leaves are solved within their neighbours and only edges between other nodes take part in the
+    steps. For a node with l leaves and S received from the others, the share that goes to each neighbour is
+        (b * (1 + d * l) + d * S) / (degree - d^2 * l),  b = (1 - d) / N.
+    This keeps the eigenvalues of f in the same range.
+
     The edges are partitioned once by book and once by reader, a hot node's over several partitions. A
     step moves only the nodes' shares and the partial sums per partition.
     """
     spark = edges.sparkSession
-    books = _checkpoint(index_keys(edges, "isbn", "book"))
-    pairs = edges.join(books, "isbn").select("user_id", "book")
+    numbers = _checkpoint(index_keys(edges, "isbn", "book"))
+    pairs = edges.join(numbers, "isbn").select("user_id", "book")
     of_reader = pairs.groupBy("user_id").agg(F.count(F.lit(1)).alias("reader_degree"))
-    of_book = _checkpoint(pairs.groupBy("book").agg(F.count(F.lit(1)).alias("book_degree")))
+    of_book = pairs.groupBy("book").agg(F.count(F.lit(1)).alias("book_degree"))
     pairs = _checkpoint(pairs.join(of_reader, "user_id").join(of_book, "book"))
+    leaf_book = F.col("book_degree") == 1
+    leaf_reader = ~leaf_book & (F.col("reader_degree") == 1)
+    readers = _checkpoint(pairs.groupBy("user_id", "reader_degree").agg(F.count_if(leaf_book).alias("reader_leaves")))
+    books = _checkpoint(pairs.groupBy("book", "book_degree").agg(F.count_if(leaf_reader).alias("book_leaves")))
+    inner = pairs.where(~leaf_book & ~leaf_reader).join(readers.select("user_id", "reader_leaves"), "user_id")
 
-    def placed(node: str, degree: str, other: str) -> DataFrame:
+    def placed(node: str, degree: str, other: str, *carried: str) -> DataFrame:
         slot = F.pmod(F.xxhash64(other), _slots(degree)).alias("slot")
         parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-        return pairs.select("*", slot).repartition(parts, node, "slot").persist()
+        return inner.select(node, other, *carried, slot).repartition(parts, node, "slot").persist()
 
-    def send(shares: DataFrame, routes: DataFrame, node: str, degree: str, to: str, to_degree: str) -> DataFrame:
+    def send(shares: DataFrame, routes: DataFrame, node: str, degree: str, to: str, *carried: str) -> DataFrame:
         """What each node on the other side receives, given (node, degree, share). The hint keeps the
         edges where they are: only the shares are moved to them."""
         slots = F.explode(F.sequence(F.lit(0).cast("bigint"), _slots(degree) - 1)).alias("slot")
         return (
             routes.join(shares.select(node, "share", slots).hint("shuffle_hash"), [node, "slot"])
             .groupBy(to)
-            .agg(F.sum("share").alias("received"), F.max(to_degree).alias(to_degree))
+            .agg(F.sum("share").alias("received"), *[F.max(name).alias(name) for name in carried])
         )
 
-    by_book, by_reader = placed("book", "book_degree", "user_id"), placed("user_id", "reader_degree", "book")
-    n = of_book.count() + of_reader.count()
+    by_book = placed("book", "book_degree", "user_id", "reader_degree", "reader_leaves")
+    by_reader = placed("user_id", "reader_degree", "book")
+    n = books.count() + readers.count()
     base = F.lit((1.0 - damping) / max(n, 1))
     gain, spread = 2.0 / (2.0 - damping**2), damping**2 / (2.0 - damping**2)
 
-    start = F.lit(1.0 / max(n, 1))
-    state, weight = of_book.select("book", "book_degree", start.alias("rank"), start.alias("before")), 1.0
+    def share(received: Column, degree: str, leaves: str) -> Column:
+        return (base * (1 + damping * F.col(leaves)) + damping * received) / (F.col(degree) - damping**2 * F.col(leaves))
+
+    def to_readers(state: DataFrame) -> DataFrame:
+        out = state.select("book", "book_degree", (F.col("rank") / F.col("book_degree")).alias("share"))
+        return send(out, by_book, "book", "book_degree", "user_id", "reader_degree", "reader_leaves")
+
+    start, kept = F.lit(1.0 / max(n, 1)), ["book", "book_degree", "book_leaves"]
+    between = books.where(~leaf_book & (F.col("book_leaves") < F.col("book_degree")))
+    state, weight = between.select(*kept, start.alias("rank"), start.alias("before")), 1.0
     for step in range(max_iterations):
         if step:
             weight = 1.0 / (1.0 - spread**2 * weight / (2.0 if step == 1 else 4.0))
-        out = state.select("book", "book_degree", (F.col("rank") / F.col("book_degree")).alias("share"))
-        readers = send(out, by_book, "book", "book_degree", "user_id", "reader_degree")
-        back = readers.select(
-            "user_id", "reader_degree", ((base + damping * F.col("received")) / F.col("reader_degree")).alias("share")
+        back = to_readers(state).select(
+            "user_id", "reader_degree", share(F.col("received"), "reader_degree", "reader_leaves").alias("share")
         )
-        received = send(back, by_reader, "user_id", "reader_degree", "book", "book_degree").select("book", "received")
-        moved = gain * (base + damping * F.col("received") - F.col("rank")) + F.col("rank") - F.col("before")
+        received = send(back, by_reader, "user_id", "reader_degree", "book")
+        returned = F.col("book_degree") * share(F.col("received"), "book_degree", "book_leaves")
+        moved = gain * (returned - F.col("rank")) + F.col("rank") - F.col("before")
         change = Observation()
         state = _checkpoint(
             state.join(received, "book")
-            .select("book", "book_degree", (weight * moved + F.col("before")).alias("rank"), F.col("rank").alias("before"))
+            .select(*kept, (weight * moved + F.col("before")).alias("rank"), F.col("rank").alias("before"))
             .observe(change, F.sum(F.abs(F.col("rank") - F.col("before"))).alias("total"))
         )
         if (change.get["total"] or 0.0) < tolerance:
+            received = readers.join(to_readers(state).select("user_id", "received"), "user_id", "left")
+            shares = received.select(
+                "user_id", share(F.coalesce("received", F.lit(0.0)), "reader_degree", "reader_leaves").alias("share")
+            )
+            leaves = pairs.where(leaf_book).join(shares, "user_id").select("book", (base + damping * F.col("share")).alias("rank"))
+            alone = books.where(~leaf_book & (F.col("book_leaves") == F.col("book_degree"))).select(
+                "book", (F.col("book_degree") * share(F.lit(0.0), "book_degree", "book_leaves")).alias("rank")
+            )
+            ranks = _checkpoint(state.select("book", "rank").unionByName(leaves).unionByName(alone))
             by_book.unpersist()
             by_reader.unpersist()
-            return state.join(books, "book").select("isbn", "rank")
+            return ranks.join(numbers, "book").select("isbn", "rank")
     raise RuntimeError(f"pagerank did not converge in {max_iterations} steps")

@@ -61,6 +61,19 @@ def test_pagerank_matches_linear_solve(spark, sf_small, monkeypatch, edges_per_s
     assert max(abs(got[k] - expected[k]) / expected[k] for k in got) < 1e-6
 
 
+def test_pagerank_needs_no_steps_for_nodes_with_one_edge(spark):
+    # Made-up graph: a pair of its own, a book with three readers of nothing else, a reader of three books without others.
+    edges = [(1, "a"), (2, "b"), (3, "b"), (4, "b"), (5, "c"), (5, "d"), (5, "e")]
+    frame = spark.createDataFrame(edges, "user_id long, isbn string")
+    got = {r["isbn"]: r["rank"] for r in graph.bipartite_pagerank(frame, max_iterations=1).collect()}
+    nodes = sorted({u for u, _ in edges}) + sorted({b for _, b in edges})
+    adj = np.zeros((len(nodes), len(nodes)))
+    for u, b in edges:
+        adj[nodes.index(u), nodes.index(b)] = adj[nodes.index(b), nodes.index(u)] = 1
+    rank = np.linalg.solve(np.eye(len(nodes)) - 0.85 * adj / adj.sum(axis=0), np.full(len(nodes), 0.15 / len(nodes)))
+    assert got == pytest.approx({b: rank[nodes.index(b)] for b in "abcde"}, rel=1e-12)
+
+
 @pytest.mark.parametrize("pairs_per_slot", [3, 100_000])
 def test_bias_model_matches_normal_equations(spark, sf_small, monkeypatch, pairs_per_slot):
     monkeypatch.setattr(rating_models, "PAIRS_PER_SLOT", pairs_per_slot)

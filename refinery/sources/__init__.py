@@ -3,6 +3,7 @@
 from refinery.sources.csv import (
     land_all_exports,
     land_exports,
+    land_joined_exports,
     read_csv_by_header,
     read_csv_typed,
     read_landed_exports,
@@ -18,6 +19,7 @@ from refinery.sources.tables import read_parquet_glob, read_table
 __all__ = [
     "land_all_exports",
     "land_exports",
+    "land_joined_exports",
     "read_csv_by_header",
     "read_csv_typed",
     "read_landed_exports",

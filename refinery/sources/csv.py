@@ -2,13 +2,17 @@
 
 The exports table holds one row per raw file (its whole text). Landing writes each row out as its
 own file, in parallel, so that Spark's CSV reader parses quoted line breaks, doubled quotes and the
-per-file header exactly as it would for files delivered by the export site.
+per-file header exactly as it would for files delivered by the export site. Where it doesn't matter
+which file a record came from, exports are joined into few files first: opening a small file takes
+longer than reading it.
 """
 
 from __future__ import annotations
 
 import os
+import re
 import uuid
+from collections import defaultdict
 from collections.abc import Callable, Iterable, Iterator
 from contextlib import contextmanager
 from urllib.parse import quote
@@ -21,6 +25,13 @@ from refinery import presets
 
 EXPORT_PARTITION = "export_id"
 
+# Characters that joined exports hold at most, unless a single one is longer.
+JOINED_LENGTH = 16_000_000
+# The reader takes the first line break of a file as the one that the file uses.
+_LINE_BREAK = re.compile("(\r\n?|\n)")
+# Text that ends outside quotes: quoted fields, other fields (quotes after their first character are data), separators.
+_CLOSED = re.compile(r'(?:"[^"]*+(?:""[^"]*+)*+"(?=[,\r\n]|\Z)|[^",\r\n][^,\r\n]*+|[,\r\n])*+')
+
 
 def _spread(df: DataFrame) -> DataFrame:
     """Spread rows over the cluster's parallelism when the input arrives in fewer partitions (for
@@ -81,6 +92,39 @@ def land_exports(exports: DataFrame, dataset: str, folder: str) -> str:
     return _land(rows, [EXPORT_PARTITION], folder)
 
 
+def _joiner(length: int = JOINED_LENGTH) -> Callable[[Iterable[Row]], Iterator[tuple[str]]]:
+    """Joins texts of export files with the same header and line breaks, which then stand once.
+
+    A text stays alone if others would change how it is read, or it them: if quotes don't close, or line breaks differ."""
+
+    def join(contents: Iterable[Row]) -> Iterator[tuple[str]]:
+        joined, held = defaultdict(list), 0
+        for (content,) in contents:
+            header, line_break, records = [*_LINE_BREAK.split(content, maxsplit=1), "\n", ""][:3]
+            mixed = _LINE_BREAK.search(records.replace(line_break, ""))
+            if mixed or not (header and _CLOSED.fullmatch(header) and _CLOSED.fullmatch(records)):
+                yield (content,)
+                continue
+            joined[header + line_break].append(records if records.endswith(line_break) or not records else records + line_break)
+            held += len(records)
+            if held >= length:
+                yield from (("".join([start, *parts]),) for start, parts in joined.items())
+                joined, held = defaultdict(list), 0
+        yield from (("".join([start, *parts]),) for start, parts in joined.items())
+
+    return join
+
+
+def land_joined_exports(exports: DataFrame, dataset: str, folder: str) -> str:
+    """Write the records of every export of one dataset to few files in a folder, and return the folder.
+
+    The files read like those of land_exports, but don't tell which export a record came from."""
+    rows = _spread(exports.where(F.col("dataset") == dataset).select(EXPORT_PARTITION, "content")).select("content")
+    joined = exports.sparkSession.createDataFrame(rows.rdd.mapPartitions(_joiner()), "content string")
+    joined.write.option("maxRecordsPerFile", 1).text(folder)
+    return folder
+
+
 @contextmanager
 def _few_listing_tasks(spark: SparkSession) -> Iterator[None]:
     """Lists many folders per task while a read is set up. By default Spark starts a task for each folder, which

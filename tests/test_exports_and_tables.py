@@ -14,6 +14,7 @@ from refinery import presets
 from refinery.operators.layout import SchemaMismatchError, conform_schema
 from refinery.plans import exports, publishing, staging
 from refinery.plans.publishing import refresh_from_exports
+from refinery.sources.csv import _joiner, land_exports, land_joined_exports, read_csv_typed, read_landed_exports
 from refinery.sources.tables import read_table
 from refinery.workspace import new_run_dir
 
@@ -52,6 +53,37 @@ def test_export_readers_match_python_csv(spark, data_root, folder):
     assert_same_rows(map(tuple, exports.read_rating_exports(spark, sf_dir).collect()), ratings)
 
 
+def test_joined_exports_keep_the_records_of_each(spark):
+    # Made-up and partly broken on purpose: open and stray quotes, other headers and line breaks, no records.
+    header = "User-ID,Location,Age\n"
+    contents = [
+        header + '1,"a\nb, ""c""",20',
+        header + '2,"never closed,30\n3,x,4\n',
+        header + '4,5" tall,"30"\n\n5,short\n6,"q" after,7\n',
+        header + '7,x"y,"open\n8,z,1',
+        header + '9,ends in a quote,""',
+        header,
+        header.strip(),
+        "",
+        "\n" + header + "10,after a blank line,1\n",
+        'id,"two\nlines",age\n11,x,1\n',
+        "id,place,age\n12,other header,1,long\n",
+    ]
+    contents += [text.replace("\n", line_break) for text in contents for line_break in ("\r\n", "\r")]
+    contents += [header + "13,mixed\r,1\r\n14,x,2\r", header.replace("\n", "\r\n") + "15,mixed\n16,x,2\r"]
+    rows = [(n, "users", text) for n, text in enumerate(contents * 2)]
+    table = spark.createDataFrame(rows, "export_id long, dataset string, content string").coalesce(1)
+    run = new_run_dir(spark, "joined_exports")
+    apart = read_landed_exports(spark, land_exports(table, "users", f"{run}/apart"), presets.READERS_SCHEMA)
+    joined = read_csv_typed(spark, land_joined_exports(table, "users", f"{run}/joined"), presets.READERS_SCHEMA)
+    assert_same_rows(map(tuple, joined.collect()), map(tuple, apart.collect()))
+    # The same within one task, where every text meets all others.
+    texts = list(_joiner()([(text,) for text in contents * 2]))
+    assert len(texts) < len(rows)
+    spark.createDataFrame(texts, "content string").write.option("maxRecordsPerFile", 1).text(f"{run}/one_task")
+    assert_same_rows(map(tuple, read_csv_typed(spark, f"{run}/one_task", presets.READERS_SCHEMA).collect()), map(tuple, apart.collect()))
+
+
 @pytest.mark.parametrize("folder", ["sf0.001", "odd"])
 def test_export_audit_matches_python_csv(spark, data_root, folder):
     sf_dir = os.path.join(data_root, folder)

@@ -23,7 +23,7 @@ from refinery.operators.layout import (
 from refinery.operators.records import clean_books, stamp_ingested_at
 from refinery.plans.exports import DATASETS, read_exports
 from refinery.plans.staging import run_stage_books, run_stage_ratings, run_stage_readers
-from refinery.sources.csv import land_exports, read_csv_typed, read_landed_exports
+from refinery.sources.csv import land_joined_exports, read_csv_typed
 from refinery.sources.sinks import write_parquet
 from refinery.sources.tables import read_parquet_glob, read_table
 from refinery.workspace import new_run_dir
@@ -220,8 +220,8 @@ def refresh_from_exports(spark: SparkSession, exports_dir: str, aliases: DataFra
 
     def landed(dataset: str) -> Callable[[], DataFrame]:
         def read() -> DataFrame:
-            folder = land_exports(read_table(spark, exports_dir, "csv_exports"), dataset, f"{run}/landed/{dataset}")
-            return read_landed_exports(spark, folder, DATASETS[dataset])
+            folder = land_joined_exports(read_table(spark, exports_dir, "csv_exports"), dataset, f"{run}/landed/{dataset}")
+            return read_csv_typed(spark, folder, DATASETS[dataset])
 
         return read
 

@@ -2,8 +2,9 @@
 books export job.
 
 The exports table holds one row per file. Each job lands the files of one dataset into a fresh
-folder (one file per export, written in parallel) and lets Spark's CSV reader parse them with a
-declared schema: no inference pass, quoted line breaks and doubled quotes handled by the reader.
+folder (in parallel, and joined unless records must keep their export_id) and lets Spark's CSV reader
+parse them with a declared schema: no inference pass, quoted line breaks and doubled quotes handled by
+the reader.
 """
 
 from __future__ import annotations
@@ -19,6 +20,7 @@ from refinery.sources.csv import (
     EXPORT_PARTITION,
     land_all_exports,
     land_exports,
+    land_joined_exports,
     read_csv_by_header,
     read_csv_typed,
     read_landed_exports,
@@ -47,8 +49,10 @@ _QUOTED_FIELD = '"[^"]*"'
 def read_exports(spark: SparkSession, sf_dir: str, dataset: str, with_export_id: bool = False) -> DataFrame:
     """Land every export file of a dataset and read its records with the dataset's positional
     schema."""
-    folder = land_exports(read_table(spark, sf_dir, "csv_exports"), dataset, new_run_dir(spark, f"land_{dataset}"))
-    return read_landed_exports(spark, folder, DATASETS[dataset], with_export_id)
+    exports, folder = read_table(spark, sf_dir, "csv_exports"), new_run_dir(spark, f"land_{dataset}")
+    if with_export_id:
+        return read_landed_exports(spark, land_exports(exports, dataset, folder), DATASETS[dataset], with_export_id)
+    return read_csv_typed(spark, land_joined_exports(exports, dataset, folder), DATASETS[dataset])
 
 
 def read_book_exports(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -121,7 +125,7 @@ def export_books_csv(spark: SparkSession, sf_dir: str) -> DataFrame:
     CSV without a load stamp. Returns the exported file read back."""
     exports = read_table(spark, sf_dir, "csv_exports")
     run = new_run_dir(spark, "export_books_csv")
-    folder = land_exports(exports, "books", f"{run}/landed")
+    folder = land_joined_exports(exports, "books", f"{run}/landed")
     raw = rename_columns(read_csv_by_header(spark, folder)).select(*[f.name for f in presets.BOOKS_SCHEMA.fields])
     cleaned = clean_books(raw)
     out = write_csv_quoted(cleaned, f"{run}/books_csv")

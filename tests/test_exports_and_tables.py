@@ -53,6 +53,16 @@ def test_export_readers_match_python_csv(spark, data_root, folder):
     assert_same_rows(map(tuple, exports.read_rating_exports(spark, sf_dir).collect()), ratings)
 
 
+def test_many_small_exports_are_read_from_few_files(spark, tmp_path):
+    # Made-up ratings, one per export.
+    content = F.concat(F.lit("User-ID,ISBN,Book-Rating\n"), "id", F.lit(',"é, ""x""",5'))
+    rows = spark.range(300).select(F.col("id").alias("export_id"), F.lit("ratings").alias("dataset"), content.alias("content"))
+    rows.write.parquet(f"{tmp_path}/csv_exports.parquet")
+    records = exports.read_rating_exports(spark, str(tmp_path))
+    assert len(records.inputFiles()) < 100
+    assert sorted(map(tuple, records.collect())) == [(n, 'é, "x"', 5) for n in range(300)]
+
+
 def test_joined_exports_keep_the_records_of_each(spark):
     # Made-up and partly broken on purpose: open and stray quotes, other headers and line breaks, no records.
     header = "User-ID,Location,Age\n"
